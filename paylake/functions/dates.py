@@ -26,8 +26,8 @@ def whole_seconds_between(start, end) -> Column:
 
     NULL when either side is NULL.
     """
-    return (F.unix_seconds(_c(end).cast("timestamp"))
-            - F.unix_seconds(_c(start).cast("timestamp"))).cast("long")
+    return (F.unix_seconds(_c(end).cast("timestamp_ltz"))
+            - F.unix_seconds(_c(start).cast("timestamp_ltz"))).cast("long")
 
 
 def month_name(d) -> Column:

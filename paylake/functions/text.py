@@ -10,11 +10,8 @@ would sit behind.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,27 +27,48 @@ def strip(col) -> Column:
     return F.regexp_replace(col, rf"(?U)^{WS}+|{WS}+$", "")
 
 
-_TOKEN_SPLIT = regex.compile(r"[^\p{L}\p{Nd}]+")
+def make_hash_encoder(dim: int = 1024):
+    """A self-contained function mapping a text to its feature-hashing vector.
+
+    Everything it needs is imported inside, so it can be shipped to Python
+    workers that do not have this package installed.
+    """
+
+    def encode(text):
+        import hashlib
+
+        import numpy as np
+        import regex
+
+        counts = np.zeros(dim, dtype=np.float64)
+        if text:
+            for tok in regex.split(r"[^\p{L}\p{Nd}]+", text.lower()):
+                if tok:
+                    counts[int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dim] += 1.0
+        norm = float(np.sqrt(np.dot(counts, counts)))
+        if norm > 0:
+            counts /= norm
+        return counts.astype(np.float32)
+
+    return encode
 
 
 def hash_embed_text(text: str | None, dim: int = 1024) -> np.ndarray:
     """Feature-hashing vector of one text (all zeros when it has no token)."""
-    counts = np.zeros(dim, dtype=np.float64)
-    if text:
-        for tok in _TOKEN_SPLIT.split(text.lower()):
-            if tok:
-                counts[int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dim] += 1.0
-    norm = float(np.sqrt(np.dot(counts, counts)))
-    if norm > 0:
-        counts /= norm
-    return counts.astype(np.float32)
+    return make_hash_encoder(dim)(text)
+
 
+def hash_embed(col, dim: int = 1024, encoder=None) -> Column:
+    """Column expression embedding each text, in Arrow batches.
 
-def hash_embed(col, dim: int = 1024) -> Column:
-    """Column expression embedding each text with the feature-hashing encoder."""
+    ``encoder`` maps one text to a vector; the default is the feature-hashing
+    encoder with ``dim`` buckets. Any self-contained callable (for example a
+    client of a hosted model) can take its place.
+    """
+    encode = encoder or make_hash_encoder(dim)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _embed(texts: pd.Series) -> pd.Series:
-        return pd.Series([hash_embed_text(t, dim) for t in texts])
+        return pd.Series([encode(t) for t in texts])
 
     return _embed(col if isinstance(col, Column) else F.col(col))

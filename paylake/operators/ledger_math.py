@@ -12,9 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylake.functions.predicates import bad, ok, settled
 from paylake.functions.currency import currency_of
 
-OK = F.col("transaction_status") == "SUCCESS"
 
 #: Platform fee on gross payment volume, and tax charged on that fee.
 FEE_RATE = Decimal("0.02")
@@ -38,10 +38,10 @@ def intent_outcome(tx: DataFrame) -> DataFrame:
     intents the winning try is the successful one with the earliest
     ``transaction_timestamp``, then the lower ``transaction_id``.
     """
-    win = F.min(F.when(OK, F.struct("transaction_timestamp", "transaction_id", "amount",
+    win = F.min(F.when(ok(), F.struct("transaction_timestamp", "transaction_id", "amount",
                                     "completed_at"))).alias("win")
     g = tx.groupBy("payment_intent_id").agg(F.count("*").alias("transaction_count"),
-                                            F.bool_or(OK).alias("any_ok"), win)
+                                            F.bool_or(ok()).alias("any_ok"), win)
     return g.select(
         "payment_intent_id", F.col("transaction_count").cast("long"),
         F.when(F.col("any_ok"), "SUCCEEDED").otherwise("FAILED").alias("outcome"),
@@ -52,9 +52,9 @@ def intent_outcome(tx: DataFrame) -> DataFrame:
 
 def settlement_lines(tx: DataFrame, fee_rate=FEE_RATE, tax_rate=TAX_RATE) -> DataFrame:
     """Per successful, completed transaction: gross, fee, tax on the rounded fee, and net."""
-    ok = tx.filter(OK & F.col("completed_at").isNotNull())
+    done = tx.filter(ok() & F.col("completed_at").isNotNull())
     fee = fee_of(F.col("amount"), fee_rate)
-    out = ok.select(
+    out = done.select(
         "transaction_id", "merchant_id", "currency",
         F.trunc(F.to_date("completed_at"), "month").alias("settlement_period_start"),
         F.col("amount").alias("gross_amount"), fee.alias("fee_amount"))
@@ -74,9 +74,9 @@ def settlement_rollup(tx: DataFrame, fee_rate=FEE_RATE, tax_rate=TAX_RATE) -> Da
     Grouped by merchant, currency and the calendar month of ``completed_at``;
     the fee is taken on the monthly gross and the tax on that fee.
     """
-    ok = tx.filter(OK & F.col("completed_at").isNotNull())
+    done = tx.filter(ok() & F.col("completed_at").isNotNull())
     month = F.trunc(F.to_date("completed_at"), "month")
-    g = (ok.groupBy("merchant_id", "currency", month.alias("settlement_period_start"))
+    g = (done.groupBy("merchant_id", "currency", month.alias("settlement_period_start"))
          .agg(F.count("*").alias("transaction_count"),
               F.sum("amount").alias("gross")))
     g = g.withColumn("fee", fee_of(F.col("gross"), fee_rate))

@@ -20,14 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paylake.functions.predicates import bad, ok, settled
 from paylake.functions.currency import currency_of
 from paylake.functions.rates import decimal_mean_half_up, mean_half_up, pct, ratio_half_up
 from paylake.operators.joins import bounded_broadcast, union_counts
 from paylake.sources.ledger import Ledger
 
-OK = F.col("transaction_status") == "SUCCESS"
-BAD = F.col("attempt_status").isin("FAILED", "TIMEOUT")
-SETTLED = F.col("settlement_status") == "SETTLED"
 
 
 def _one_row(df: DataFrame, **cols) -> DataFrame:
@@ -70,7 +68,7 @@ def total_attempts(spark: SparkSession, root: str) -> DataFrame:
 def success_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of current transactions that succeeded, over all of them."""
     tx = Ledger(spark, root).transactions(["transaction_status"])
-    return _one_row(tx, success_rate_pct=pct(F.count_if(OK), F.count("*")))
+    return _one_row(tx, success_rate_pct=pct(F.count_if(ok()), F.count("*")))
 
 
 def _intent_rollup(tx: DataFrame) -> DataFrame:
@@ -78,14 +76,14 @@ def _intent_rollup(tx: DataFrame) -> DataFrame:
     return (tx.groupBy("payment_intent_id")
             .agg(F.count("*").alias("n_tx"),
                  F.count_distinct("payment_method_id").alias("n_methods"),
-                 F.bool_or(OK).alias("any_ok")))
+                 F.bool_or(ok()).alias("any_ok")))
 
 
 def completion_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of intents (among those with transactions) that ended with a success."""
     tx = Ledger(spark, root).transactions(["payment_intent_id", "transaction_status"])
     per_intent = (tx.filter(F.col("payment_intent_id").isNotNull())
-                  .groupBy("payment_intent_id").agg(F.bool_or(OK).alias("any_ok")))
+                  .groupBy("payment_intent_id").agg(F.bool_or(ok()).alias("any_ok")))
     return _one_row(per_intent, completion_rate_pct=pct(F.count_if("any_ok"), F.count("*")))
 
 
@@ -152,14 +150,14 @@ def dropoff_rate(spark: SparkSession, root: str) -> DataFrame:
 def gmv(spark: SparkSession, root: str) -> DataFrame:
     """Sum of successful amounts per currency."""
     tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status"])
-    return (tx.filter(OK).groupBy("currency")
+    return (tx.filter(ok()).groupBy("currency")
             .agg(F.sum("amount").cast("decimal(22,2)").alias("gmv")))
 
 
 def avg_transaction_value(spark: SparkSession, root: str) -> DataFrame:
     """Exact mean successful amount per currency, rounded half up to cents."""
     tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status"])
-    return (tx.filter(OK).groupBy("currency")
+    return (tx.filter(ok()).groupBy("currency")
             .agg(decimal_mean_half_up(F.sum("amount"), F.count("amount"), 2)
                  .alias("avg_transaction_value")))
 
@@ -172,7 +170,7 @@ def _settled_by_currency(spark: SparkSession, root: str, sums: dict[str, str],
     the merchant dimension. ``sums`` maps output names to settlement columns.
     """
     lg = Ledger(spark, root)
-    st = lg.settlements().filter(SETTLED)
+    st = lg.settlements().filter(settled())
     keys = ["merchant_id", *extra_keys]
     per_merchant = st.groupBy(*keys).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
     if by_currency:
@@ -190,7 +188,7 @@ def platform_revenue(spark: SparkSession, root: str, by_currency: bool = True) -
     if by_currency:
         df = _settled_by_currency(spark, root, {"total_platform_revenue": "platform_fee"})
     else:
-        df = (Ledger(spark, root).settlements().filter(SETTLED)
+        df = (Ledger(spark, root).settlements().filter(settled())
               .agg(F.sum("platform_fee").alias("total_platform_revenue"))
               .select(F.lit(None).cast("string").alias("currency"), "total_platform_revenue"))
     return df.select("currency", F.col("total_platform_revenue").cast("decimal(24,2)"))
@@ -201,7 +199,7 @@ def net_payment_value(spark: SparkSession, root: str, by_currency: bool = True)
     if by_currency:
         df = _settled_by_currency(spark, root, {"net_payment_value": "net_settlement_amount"})
     else:
-        df = (Ledger(spark, root).settlements().filter(SETTLED)
+        df = (Ledger(spark, root).settlements().filter(settled())
               .agg(F.sum("net_settlement_amount").alias("net_payment_value"))
               .select(F.lit(None).cast("string").alias("currency"), "net_payment_value"))
     return df.select("currency", F.col("net_payment_value").cast("decimal(24,2)"))
@@ -213,7 +211,7 @@ def take_rate(spark: SparkSession, root: str, by_currency: bool = True) -> DataF
     if by_currency:
         df = _settled_by_currency(spark, root, sums)
     else:
-        df = (Ledger(spark, root).settlements().filter(SETTLED)
+        df = (Ledger(spark, root).settlements().filter(settled())
               .agg(F.sum("platform_fee").alias("fee"), F.sum("gross_payment_amount").alias("gross"))
               .withColumn("currency", F.lit(None).cast("string")))
     return df.select("currency", _amount_pct("fee", "gross").alias("take_rate_pct"))
@@ -229,7 +227,7 @@ def refund_rate(spark: SparkSession, root: str) -> DataFrame:
     lg = Ledger(spark, root)
     counts = union_counts(
         refunds=lg.refunds().select(F.lit(1).alias("f")),
-        ok=lg.transactions(["transaction_status"]).select(OK.cast("int").alias("f")))
+        ok=lg.transactions(["transaction_status"]).select(ok().cast("int").alias("f")))
     return counts.select(pct("refunds", "ok").alias("refund_rate_pct"))
 
 
@@ -248,13 +246,13 @@ def _delay() -> F.Column:
 
 def settlement_delay(spark: SparkSession, root: str) -> DataFrame:
     """Mean payout delay in days over settled settlements with a payout date, 1 place."""
-    st = Ledger(spark, root).settlements().filter(SETTLED).withColumn("delay", _delay())
+    st = Ledger(spark, root).settlements().filter(settled()).withColumn("delay", _delay())
     return _one_row(st, avg_settlement_delay_days=mean_half_up(F.sum("delay"), F.count("delay"), 1))
 
 
 def settlement_sla(spark: SparkSession, root: str) -> DataFrame:
     """Share of settled settlements paid within three days of period end (no date is a miss)."""
-    st = Ledger(spark, root).settlements().filter(SETTLED).withColumn("delay", _delay())
+    st = Ledger(spark, root).settlements().filter(settled()).withColumn("delay", _delay())
     return _one_row(st, sla_compliance_pct=pct(F.count_if(F.col("delay") <= 3), F.count("*")))
 
 
@@ -349,8 +347,8 @@ def gateway_latency_summary(spark: SparkSession, root: str) -> DataFrame:
 def _tx_by_merchant(lg: Ledger) -> DataFrame:
     tx = lg.transactions(["merchant_id", "transaction_status", "amount"])
     return tx.groupBy("merchant_id").agg(
-        F.count("*").alias("total"), F.count_if(OK).alias("ok"),
-        F.sum(F.when(OK, F.col("amount"))).alias("ok_amount"))
+        F.count("*").alias("total"), F.count_if(ok()).alias("ok"),
+        F.sum(F.when(ok(), F.col("amount"))).alias("ok_amount"))
 
 
 def merchant_success_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -385,8 +383,8 @@ def merchant_refund_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant with successes: successes, refunds (any status) and refund rate, highest first."""
     lg = Ledger(spark, root)
     m = lg.merchants().select("merchant_id", "merchant_name", "merchant_category")
-    ok = _tx_by_merchant(lg).filter(F.col("ok") > 0).select("merchant_id", "ok")
-    g = (ok.join(m, "merchant_id").join(_refunds_by_merchant(lg), "merchant_id", "left")
+    succ = _tx_by_merchant(lg).filter(F.col("ok") > 0).select("merchant_id", "ok")
+    g = (succ.join(m, "merchant_id").join(_refunds_by_merchant(lg), "merchant_id", "left")
          .select("merchant_id", "merchant_name", "merchant_category",
                  F.col("ok").cast("long").alias("total_successful"),
                  F.coalesce("refunds", F.lit(0)).cast("long").alias("total_refunds")))
@@ -414,7 +412,7 @@ def method_preference_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def _bad_by_code(lg: Ledger) -> DataFrame:
     att = lg.attempts(["attempt_status", "failure_code"])
-    per_code = att.filter(BAD).groupBy("failure_code").agg(F.count("*").alias("n"))
+    per_code = att.filter(bad()).groupBy("failure_code").agg(F.count("*").alias("n"))
     fc = bounded_broadcast(lg.failure_codes().select(
         "failure_code", "failure_category", "failure_description", "is_retryable"))
     return per_code.join(fc, "failure_code")
@@ -447,7 +445,7 @@ def _attempts_by_bank(lg: Ledger) -> DataFrame:
     """
     att = lg.attempts_by_transaction(["attempt_status"])
     per_tx = att.groupBy("transaction_id").agg(F.count("*").alias("n"),
-                                               F.count_if(BAD).alias("bad"))
+                                               F.count_if(bad()).alias("bad"))
     tx = lg.transactions(["bank_id"]).filter(F.col("bank_id").isNotNull())
     per_bank = (per_tx.join(tx, "transaction_id").groupBy("bank_id")
                 .agg(F.sum("n").alias("total_attempts"), F.sum("bad").alias("failed")))

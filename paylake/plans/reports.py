@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paylake.functions.predicates import bad, ok, settled
 from paylake.functions.currency import currency_for
 from paylake.functions.dates import calendar_date, date_key, day_name, is_weekend, month_name
 from paylake.functions.rates import decimal_mean_half_up, mean_half_up, pct
@@ -22,17 +23,14 @@ from paylake.operators import ledger_math
 from paylake.operators.joins import bounded_broadcast
 from paylake.sources.ledger import Ledger
 
-OK = F.col("transaction_status") == "SUCCESS"
-BAD = F.col("attempt_status").isin("FAILED", "TIMEOUT")
-SETTLED = F.col("settlement_status") == "SETTLED"
 
 
 def _by_key(tx: DataFrame, *keys: str) -> DataFrame:
     """Transaction, success and successful-amount totals per key (map-side combined)."""
     return tx.groupBy(*keys).agg(
-        F.count("*").alias("total"), F.count_if(OK).alias("ok"),
-        F.sum(F.when(OK, F.col("amount"))).alias("ok_amount"),
-        F.count(F.when(OK, F.col("amount"))).alias("ok_amount_n"))
+        F.count("*").alias("total"), F.count_if(ok()).alias("ok"),
+        F.sum(F.when(ok(), F.col("amount"))).alias("ok_amount"),
+        F.count(F.when(ok(), F.col("amount"))).alias("ok_amount_n"))
 
 
 # ------------------------------------------------------------ breakdowns ----
@@ -67,7 +65,7 @@ def weekend_vs_weekday(spark: SparkSession, root: str) -> DataFrame:
     tx = Ledger(spark, root).transactions(["transaction_timestamp", "transaction_status"])
     day_type = F.when(is_weekend(calendar_date("transaction_timestamp")), "Weekend").otherwise("Weekday")
     g = tx.groupBy(day_type.alias("day_type")).agg(F.count("*").alias("total_transactions"),
-                                                   F.count_if(OK).alias("ok"))
+                                                   F.count_if(ok()).alias("ok"))
     return g.select("day_type", F.col("total_transactions").cast("long"),
                     pct("ok", "total_transactions").alias("success_rate_pct"))
 
@@ -77,7 +75,7 @@ def monthly_gmv(spark: SparkSession, root: str, currency: str = "USD") -> DataFr
     tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status",
                                            "transaction_timestamp"])
     d = calendar_date("transaction_timestamp")
-    g = (tx.filter(OK & (F.col("currency") == currency))
+    g = (tx.filter(ok() & (F.col("currency") == currency))
          .groupBy(F.year(d).alias("year"), F.month(d).alias("m"))
          .agg(F.sum("amount").alias("gmv_usd")))
     return (g.orderBy("year", "m")
@@ -108,14 +106,14 @@ def refund_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """
     lg = Ledger(spark, root)
     m = lg.merchants().select("merchant_id", "merchant_category")
-    ok = (lg.transactions(["merchant_id", "transaction_status"]).filter(OK)
+    succ = (lg.transactions(["merchant_id", "transaction_status"]).filter(ok())
           .groupBy("merchant_id").agg(F.count("*").alias("n"))
           .join(m, "merchant_id").groupBy("merchant_category")
           .agg(F.sum("n").alias("total_successful")))
     rf = (lg.refunds().groupBy("merchant_id").agg(F.count("*").alias("n"))
           .join(m, "merchant_id").groupBy("merchant_category")
           .agg(F.sum("n").alias("total_refunds")))
-    g = ok.join(rf, "merchant_category", "left").select(
+    g = succ.join(rf, "merchant_category", "left").select(
         "merchant_category", F.col("total_successful").cast("long"),
         F.coalesce("total_refunds", F.lit(0)).cast("long").alias("total_refunds"))
     return (g.withColumn("refund_rate_pct", pct("total_refunds", "total_successful"))
@@ -147,7 +145,7 @@ def method_comparison(spark: SparkSession, root: str, country: str = "India",
 def settlement_delay_by_merchant(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The merchant name and category groups with the slowest mean payout delay."""
     lg = Ledger(spark, root)
-    st = (lg.settlements().filter(SETTLED)
+    st = (lg.settlements().filter(settled())
           .select("merchant_id", F.datediff("settlement_date", "settlement_period_end").alias("delay")))
     pre = st.groupBy("merchant_id").agg(F.count("*").alias("n"), F.sum("delay").alias("s"),
                                         F.count("delay").alias("c"), F.max("delay").alias("mx"))
@@ -163,7 +161,7 @@ def settlement_delay_by_merchant(spark: SparkSession, root: str, limit: int = 10
 def monthly_revenue(spark: SparkSession, root: str, by_currency: bool = True) -> DataFrame:
     """Platform revenue, merchant payouts and gross volume of settled settlements by payout month."""
     lg = Ledger(spark, root)
-    st = lg.settlements().filter(SETTLED & F.col("settlement_date").isNotNull())
+    st = lg.settlements().filter(settled() & F.col("settlement_date").isNotNull())
     month = F.trunc("settlement_date", "month").alias("month")
     pre = st.groupBy("merchant_id", month).agg(
         F.sum("platform_fee").alias("platform_revenue"),
@@ -216,7 +214,7 @@ def top_merchants_by_gmv(spark: SparkSession, root: str, by_currency: bool = Tru
     partition, which Spark applies before the shuffle as a group limit.
     """
     lg = Ledger(spark, root)
-    tx = lg.transactions(["merchant_id", "currency", "transaction_status", "amount"]).filter(OK)
+    tx = lg.transactions(["merchant_id", "currency", "transaction_status", "amount"]).filter(ok())
     keys = ["merchant_id", "currency"] if by_currency else ["merchant_id"]
     pre = tx.groupBy(*keys).agg(F.sum("amount").alias("amt"))
     if not by_currency:
@@ -238,7 +236,7 @@ def country_gmv(spark: SparkSession, root: str, country: str = "India") -> DataF
     """
     cur = currency_for(country)
     tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status"])
-    sel = tx.filter(OK & (F.col("currency") == F.lit(cur).cast("string")))
+    sel = tx.filter(ok() & (F.col("currency") == F.lit(cur).cast("string")))
     return sel.agg(F.sum("amount").cast("decimal(22,2)").alias("gmv")).select(
         F.lit(country).alias("country"), F.lit(cur).cast("string").alias("currency"), "gmv")
 
@@ -276,7 +274,7 @@ def method_group_slice(spark: SparkSession, root: str, group: str = "CARD") -> D
 def top_failure_reasons(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The most frequent known failure codes among bad attempts, with their share of all of them."""
     lg = Ledger(spark, root)
-    per_code = (lg.attempts(["attempt_status", "failure_code"]).filter(BAD)
+    per_code = (lg.attempts(["attempt_status", "failure_code"]).filter(bad())
                 .groupBy("failure_code").agg(F.count("*").alias("failure_count")))
     fc = bounded_broadcast(lg.failure_codes().select("failure_code", "failure_category",
                                                      "failure_description"))
@@ -380,7 +378,7 @@ def drill_across(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant: successful amount and attempt count, each aggregated on its own fact first."""
     lg = Ledger(spark, root)
     tx = lg.transactions(["merchant_id", "transaction_status", "amount"])
-    amounts = tx.filter(OK).groupBy("merchant_id").agg(F.sum("amount").alias("total_amount"))
+    amounts = tx.filter(ok()).groupBy("merchant_id").agg(F.sum("amount").alias("total_amount"))
     per_tx = lg.attempts_by_transaction().groupBy("transaction_id").agg(F.count("*").alias("n"))
     attempts = (per_tx.join(tx.select("transaction_id", "merchant_id"), "transaction_id")
                 .groupBy("merchant_id").agg(F.sum("n").alias("total_attempts")))
@@ -445,7 +443,7 @@ def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """
     lg = Ledger(spark, root)
     tx = lg.transactions(["merchant_id", "amount", "transaction_status", "completed_at"])
-    recomputed = (tx.filter(OK & F.col("completed_at").isNotNull())
+    recomputed = (tx.filter(ok() & F.col("completed_at").isNotNull())
                   .groupBy("merchant_id",
                            F.trunc(F.to_date("completed_at"), "month").alias("settlement_period_start"))
                   .agg(F.sum("amount").alias("recomputed_gross")))
@@ -465,19 +463,19 @@ def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
     lg = Ledger(spark, root)
     tx = _by_key(lg.transactions(["merchant_id", "transaction_status", "amount"]), "merchant_id")
     rf = lg.refunds().groupBy("merchant_id").agg(F.count("*").alias("refund_count"))
-    st = (lg.settlements().filter(SETTLED & F.col("settlement_date").isNotNull())
+    st = (lg.settlements().filter(settled() & F.col("settlement_date").isNotNull())
           .groupBy("merchant_id")
           .agg(F.sum(F.datediff("settlement_date", "settlement_period_end")).alias("ds"),
                F.count("*").alias("dn")))
     m = lg.merchants().select("merchant_id", "merchant_name", "merchant_country")
     j = m.join(tx, "merchant_id", "left").join(rf, "merchant_id", "left").join(st, "merchant_id", "left")
     total = F.coalesce("total", F.lit(0)).cast("long")
-    ok = F.coalesce("ok", F.lit(0)).cast("long")
+    n_ok = F.coalesce("ok", F.lit(0)).cast("long")
     refunds = F.coalesce("refund_count", F.lit(0)).cast("long")
     return j.select(
         "merchant_id", "merchant_name", "merchant_country",
-        total.alias("total_transactions"), ok.alias("successful"),
-        pct(ok, total).alias("success_rate_pct"),
+        total.alias("total_transactions"), n_ok.alias("successful"),
+        pct(n_ok, total).alias("success_rate_pct"),
         F.coalesce("ok_amount", F.lit(0)).cast("decimal(22,2)").alias("gmv"),
-        refunds.alias("refund_count"), pct(refunds, ok).alias("refund_rate_pct"),
+        refunds.alias("refund_count"), pct(refunds, n_ok).alias("refund_rate_pct"),
         mean_half_up("ds", "dn", 1).alias("avg_settlement_delay_days"))

@@ -13,7 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
@@ -28,17 +27,15 @@ def build_session(master: str = "local[*]", app_name: str = "paylake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder jobs write their intermediate and output tables under.
 
-    Jobs write their intermediate and output tables beneath it so that every
-    executor sees them and a lost executor does not lose them.
+    This is the folder the cluster names in ``spark.checkpoint.dir``; when it
+    is unset, the session's warehouse folder is used instead. Both are
+    locations every executor reaches, so a lost executor loses nothing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_paylake_work"
     return root.rstrip("/")
 
 
