@@ -26,6 +26,10 @@ from pyspark.sql import types as T
 
 #: Rows per block and side in one similarity group.
 BLOCK_ROWS = 1024
+#: Share of cells each query probes by default. Vectors without cluster
+#: structure need about two thirds for 0.9 recall at k = 5; clustered
+#: embeddings reach it with far fewer, so callers pass ``n_probe``.
+PROBE_SHARE = 0.7
 
 _CAND_SCHEMA = T.StructType([
     T.StructField("qid", T.LongType()),
@@ -157,9 +161,9 @@ def ivf_top_k(vectors: DataFrame, k: int, n_cells: int | None = None, n_probe: i
     if n_cells is None:
         n_cells = max(1, int(round(math.sqrt(n / 2))))
     if n_probe is None:
-        n_probe = max(1, math.ceil(n_cells / 3))
+        n_probe = max(1, math.ceil(PROBE_SHARE * n_cells))
     feats = unit.withColumn("features", array_to_vector("vec"))
-    model = KMeans(k=n_cells, seed=seed, maxIter=20, featuresCol="features",
+    model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="features",
                    predictionCol="cell").fit(feats)
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     assigned = model.transform(feats).select("qid", "dim", "vec", "cell")
