@@ -100,7 +100,7 @@ def _exploded(df: DataFrame, table: str, entries: list, key: str, with_value: bo
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
     """Key values held by more than one raw row, and a count of rows without a key, per table."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     frames = []
     for table, key in PRIMARY_KEYS.items():
         counts = lg.table(table).groupBy(F.col(key).alias("key_value")).agg(
@@ -115,7 +115,7 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """One row per raw row and required column that holds NULL."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     frames = []
     for table, schema in LEDGER_SCHEMAS.items():
         required = [f.name for f in schema.fields if f.name not in NULLABLE_COLUMNS]
@@ -126,7 +126,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_domain(spark: SparkSession, root: str) -> DataFrame:
     """Values of enumerated columns outside their allowed list (exact match; NULL passes)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     frames = []
     for table, columns in DOMAINS.items():
         entries = [(c, F.col(c).isNotNull() & ~F.col(c).isin(*allowed), F.col(c))
@@ -137,7 +137,7 @@ def check_domain(spark: SparkSession, root: str) -> DataFrame:
 
 def check_range(spark: SparkSession, root: str) -> DataFrame:
     """Non-positive payment amounts and negative gateway latencies (NULL passes)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     frames = []
     for table in ["payment_intents", "payment_transactions", "refunds", "payment_attempts"]:
         entries = [(c, F.col(c) <= 0, F.col(c)) for c in POSITIVE.get(table, [])]
@@ -148,7 +148,7 @@ def check_range(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     """Raw child rows whose non-NULL reference matches no parent row."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     frames = []
     for child, col, parent, pkey in FOREIGN_KEYS:
         keys = lg.table(parent).select(F.col(pkey).alias("_ref")).distinct()
@@ -163,7 +163,7 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_single_success(spark: SparkSession, root: str) -> DataFrame:
     """Intents with more than one successful current transaction."""
-    tx = Ledger(spark, root).transactions(["payment_intent_id", "transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["payment_intent_id", "transaction_status"])
     g = (tx.filter(F.col("transaction_status") == "SUCCESS").groupBy("payment_intent_id")
          .agg(F.count("*").alias("success_count")).filter(F.col("success_count") > 1))
     return g.select(F.lit("payment_transactions").alias("table_name"),
@@ -174,7 +174,7 @@ def check_single_success(spark: SparkSession, root: str) -> DataFrame:
 
 def check_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Refunds that are not for a successful transaction, not in full, or not the only one."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["transaction_status", "amount"])
     rf = lg.refunds().select("refund_id", "transaction_id", "refund_amount")
     per_tx = (rf.groupBy("transaction_id").agg(F.count("*").alias("n_refunds"))
@@ -193,7 +193,7 @@ def check_refunds(spark: SparkSession, root: str) -> DataFrame:
 
 def check_currency(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions whose currency differs from their merchant's country currency."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["merchant_id", "currency"])
     m = lg.merchants().select("merchant_id", currency_of("merchant_country").alias("expected_currency"))
     j = tx.join(m, "merchant_id").filter(~F.col("currency").eqNullSafe(F.col("expected_currency")))
@@ -203,7 +203,7 @@ def check_currency(spark: SparkSession, root: str) -> DataFrame:
 
 def check_failure_code(spark: SparkSession, root: str) -> DataFrame:
     """Successful attempts that carry a failure code, and failed ones that lack one."""
-    att = Ledger(spark, root).attempts(["attempt_status", "failure_code"])
+    att = Ledger.of(spark, root).attempts(["attempt_status", "failure_code"])
     rule = (F.when((F.col("attempt_status") == "SUCCESS") & F.col("failure_code").isNotNull(),
                    "success_with_code")
             .when(F.col("attempt_status").isin("FAILED", "TIMEOUT") & F.col("failure_code").isNull(),
@@ -215,7 +215,7 @@ def check_failure_code(spark: SparkSession, root: str) -> DataFrame:
 
 def check_intent_status(spark: SparkSession, root: str) -> DataFrame:
     """Intents whose stored SUCCEEDED or FAILED status disagrees with their transactions."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["payment_intent_id", "transaction_status", "transaction_timestamp",
                           "amount", "completed_at"])
     derived = intent_outcome(tx).select("payment_intent_id", F.col("outcome").alias("derived_status"))
@@ -230,7 +230,7 @@ def check_intent_status(spark: SparkSession, root: str) -> DataFrame:
 
 def check_settlements(spark: SparkSession, root: str) -> DataFrame:
     """Settlements whose period is not one calendar month or whose fee, tax or net are off."""
-    st = Ledger(spark, root).settlements()
+    st = Ledger.of(spark, root).settlements()
     start, end = F.col("settlement_period_start"), F.col("settlement_period_end")
     fee = F.round(F.col("gross_payment_amount") * F.lit(FEE_RATE), 2)
     tax = F.round(F.col("platform_fee") * F.lit(TAX_RATE), 2)

@@ -47,19 +47,19 @@ def total_payment_volume(spark: SparkSession, root: str) -> DataFrame:
     A transaction stored in several versions counts once, so this is the
     number of distinct transaction ids.
     """
-    tx = Ledger(spark, root).table("payment_transactions")
+    tx = Ledger.of(spark, root).table("payment_transactions")
     return tx.agg(F.count_distinct("transaction_id").cast("long").alias("total_payment_volume"))
 
 
 def total_intents(spark: SparkSession, root: str) -> DataFrame:
     """Distinct payment intents that reached the transaction table."""
-    tx = Ledger(spark, root).table("payment_transactions")
+    tx = Ledger.of(spark, root).table("payment_transactions")
     return tx.agg(F.count_distinct("payment_intent_id").cast("long").alias("total_intents"))
 
 
 def total_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct gateway attempts of any status."""
-    att = Ledger(spark, root).table("payment_attempts")
+    att = Ledger.of(spark, root).table("payment_attempts")
     return att.agg(F.count_distinct("attempt_id").cast("long").alias("total_attempts"))
 
 
@@ -67,7 +67,7 @@ def total_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 def success_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of current transactions that succeeded, over all of them."""
-    tx = Ledger(spark, root).transactions(["transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["transaction_status"])
     return _one_row(tx, success_rate_pct=pct(F.count_if(ok()), F.count("*")))
 
 
@@ -81,7 +81,7 @@ def _intent_rollup(tx: DataFrame) -> DataFrame:
 
 def completion_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of intents (among those with transactions) that ended with a success."""
-    tx = Ledger(spark, root).transactions(["payment_intent_id", "transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["payment_intent_id", "transaction_status"])
     per_intent = (tx.filter(F.col("payment_intent_id").isNotNull())
                   .groupBy("payment_intent_id").agg(F.bool_or(ok()).alias("any_ok")))
     return _one_row(per_intent, completion_rate_pct=pct(F.count_if("any_ok"), F.count("*")))
@@ -89,14 +89,14 @@ def completion_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_retry_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of intents that needed more than one transaction (any status counts)."""
-    tx = Ledger(spark, root).transactions(["payment_intent_id"])
+    tx = Ledger.of(spark, root).transactions(["payment_intent_id"])
     per_intent = tx.groupBy("payment_intent_id").agg(F.count("*").alias("n_tx"))
     return _one_row(per_intent, retry_rate_pct=pct(F.count_if(F.col("n_tx") > 1), F.count("*")))
 
 
 def retry_summary(spark: SparkSession, root: str) -> DataFrame:
     """Retry rate of intents and the mean number of transactions per intent."""
-    tx = Ledger(spark, root).transactions(["payment_intent_id"])
+    tx = Ledger.of(spark, root).transactions(["payment_intent_id"])
     per_intent = tx.groupBy("payment_intent_id").agg(F.count("*").alias("n_tx"))
     return per_intent.agg(
         pct(F.count_if(F.col("n_tx") > 1), F.count("*")).alias("retry_rate_pct"),
@@ -104,7 +104,7 @@ def retry_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _switch_counts(spark: SparkSession, root: str) -> DataFrame:
-    tx = Ledger(spark, root).transactions(["payment_intent_id", "payment_method_id"])
+    tx = Ledger.of(spark, root).transactions(["payment_intent_id", "payment_method_id"])
     per_intent = (tx.groupBy("payment_intent_id")
                   .agg(F.count("*").alias("n_tx"),
                        F.count_distinct("payment_method_id").alias("n_methods"))
@@ -137,7 +137,7 @@ def dropoff_rate(spark: SparkSession, root: str) -> DataFrame:
     Intents without transactions are invisible; other end states such as
     EXPIRED are not drop-offs.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     seen = lg.table("payment_transactions").select("payment_intent_id").distinct()
     status = lg.intents().select("payment_intent_id", "intent_status")
     pairs = seen.join(status, "payment_intent_id", "left").distinct()
@@ -149,14 +149,14 @@ def dropoff_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def gmv(spark: SparkSession, root: str) -> DataFrame:
     """Sum of successful amounts per currency."""
-    tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["amount", "currency", "transaction_status"])
     return (tx.filter(ok()).groupBy("currency")
             .agg(F.sum("amount").cast("decimal(22,2)").alias("gmv")))
 
 
 def avg_transaction_value(spark: SparkSession, root: str) -> DataFrame:
     """Exact mean successful amount per currency, rounded half up to cents."""
-    tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["amount", "currency", "transaction_status"])
     return (tx.filter(ok()).groupBy("currency")
             .agg(decimal_mean_half_up(F.sum("amount"), F.count("amount"), 2)
                  .alias("avg_transaction_value")))
@@ -169,7 +169,7 @@ def _settled_by_currency(spark: SparkSession, root: str, sums: dict[str, str],
     Settlements are summed per merchant first; only that small result meets
     the merchant dimension. ``sums`` maps output names to settlement columns.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     st = lg.settlements().filter(settled())
     keys = ["merchant_id", *extra_keys]
     per_merchant = st.groupBy(*keys).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
@@ -188,7 +188,7 @@ def platform_revenue(spark: SparkSession, root: str, by_currency: bool = True) -
     if by_currency:
         df = _settled_by_currency(spark, root, {"total_platform_revenue": "platform_fee"})
     else:
-        df = (Ledger(spark, root).settlements().filter(settled())
+        df = (Ledger.of(spark, root).settlements().filter(settled())
               .agg(F.sum("platform_fee").alias("total_platform_revenue"))
               .select(F.lit(None).cast("string").alias("currency"), "total_platform_revenue"))
     return df.select("currency", F.col("total_platform_revenue").cast("decimal(24,2)"))
@@ -199,7 +199,7 @@ def net_payment_value(spark: SparkSession, root: str, by_currency: bool = True)
     if by_currency:
         df = _settled_by_currency(spark, root, {"net_payment_value": "net_settlement_amount"})
     else:
-        df = (Ledger(spark, root).settlements().filter(settled())
+        df = (Ledger.of(spark, root).settlements().filter(settled())
               .agg(F.sum("net_settlement_amount").alias("net_payment_value"))
               .select(F.lit(None).cast("string").alias("currency"), "net_payment_value"))
     return df.select("currency", F.col("net_payment_value").cast("decimal(24,2)"))
@@ -211,7 +211,7 @@ def take_rate(spark: SparkSession, root: str, by_currency: bool = True) -> DataF
     if by_currency:
         df = _settled_by_currency(spark, root, sums)
     else:
-        df = (Ledger(spark, root).settlements().filter(settled())
+        df = (Ledger.of(spark, root).settlements().filter(settled())
               .agg(F.sum("platform_fee").alias("fee"), F.sum("gross_payment_amount").alias("gross"))
               .withColumn("currency", F.lit(None).cast("string")))
     return df.select("currency", _amount_pct("fee", "gross").alias("take_rate_pct"))
@@ -224,7 +224,7 @@ def refund_rate(spark: SparkSession, root: str) -> DataFrame:
 
     The two counts are taken independently, stacked and summed in one pass.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     counts = union_counts(
         refunds=lg.refunds().select(F.lit(1).alias("f")),
         ok=lg.transactions(["transaction_status"]).select(ok().cast("int").alias("f")))
@@ -233,7 +233,7 @@ def refund_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_refund_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of refunds, every status, whose reason is FRAUD."""
-    rf = Ledger(spark, root).refunds()
+    rf = Ledger.of(spark, root).refunds()
     return _one_row(rf, fraud_refund_rate_pct=pct(F.count_if(F.col("refund_reason") == "FRAUD"),
                                                   F.count("*")))
 
@@ -246,20 +246,20 @@ def _delay() -> F.Column:
 
 def settlement_delay(spark: SparkSession, root: str) -> DataFrame:
     """Mean payout delay in days over settled settlements with a payout date, 1 place."""
-    st = Ledger(spark, root).settlements().filter(settled()).withColumn("delay", _delay())
+    st = Ledger.of(spark, root).settlements().filter(settled()).withColumn("delay", _delay())
     return _one_row(st, avg_settlement_delay_days=mean_half_up(F.sum("delay"), F.count("delay"), 1))
 
 
 def settlement_sla(spark: SparkSession, root: str) -> DataFrame:
     """Share of settled settlements paid within three days of period end (no date is a miss)."""
-    st = Ledger(spark, root).settlements().filter(settled()).withColumn("delay", _delay())
+    st = Ledger.of(spark, root).settlements().filter(settled()).withColumn("delay", _delay())
     return _one_row(st, sla_compliance_pct=pct(F.count_if(F.col("delay") <= 3), F.count("*")))
 
 
 # --------------------------------------------------------------- gateway ----
 
 def _gateway_counts(spark: SparkSession, root: str) -> DataFrame:
-    att = Ledger(spark, root).attempts(["gateway_provider", "attempt_status"])
+    att = Ledger.of(spark, root).attempts(["gateway_provider", "attempt_status"])
     return att.groupBy("gateway_provider").agg(
         F.count("*").alias("total_attempts"),
         F.count_if(F.col("attempt_status") == "SUCCESS").alias("successful"),
@@ -284,14 +284,14 @@ def gateway_timeout_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def gateway_retry_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of transactions (among those with attempts) that needed several attempts."""
-    att = Ledger(spark, root).attempts_by_transaction()
+    att = Ledger.of(spark, root).attempts_by_transaction()
     per_tx = att.groupBy("transaction_id").agg(F.count("*").alias("n"))
     return _one_row(per_tx, gateway_retry_rate_pct=pct(F.count_if(F.col("n") > 1), F.count("*")))
 
 
 def first_attempt_success_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of transactions whose earliest attempt (ties: lower id) succeeded."""
-    att = Ledger(spark, root).attempts_by_transaction(["attempted_at", "attempt_status"])
+    att = Ledger.of(spark, root).attempts_by_transaction(["attempted_at", "attempt_status"])
     first = att.groupBy("transaction_id").agg(
         F.min(F.struct("attempted_at", "attempt_id", "attempt_status")).alias("first"))
     return _one_row(first, first_attempt_success_rate_pct=pct(
@@ -303,7 +303,7 @@ PERCENTILE_ACCURACY = 10000
 
 
 def _latency_stats(spark: SparkSession, root: str) -> DataFrame:
-    att = Ledger(spark, root).attempts(["gateway_provider", "latency_ms"])
+    att = Ledger.of(spark, root).attempts(["gateway_provider", "latency_ms"])
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return att.groupBy("gateway_provider").agg(
         F.count("*").alias("total_attempts"),
@@ -353,7 +353,7 @@ def _tx_by_merchant(lg: Ledger) -> DataFrame:
 
 def merchant_success_rate(spark: SparkSession, root: str) -> DataFrame:
     """Success rate by merchant name and category (merchants sharing both form one row), lowest first."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     m = lg.merchants().select("merchant_id", "merchant_name", "merchant_category")
     g = (_tx_by_merchant(lg).join(m, "merchant_id")
          .groupBy("merchant_name", "merchant_category")
@@ -366,7 +366,7 @@ def merchant_success_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_tier_performance(spark: SparkSession, root: str) -> DataFrame:
     """Transactions and success rate per merchant risk tier as stored, best first."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     m = lg.merchants().select("merchant_id", "risk_tier")
     g = (_tx_by_merchant(lg).join(m, "merchant_id").groupBy("risk_tier")
          .agg(F.sum("total").alias("total_transactions"), F.sum("ok").alias("ok")))
@@ -381,7 +381,7 @@ def _refunds_by_merchant(lg: Ledger) -> DataFrame:
 
 def merchant_refund_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant with successes: successes, refunds (any status) and refund rate, highest first."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     m = lg.merchants().select("merchant_id", "merchant_name", "merchant_category")
     succ = _tx_by_merchant(lg).filter(F.col("ok") > 0).select("merchant_id", "ok")
     g = (succ.join(m, "merchant_id").join(_refunds_by_merchant(lg), "merchant_id", "left")
@@ -394,7 +394,7 @@ def merchant_refund_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def method_preference_by_country(spark: SparkSession, root: str) -> DataFrame:
     """How each merchant country's transactions split across payment methods."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["merchant_id", "payment_method_id"])
     pre = tx.groupBy("merchant_id", "payment_method_id").agg(F.count("*").alias("n"))
     m = lg.merchants().select("merchant_id", "merchant_country")
@@ -420,7 +420,7 @@ def _bad_by_code(lg: Ledger) -> DataFrame:
 
 def failure_category_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Failed and timed-out attempts with a known code, split by failure category."""
-    g = (_bad_by_code(Ledger(spark, root)).groupBy("failure_category")
+    g = (_bad_by_code(Ledger.of(spark, root)).groupBy("failure_category")
          .agg(F.sum("n").alias("failure_count")))
     total = F.sum("failure_count").over(Window.partitionBy())
     return (g.select("failure_category", F.col("failure_count").cast("long"),
@@ -430,7 +430,7 @@ def failure_category_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def retryable_failure_split(spark: SparkSession, root: str) -> DataFrame:
     """Failed and timed-out attempts with a known code, split by whether the code is retryable."""
-    g = (_bad_by_code(Ledger(spark, root)).groupBy("is_retryable")
+    g = (_bad_by_code(Ledger.of(spark, root)).groupBy("is_retryable")
          .agg(F.sum("n").alias("failure_count")))
     total = F.sum("failure_count").over(Window.partitionBy())
     return g.select("is_retryable", F.col("failure_count").cast("long"),
@@ -458,7 +458,7 @@ def _attempts_by_bank(lg: Ledger) -> DataFrame:
 
 def bank_decline_rate(spark: SparkSession, root: str) -> DataFrame:
     """Decline rate of attempts per bank, highest first; attempts without a known bank drop out."""
-    g = _attempts_by_bank(Ledger(spark, root))
+    g = _attempts_by_bank(Ledger.of(spark, root))
     return (g.select("bank_name", "bank_country", "total_attempts",
                      pct("failed", "total_attempts").alias("decline_rate_pct"))
             .orderBy(F.desc_nulls_last("decline_rate_pct"), "bank_name", "bank_country"))
@@ -466,7 +466,7 @@ def bank_decline_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def bank_failure_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Attempts, failed or timed-out attempts and failure rate per bank, highest rate first."""
-    g = _attempts_by_bank(Ledger(spark, root))
+    g = _attempts_by_bank(Ledger.of(spark, root))
     return (g.select("bank_name", "bank_country", "total_attempts", "failed",
                      pct("failed", "total_attempts").alias("failure_rate_pct"))
             .orderBy(F.desc_nulls_last("failure_rate_pct"), "bank_name", "bank_country"))

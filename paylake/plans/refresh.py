@@ -51,7 +51,7 @@ def lookup_seed_load(spark: SparkSession, root: str, target_root: str | None = N
 
 def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The ten curated tables as lazy DataFrames."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     facts = {
         "fact_transactions": star.fact_transactions(lg),
         "fact_attempts": star.fact_attempts(lg),
@@ -88,22 +88,22 @@ def _stored_fact(spark: SparkSession, name: str, df: DataFrame, path: str | None
 
 def fact_transactions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the transaction fact, store it split by currency, and return the stored rows."""
-    return _stored_fact(spark, "fact_transactions", star.fact_transactions(Ledger(spark, root)), path)
+    return _stored_fact(spark, "fact_transactions", star.fact_transactions(Ledger.of(spark, root)), path)
 
 
 def fact_attempts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the attempt fact, store it split by currency, and return the stored rows."""
-    return _stored_fact(spark, "fact_attempts", star.fact_attempts(Ledger(spark, root)), path)
+    return _stored_fact(spark, "fact_attempts", star.fact_attempts(Ledger.of(spark, root)), path)
 
 
 def fact_refunds(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the refund fact, store it split by currency, and return the stored rows."""
-    return _stored_fact(spark, "fact_refunds", star.fact_refunds(Ledger(spark, root)), path)
+    return _stored_fact(spark, "fact_refunds", star.fact_refunds(Ledger.of(spark, root)), path)
 
 
 def fact_settlements(spark: SparkSession, root: str) -> DataFrame:
     """The settlement fact: payout delay, payout date key and the merchant's currency."""
-    return star.fact_settlements(Ledger(spark, root))
+    return star.fact_settlements(Ledger.of(spark, root))
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str, schema,

@@ -37,7 +37,7 @@ def _by_key(tx: DataFrame, *keys: str) -> DataFrame:
 
 def success_by_method(spark: SparkSession, root: str) -> DataFrame:
     """Transactions, successes and success rate per payment method, best first."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pre = _by_key(lg.transactions(["payment_method_id", "transaction_status", "amount"]),
                   "payment_method_id")
     pm = bounded_broadcast(lg.methods().select("payment_method_id", "method_name"))
@@ -50,7 +50,7 @@ def success_by_method(spark: SparkSession, root: str) -> DataFrame:
 
 def success_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Transactions, successes and success rate per merchant country, best first."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pre = _by_key(lg.transactions(["merchant_id", "transaction_status", "amount"]), "merchant_id")
     m = lg.merchants().select("merchant_id", "merchant_country")
     g = pre.join(m, "merchant_id").groupBy("merchant_country").agg(
@@ -62,7 +62,7 @@ def success_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def weekend_vs_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Transaction volume and success rate on weekends against weekdays."""
-    tx = Ledger(spark, root).transactions(["transaction_timestamp", "transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["transaction_timestamp", "transaction_status"])
     day_type = F.when(is_weekend(calendar_date("transaction_timestamp")), "Weekend").otherwise("Weekday")
     g = tx.groupBy(day_type.alias("day_type")).agg(F.count("*").alias("total_transactions"),
                                                    F.count_if(ok()).alias("ok"))
@@ -72,7 +72,7 @@ def weekend_vs_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_gmv(spark: SparkSession, root: str, currency: str = "USD") -> DataFrame:
     """Successful amount in one currency per calendar month of the transaction date."""
-    tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status",
+    tx = Ledger.of(spark, root).transactions(["amount", "currency", "transaction_status",
                                            "transaction_timestamp"])
     d = calendar_date("transaction_timestamp")
     g = (tx.filter(ok() & (F.col("currency") == currency))
@@ -86,7 +86,7 @@ def monthly_gmv(spark: SparkSession, root: str, currency: str = "USD") -> DataFr
 
 def worst_merchants(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The merchant groups (name, category, country, tier) with the lowest success rate."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     keys = ["merchant_name", "merchant_category", "merchant_country", "risk_tier"]
     pre = _by_key(lg.transactions(["merchant_id", "transaction_status", "amount"]), "merchant_id")
     m = lg.merchants().select("merchant_id", *keys)
@@ -104,7 +104,7 @@ def refund_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     Successes and refunds are each counted per merchant, then per category,
     before the two sides are combined, so neither multiplies the other.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     m = lg.merchants().select("merchant_id", "merchant_category")
     succ = (lg.transactions(["merchant_id", "transaction_status"]).filter(ok())
           .groupBy("merchant_id").agg(F.count("*").alias("n"))
@@ -126,7 +126,7 @@ def method_comparison(spark: SparkSession, root: str, country: str = "India",
 
     Transactions are selected by their merchant's country, not their currency.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pre = _by_key(lg.transactions(["merchant_id", "payment_method_id", "transaction_status",
                                    "amount"]), "merchant_id", "payment_method_id")
     m = lg.merchants().filter(F.col("merchant_country") == country).select("merchant_id")
@@ -144,7 +144,7 @@ def method_comparison(spark: SparkSession, root: str, country: str = "India",
 
 def settlement_delay_by_merchant(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The merchant name and category groups with the slowest mean payout delay."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     st = (lg.settlements().filter(settled())
           .select("merchant_id", F.datediff("settlement_date", "settlement_period_end").alias("delay")))
     pre = st.groupBy("merchant_id").agg(F.count("*").alias("n"), F.sum("delay").alias("s"),
@@ -160,7 +160,7 @@ def settlement_delay_by_merchant(spark: SparkSession, root: str, limit: int = 10
 
 def monthly_revenue(spark: SparkSession, root: str, by_currency: bool = True) -> DataFrame:
     """Platform revenue, merchant payouts and gross volume of settled settlements by payout month."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     st = lg.settlements().filter(settled() & F.col("settlement_date").isNotNull())
     month = F.trunc("settlement_date", "month").alias("month")
     pre = st.groupBy("merchant_id", month).agg(
@@ -183,7 +183,7 @@ def monthly_revenue(spark: SparkSession, root: str, by_currency: bool = True) ->
 
 def fraud_refunds_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Count and amount of FRAUD refunds per merchant country, largest amount first."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pre = (lg.refunds().filter(F.col("refund_reason") == "FRAUD").groupBy("merchant_id")
            .agg(F.count("*").alias("n"), F.sum("refund_amount").alias("amt")))
     m = lg.merchants().select("merchant_id", "merchant_country")
@@ -195,7 +195,7 @@ def fraud_refunds_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def top_merchants_by_refunds(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
     """The merchant name and category groups with the most refunds, and the amount refunded."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pre = lg.refunds().groupBy("merchant_id").agg(F.count("*").alias("n"),
                                                   F.sum("refund_amount").alias("amt"))
     m = lg.merchants().select("merchant_id", "merchant_name", "merchant_category")
@@ -213,7 +213,7 @@ def top_merchants_by_gmv(spark: SparkSession, root: str, by_currency: bool = Tru
     Ranking per currency uses a window limited to the top ``limit`` rows per
     partition, which Spark applies before the shuffle as a group limit.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["merchant_id", "currency", "transaction_status", "amount"]).filter(ok())
     keys = ["merchant_id", "currency"] if by_currency else ["merchant_id"]
     pre = tx.groupBy(*keys).agg(F.sum("amount").alias("amt"))
@@ -235,7 +235,7 @@ def country_gmv(spark: SparkSession, root: str, country: str = "India") -> DataF
     that country's partition.
     """
     cur = currency_for(country)
-    tx = Ledger(spark, root).transactions(["amount", "currency", "transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["amount", "currency", "transaction_status"])
     sel = tx.filter(ok() & (F.col("currency") == F.lit(cur).cast("string")))
     return sel.agg(F.sum("amount").cast("decimal(22,2)").alias("gmv")).select(
         F.lit(country).alias("country"), F.lit(cur).cast("string").alias("currency"), "gmv")
@@ -243,13 +243,13 @@ def country_gmv(spark: SparkSession, root: str, country: str = "India") -> DataF
 
 def approx_customers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers over all transaction rows (HyperLogLog++, 1% error)."""
-    tx = Ledger(spark, root).table("payment_transactions")
+    tx = Ledger.of(spark, root).table("payment_transactions")
     return tx.agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
 
 
 def calendar_slice(spark: SparkSession, root: str, year: int = 2024, month: int = 7) -> DataFrame:
     """All current transactions whose transaction date falls in one calendar month."""
-    tx = Ledger(spark, root).transactions(["payment_intent_id", "merchant_id", "amount", "currency",
+    tx = Ledger.of(spark, root).transactions(["payment_intent_id", "merchant_id", "amount", "currency",
                                            "transaction_status", "transaction_timestamp"])
     start = dt.datetime(year, month, 1)
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
@@ -262,7 +262,7 @@ def calendar_slice(spark: SparkSession, root: str, year: int = 2024, month: int
 
 def method_group_slice(spark: SparkSession, root: str, group: str = "CARD") -> DataFrame:
     """All current transactions paid with a method of one method group."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pm = bounded_broadcast(lg.methods().filter(F.col("method_group") == group)
                            .select("payment_method_id", "method_name"))
     tx = lg.transactions(["payment_method_id", "amount", "currency", "transaction_status"])
@@ -273,7 +273,7 @@ def method_group_slice(spark: SparkSession, root: str, group: str = "CARD") -> D
 
 def top_failure_reasons(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The most frequent known failure codes among bad attempts, with their share of all of them."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     per_code = (lg.attempts(["attempt_status", "failure_code"]).filter(bad())
                 .groupBy("failure_code").agg(F.count("*").alias("failure_count")))
     fc = bounded_broadcast(lg.failure_codes().select("failure_code", "failure_category",
@@ -294,7 +294,7 @@ def star_enrich(spark: SparkSession, root: str) -> DataFrame:
     Inner joins: a transaction whose merchant, customer or method is unknown
     is dropped. Lookups are unique, so no row multiplies.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["merchant_id", "customer_id", "payment_method_id", "amount", "currency",
                           "transaction_status", "transaction_timestamp"])
     m = lg.merchants().select("merchant_id", "merchant_name", "merchant_category",
@@ -314,7 +314,7 @@ def star_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def star_enrich_optional(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct attempt with optional bank and failure-code attributes (left joins)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     att = lg.attempts_by_transaction(["gateway_provider", "attempt_status", "failure_code"])
     tx = lg.transactions(["bank_id"])
     banks = bounded_broadcast(lg.banks().select("bank_id", "bank_name", "bank_type",
@@ -330,7 +330,7 @@ def star_enrich_optional(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Each current transaction paired with each of its distinct attempts (inner, one-to-many)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     att = lg.attempts_by_transaction(["attempt_status", "gateway_provider", "attempted_at"])
     tx = lg.transactions(["amount", "transaction_status"])
     return tx.join(att, "transaction_id").select(
@@ -340,7 +340,7 @@ def transaction_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Every current transaction with its refunds, or one bare row when it has none."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["amount", "transaction_status"])
     rf = lg.refunds().select("transaction_id", "refund_id", "refund_amount", "refund_status",
                              "refund_reason")
@@ -357,7 +357,7 @@ def settlement_period_join(spark: SparkSession, root: str) -> DataFrame:
     residual filter; a transaction meets only the settlements of its month,
     never every settlement of its merchant.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     st = lg.settlements().select("settlement_id", "merchant_id", "settlement_period_start",
                                  "settlement_period_end")
     months = F.sequence(F.trunc("settlement_period_start", "month"),
@@ -376,7 +376,7 @@ def settlement_period_join(spark: SparkSession, root: str) -> DataFrame:
 
 def drill_across(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant: successful amount and attempt count, each aggregated on its own fact first."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["merchant_id", "transaction_status", "amount"])
     amounts = tx.filter(ok()).groupBy("merchant_id").agg(F.sum("amount").alias("total_amount"))
     per_tx = lg.attempts_by_transaction().groupBy("transaction_id").agg(F.count("*").alias("n"))
@@ -390,7 +390,7 @@ def drill_across(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_filtered_count(spark: SparkSession, root: str, country: str = "India") -> DataFrame:
     """Current transactions whose merchant is in one country (filtered on the merchant dimension)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pre = lg.transactions(["merchant_id"]).groupBy("merchant_id").agg(F.count("*").alias("n"))
     m = lg.merchants().filter(F.col("merchant_country") == country).select("merchant_id")
     return pre.join(m, "merchant_id", "left_semi").agg(
@@ -402,7 +402,7 @@ def dimension_filtered_count(spark: SparkSession, root: str, country: str = "Ind
 
 def intent_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Each intent's outcome derived from its current transactions."""
-    tx = Ledger(spark, root).transactions(["payment_intent_id", "transaction_status",
+    tx = Ledger.of(spark, root).transactions(["payment_intent_id", "transaction_status",
                                            "transaction_timestamp", "amount", "completed_at"])
     return ledger_math.intent_outcome(tx)
 
@@ -410,7 +410,7 @@ def intent_outcome(spark: SparkSession, root: str) -> DataFrame:
 def settlement_lines(spark: SparkSession, root: str, fee_rate=ledger_math.FEE_RATE,
                      tax_rate=ledger_math.TAX_RATE) -> DataFrame:
     """Per successful transaction: fee, tax on the fee and net amount."""
-    tx = Ledger(spark, root).transactions(["merchant_id", "currency", "amount",
+    tx = Ledger.of(spark, root).transactions(["merchant_id", "currency", "amount",
                                            "transaction_status", "completed_at"])
     return ledger_math.settlement_lines(tx, fee_rate, tax_rate)
 
@@ -418,21 +418,21 @@ def settlement_lines(spark: SparkSession, root: str, fee_rate=ledger_math.FEE_RA
 def settlement_rollup(spark: SparkSession, root: str, fee_rate=ledger_math.FEE_RATE,
                       tax_rate=ledger_math.TAX_RATE) -> DataFrame:
     """Monthly merchant settlements recomputed from successful transactions."""
-    tx = Ledger(spark, root).transactions(["merchant_id", "currency", "amount",
+    tx = Ledger.of(spark, root).transactions(["merchant_id", "currency", "amount",
                                            "transaction_status", "completed_at"])
     return ledger_math.settlement_rollup(tx, fee_rate, tax_rate)
 
 
 def settlement_net_of_deductions(spark: SparkSession, root: str) -> DataFrame:
     """Monthly settlement net of processed refunds (chargebacks are 0.00 without a source)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     rollup = settlement_rollup(spark, root)
     return ledger_math.settlement_net_of_deductions(rollup, lg.refunds())
 
 
 def merchant_currency(spark: SparkSession, root: str) -> DataFrame:
     """Each merchant's settlement currency."""
-    return ledger_math.merchant_currency(Ledger(spark, root).merchants())
+    return ledger_math.merchant_currency(Ledger.of(spark, root).merchants())
 
 
 def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -441,7 +441,7 @@ def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     One row per stored settlement and one per recomputed merchant-month that
     was never settled; ``matched`` is true when the difference is zero.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = lg.transactions(["merchant_id", "amount", "transaction_status", "completed_at"])
     recomputed = (tx.filter(ok() & F.col("completed_at").isNotNull())
                   .groupBy("merchant_id",
@@ -460,7 +460,7 @@ def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per merchant: volume, success rate, GMV, refund rate and mean payout delay."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     tx = _by_key(lg.transactions(["merchant_id", "transaction_status", "amount"]), "merchant_id")
     rf = lg.refunds().groupBy("merchant_id").agg(F.count("*").alias("refund_count"))
     st = (lg.settlements().filter(settled() & F.col("settlement_date").isNotNull())

@@ -26,7 +26,7 @@ PREVIEW_CHARS = 100
 
 def doc_sections(spark: SparkSession, root: str) -> DataFrame:
     """Heading-delimited sections of every document with heading, full path and body."""
-    return markdown_sections(Ledger(spark, root).table("semantic_docs"))
+    return markdown_sections(Ledger.of(spark, root).table("semantic_docs"))
 
 
 def doc_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -82,13 +82,13 @@ def question_retrieval(spark: SparkSession, root: str, store_path: str | None =
         store_path = new_run_folder(spark, "chunk_store")
         build_chunk_store(doc_chunks(spark, root), store_path)
     store = spark.read.parquet(store_path)
-    cases = Ledger(spark, root).table("retrieval_cases")
+    cases = Ledger.of(spark, root).table("retrieval_cases")
     return search_store(store, cases, k)
 
 
 def retrieval_evaluation(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Share of cases whose top chunk's heading path contains the expected topic (case-insensitive)."""
-    cases = Ledger(spark, root).table("retrieval_cases")
+    cases = Ledger.of(spark, root).table("retrieval_cases")
     top = (question_retrieval(spark, root, store_path, k=1)
            .select("case_id", "heading_path"))
     j = cases.join(top, "case_id", "left")
@@ -110,7 +110,7 @@ def _knn_output(ranked: DataFrame) -> DataFrame:
 
 def embedding_knn(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Exact k most similar other vectors of every stored vector."""
-    emb = Ledger(spark, root).table("embeddings")
+    emb = Ledger.of(spark, root).table("embeddings")
     queries = emb.select(F.col("vec_id").alias("qid"), F.col("embedding").alias("vec"))
     items = emb.select(F.lit("").alias("tie1"), F.col("vec_id").alias("tie2"),
                        F.col("embedding").alias("vec"))
@@ -120,7 +120,7 @@ def embedding_knn(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def approx_embedding_knn(spark: SparkSession, root: str, k: int = 5, n_cells: int | None = None,
                          n_probe: int | None = None) -> DataFrame:
     """Approximate k nearest neighbours via k-means cells, re-ranked exactly within probed cells."""
-    emb = Ledger(spark, root).table("embeddings")
+    emb = Ledger.of(spark, root).table("embeddings")
     vectors = emb.select(F.col("vec_id").alias("qid"), F.col("embedding").alias("vec"))
     return _knn_output(ivf_top_k(vectors, k, n_cells=n_cells, n_probe=n_probe))
 

@@ -48,15 +48,26 @@ class Ledger:
     """The ledger and documentation tables stored under one folder.
 
     ``path_format`` maps a table name to its location; the default is one
-    Parquet dataset per table named ``<root>/<table>.parquet``.
+    Parquet dataset per table named ``<root>/<table>.parquet``. With
+    ``curated_root`` (the folder a curated refresh wrote), current
+    transactions and distinct attempts are read from the stored facts, which
+    are already one row per key and split by currency, so repeated metric
+    runs skip the de-duplication shuffle and prune by currency.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 path_format: str = "{root}/{table}.parquet", fmt: str = "parquet"):
+                 path_format: str = "{root}/{table}.parquet", fmt: str = "parquet",
+                 curated_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path_format = path_format
         self.fmt = fmt
+        self.curated_root = curated_root.rstrip("/") if curated_root else None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source) -> "Ledger":
+        """``source`` itself when it is a Ledger, else a Ledger over that folder."""
+        return source if isinstance(source, Ledger) else cls(spark, source)
 
     def path(self, table: str) -> str:
         return self.path_format.format(root=self.root, table=table)
@@ -77,24 +88,31 @@ class Ledger:
         The result is hash-partitioned by ``transaction_id``, so a later join
         or aggregation on that key needs no further shuffle.
         """
+        if self.curated_root:
+            fact = self.spark.read.parquet(f"{self.curated_root}/fact_transactions")
+            cols = list(dict.fromkeys(["transaction_id", *columns])) if columns else fact.columns
+            return fact.select(*cols)
         return latest_version(self.table("payment_transactions"), "transaction_id",
                               "updated_at", columns)
 
     def attempts(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Distinct gateway attempts: repeated deliveries counted once."""
+        if self.curated_root:
+            fact = self.spark.read.parquet(f"{self.curated_root}/fact_attempts")
+            cols = list(dict.fromkeys(["attempt_id", *columns])) if columns else fact.columns
+            return fact.select(*cols)
         return one_per_key(self.table("payment_attempts"), "attempt_id", columns)
 
     def attempts_by_transaction(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """Distinct attempts, hash-partitioned by ``transaction_id``.
+        """Distinct attempts, with ``transaction_id`` always included.
 
-        Repeated deliveries are identical, so de-duplicating on
-        ``(transaction_id, attempt_id)`` equals de-duplicating on the id; doing
-        it after one shuffle on ``transaction_id`` lets per-transaction
-        aggregates and joins with current transactions reuse that partitioning.
+        De-duplication runs on ``attempt_id`` with a map-side partial step, so
+        even a transaction holding a large share of all attempts is spread
+        over many tasks; per-transaction aggregates that follow combine
+        map-side again before their own (small) shuffle.
         """
         cols = list(dict.fromkeys(["transaction_id", "attempt_id", *(columns or [])]))
-        raw = self.table("payment_attempts").select(*cols)
-        return raw.repartition("transaction_id").dropDuplicates(["transaction_id", "attempt_id"])
+        return self.attempts(cols)
 
     def merchants(self) -> DataFrame:
         return self.table("merchants")

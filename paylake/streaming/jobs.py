@@ -111,7 +111,7 @@ def transaction_upsert(spark: SparkSession, root: str, target: str | None = None
     target = target or f"{run}/current"
     checkpoint = checkpoint or f"{run}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_transactions"]
-    src = stream_table(spark, Ledger(spark, root).path("payment_transactions"), schema, files_per_batch)
+    src = stream_table(spark, Ledger.of(spark, root).path("payment_transactions"), schema, files_per_batch)
     sink = VersionedMergeSink(target, ["transaction_id"], ["updated_at"])
     _run(src.writeStream.foreachBatch(sink), checkpoint)
     out = sink.current(spark)
@@ -132,7 +132,7 @@ def attempt_stream_ingest(spark: SparkSession, root: str, target: str | None = N
     target = target or f"{run}/attempts"
     checkpoint = checkpoint or f"{run}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_attempts"]
-    src = stream_table(spark, Ledger(spark, root).path("payment_attempts"), schema, files_per_batch)
+    src = stream_table(spark, Ledger.of(spark, root).path("payment_attempts"), schema, files_per_batch)
     dedup = (src.withColumn("_event", F.col("attempted_at").cast("timestamp_ltz"))
              .withWatermark("_event", LATENESS)
              .dropDuplicates(["attempt_id", "_event"]).drop("_event"))
@@ -151,7 +151,7 @@ def gateway_health_stream(spark: SparkSession, root: str, target: str | None = N
     target = target or f"{run}/hourly"
     checkpoint = checkpoint or f"{run}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_attempts"]
-    src = stream_table(spark, Ledger(spark, root).path("payment_attempts"), schema, files_per_batch)
+    src = stream_table(spark, Ledger.of(spark, root).path("payment_attempts"), schema, files_per_batch)
     ev = (src.withColumn("_event", F.col("attempted_at").cast("timestamp_ltz"))
           .withWatermark("_event", LATENESS).dropDuplicates(["attempt_id", "_event"]))
     hourly = ev.groupBy("gateway_provider", F.window("_event", "1 hour").alias("w")).agg(
