@@ -57,6 +57,38 @@ def raw_zone_snapshot(spark: SparkSession, root: str, raw_root: str) -> DataFram
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def jdbc_snapshot(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                  partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                  num_partitions: int | None = None,
+                  predicates: list[str] | None = None) -> DataFrame:
+    """All rows and columns of one operational table read over JDBC.
+
+    A numeric ``partition_column`` with bounds splits the read into
+    ``num_partitions`` range queries; for string keys pass ``predicates``,
+    one WHERE clause per partition.
+    """
+    props = dict(properties or {})
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions,
+                               properties=props)
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def raw_zone_snapshot_from_jdbc(spark: SparkSession, url: str, raw_root: str,
+                                properties: dict | None = None,
+                                predicates: dict[str, list[str]] | None = None) -> DataFrame:
+    """Land every operational table read over JDBC in the raw zone, with row counts."""
+    counts = []
+    for t in LEDGER_TABLES:
+        df = jdbc_snapshot(spark, url, t, properties, predicates=(predicates or {}).get(t))
+        df = conform_table(df, t).drop("_cast_failures")
+        counts.append((t, write_counted(df, f"{raw_root}/{t}")))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def raw_zone_scan(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
     """A landed raw-zone table, read with its declared schema."""
     return spark.read.schema(LEDGER_SCHEMAS[table]).parquet(f"{raw_root}/{table}")
@@ -102,6 +134,52 @@ LENGTH_LIMITS = {
 _LIMIT_OF = {c: n for n, cols in LENGTH_LIMITS.items() for c in cols}
 
 
+#: Values the operational schema fills in when a column is omitted from a load.
+COLUMN_DEFAULTS = {
+    "merchants": {"merchant_country": "India", "is_active": True},
+    "customers": {"customer_country": "India"},
+    "payment_methods": {"is_active": True},
+    "banks": {"country": "India", "is_active": True},
+    "failure_codes": {"is_retryable": False},
+    "payment_intents": {"currency": "INR"},
+    "payment_transactions": {"currency": "INR"},
+    "refunds": {"currency": "INR"},
+    "settlements": {c: 0 for c in ["gross_payment_amount", "refund_deductions",
+                                   "chargeback_deductions", "platform_fee", "tax_amount",
+                                   "net_settlement_amount"]},
+}
+#: Timestamp columns that default to the load time when omitted.
+LOAD_TIME_COLUMNS = {"created_at", "updated_at", "transaction_timestamp", "attempted_at",
+                     "refund_timestamp"}
+
+
+def conform_table(df: DataFrame, table: str) -> DataFrame:
+    """Rows of ``df`` in the table's declared column order and types.
+
+    Present columns are converted with ``try_cast``; a value that cannot be
+    converted becomes NULL and is reported in ``_cast_failures``. Omitted
+    columns take the schema default (a fixed value, or the load time for
+    audit and event timestamps), else NULL.
+    """
+    load_time = F.localtimestamp()
+    cols, failures = [], []
+    for f in LEDGER_SCHEMAS[table].fields:
+        if f.name in df.columns:
+            typed = F.col(f.name).try_cast(f.dataType)
+            failures.append(F.when(F.col(f.name).isNotNull() & typed.isNull(),
+                                   F.lit(f"bad_type:{f.name}")))
+            cols.append(typed.alias(f.name))
+        elif f.name in COLUMN_DEFAULTS.get(table, {}):
+            cols.append(F.lit(COLUMN_DEFAULTS[table][f.name]).cast(f.dataType).alias(f.name))
+        elif f.name in LOAD_TIME_COLUMNS:
+            cols.append(load_time.cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    bad = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else \
+        F.array().cast("array<string>")
+    return df.select(*cols, bad.alias("_cast_failures"))
+
+
 def conform_reasons(df: DataFrame, table: str):
     """Array of every reason a raw row fails the operational schema (empty when it passes)."""
     from paylake.plans.checks import DOMAINS, NON_NEGATIVE, POSITIVE
@@ -134,8 +212,10 @@ def ledger_conform_load(spark: SparkSession, root: str, out_root: str) -> DataFr
     lg = Ledger(spark, root)
     out = []
     for t in LEDGER_TABLES:
-        df = lg.table(t)
-        tagged = df.withColumn("_reasons", conform_reasons(df, t))
+        df = conform_table(lg.table(t), t)
+        tagged = df.withColumn("_reasons", F.concat("_cast_failures", conform_reasons(df, t))) \
+            .drop("_cast_failures")
+        df = df.drop("_cast_failures")
         accepted = tagged.filter(F.size("_reasons") == 0).drop("_reasons")
         rejected = tagged.filter(F.size("_reasons") > 0).select(
             F.lit(t).alias("table_name"), F.col(PRIMARY_KEYS[t]).cast("string").alias("key_value"),

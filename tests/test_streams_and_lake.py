@@ -187,3 +187,34 @@ def test_clean_ledger_passes_every_rule(spark, tmp_root):
         payment_attempts=[att("ATT_1", "TXN_1", "SUCCESS")])
     for name, rule in checks.RULES.items():
         assert rule(spark, root).count() == 0, name
+
+
+def test_conform_fills_omitted_columns_and_flags_bad_types(spark):
+    incoming = spark.createDataFrame(
+        [("PMT_X", "UPI", "UPI"), ("PMT_Y", "WALLET", "WALLET")],
+        "payment_method_id string, method_name string, method_group string")
+    out = lake.conform_table(incoming, "payment_methods").collect()
+    assert all(r.is_active is True and r._cast_failures == [] for r in out)
+    amounts = spark.createDataFrame([("REF_1", "12.50"), ("REF_2", "twelve")],
+                                    "refund_id string, refund_amount string")
+    rows = {r.refund_id: r for r in lake.conform_table(amounts, "refunds").collect()}
+    assert rows["REF_1"].refund_amount == Decimal("12.50") and rows["REF_1"].currency == "INR"
+    assert rows["REF_2"].refund_amount is None and rows["REF_2"]._cast_failures == [
+        "bad_type:refund_amount"]
+    assert rows["REF_1"].created_at is not None
+
+
+def test_markdown_files_read_whole_and_chunked(spark, tmp_root):
+    from paylake.operators.sections import markdown_sections
+    from paylake.sources.documents import read_markdown_documents
+
+    os.makedirs(f"{tmp_root}/docs/join_rules", exist_ok=True)
+    with open(f"{tmp_root}/docs/join_rules/a.md", "w", encoding="utf-8") as fh:
+        fh.write("# Joins\nUse inner joins for required keys.\n## Bank\nLeft join — optional.\n")
+    with open(f"{tmp_root}/docs/notes.txt", "w", encoding="utf-8") as fh:
+        fh.write("# not markdown\n")
+    docs = read_markdown_documents(spark, f"{tmp_root}/docs")
+    row = docs.first()
+    assert docs.count() == 1 and row.document_type == "join_rules" and row.text.startswith("# Joins")
+    paths = [r.heading_path for r in markdown_sections(docs).orderBy("section_index").collect()]
+    assert paths == ["Joins", "Joins > Bank"]
