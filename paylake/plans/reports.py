@@ -479,3 +479,55 @@ def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("ok_amount", F.lit(0)).cast("decimal(22,2)").alias("gmv"),
         refunds.alias("refund_count"), pct(refunds, n_ok).alias("refund_rate_pct"),
         mean_half_up("ds", "dn", 1).alias("avg_settlement_delay_days"))
+
+
+def intent_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout funnel per merchant and month of intent creation.
+
+    Counts intents created, those that reached the transaction table, those
+    whose transactions include a success, and the stored end states EXPIRED
+    and CANCELLED, with the share of created intents that succeeded.
+    Transactions are reduced to one flag per intent before joining, so a
+    merchant with most of the traffic only inflates map-side aggregates.
+    """
+    lg = Ledger.of(spark, root)
+    per_intent = (lg.transactions(["payment_intent_id", "transaction_status"])
+                  .groupBy("payment_intent_id").agg(F.bool_or(ok()).alias("any_ok")))
+    intents = lg.intents().select("payment_intent_id", "merchant_id", "intent_status",
+                                  F.trunc(F.to_date("created_at"), "month").alias("month"))
+    j = intents.join(per_intent, "payment_intent_id", "left")
+    g = j.groupBy("merchant_id", "month").agg(
+        F.count("*").alias("created"),
+        F.count("any_ok").alias("with_transaction"),
+        F.count_if(F.col("any_ok")).alias("succeeded"),
+        F.count_if(F.col("intent_status") == "EXPIRED").alias("expired"),
+        F.count_if(F.col("intent_status") == "CANCELLED").alias("cancelled"))
+    return g.select("merchant_id", "month", *[F.col(c).cast("long") for c in
+                                              ["created", "with_transaction", "succeeded",
+                                               "expired", "cancelled"]],
+                    pct("succeeded", "created").alias("conversion_pct"))
+
+
+def refund_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and p95 hours from completion to refund, and refund to processing.
+
+    Per refund reason and currency, over refunds whose transaction is a
+    current successful one with a completion time.
+    """
+    lg = Ledger.of(spark, root)
+    tx = lg.transactions(["transaction_status", "completed_at"]).filter(
+        ok() & F.col("completed_at").isNotNull())
+    rf = lg.refunds().select("transaction_id", "refund_reason", "currency", "refund_timestamp",
+                             "processed_at")
+    j = rf.join(tx, "transaction_id")
+    to_refund = (F.unix_seconds(F.col("refund_timestamp").cast("timestamp_ltz"))
+                 - F.unix_seconds(F.col("completed_at").cast("timestamp_ltz"))) / 3600.0
+    to_process = (F.unix_seconds(F.col("processed_at").cast("timestamp_ltz"))
+                  - F.unix_seconds(F.col("refund_timestamp").cast("timestamp_ltz"))) / 3600.0
+    g = j.groupBy("refund_reason", "currency").agg(
+        F.count("*").cast("long").alias("refunds"),
+        F.percentile_approx(to_refund, [0.5, 0.95], 10000).alias("a"),
+        F.percentile_approx(to_process, [0.5, 0.95], 10000).alias("b"))
+    return g.select("refund_reason", "currency", "refunds",
+                    F.col("a")[0].alias("p50_hours_to_refund"), F.col("a")[1].alias("p95_hours_to_refund"),
+                    F.col("b")[0].alias("p50_hours_to_process"), F.col("b")[1].alias("p95_hours_to_process"))
