@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.predicates import bad, ok, settled
+from paylake.functions.predicates import ok
 from paylake.functions.currency import currency_of
 
 

@@ -72,14 +72,13 @@ def _local_top_k(k: int, exclude_self: bool):
             order = np.lexsort((tie2, tie1.astype(str)))
             sims, tie1, tie2 = sims[:, order], tie1[order], tie2[order]
             kk = min(k, sims.shape[1])
-            for row in range(sims.shape[0]):
-                s = sims[row]
-                kth = np.partition(s, -kk)[-kk]
-                cand = np.nonzero(s >= kth)[0]
-                cand = cand[np.argsort(-s[cand], kind="stable")][:kk]
-                cand = cand[np.isfinite(s[cand])]
-                out.append(pd.DataFrame({"qid": qids[row], "tie1": tie1[cand],
-                                         "tie2": tie2[cand], "similarity": s[cand]}))
+            top = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
+            picked = np.take_along_axis(sims, top, axis=1)
+            keep = np.isfinite(picked)
+            rows = np.repeat(np.arange(len(qids)), kk).reshape(-1, kk)[keep]
+            cols = top[keep]
+            out.append(pd.DataFrame({"qid": qids[rows], "tie1": tie1[cols], "tie2": tie2[cols],
+                                     "similarity": picked[keep]}))
         if not out:
             return pd.DataFrame({c.name: [] for c in _CAND_SCHEMA.fields})
         return pd.concat(out, ignore_index=True)
@@ -97,6 +96,7 @@ def _nearest_cells(centers: np.ndarray, n_probe: int):
             if len(pdf) == 0:
                 continue
             m = np.vstack(pdf["vec"].to_numpy()).astype(np.float64)
+            m /= np.linalg.norm(m, axis=1, keepdims=True)
             d = ((m[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
             near = np.argsort(d, axis=1, kind="stable")[:, :n_probe]
             rep = np.repeat(np.arange(len(pdf)), near.shape[1])
@@ -142,7 +142,7 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
 
 
 def ivf_top_k(vectors: DataFrame, k: int, n_cells: int | None = None, n_probe: int | None = None,
-              block_rows: int = BLOCK_ROWS, seed: int = 7) -> DataFrame:
+              block_rows: int = BLOCK_ROWS, seed: int = 7, train_rows: int = 100_000) -> DataFrame:
     """Approximate cosine top-k of every vector among the others (inverted file).
 
     ``vectors``: ``qid`` bigint and ``vec``. Cells come from k-means on unit
@@ -151,23 +151,25 @@ def ivf_top_k(vectors: DataFrame, k: int, n_cells: int | None = None, n_probe: i
     ``similarity`` and ``rank``.
     """
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
 
     v = usable_vectors(vectors, "vec")
-    unit = v.select("qid", "dim", F.col("vec").cast("array<double>").alias("vec")).withColumn(
-        "vec", F.transform("vec", lambda x: x / F.sqrt(F.aggregate(
-            "vec", F.lit(0.0), lambda acc, y: acc + y * y))))
-    n = unit.count()
+    n = v.count()
     if n_cells is None:
         n_cells = max(1, int(round(math.sqrt(n / 2))))
     if n_probe is None:
         n_probe = max(1, math.ceil(PROBE_SHARE * n_cells))
-    feats = unit.withColumn("features", array_to_vector("vec"))
-    model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="features",
-                   predictionCol="cell").fit(feats)
+    raw = v.withColumn("_raw", array_to_vector(F.col("vec").cast("array<double>")))
+    feats = Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw)
+    # Cells are trained on a bounded sample, as inverted files usually are;
+    # every vector is still assigned and searched.
+    train = feats if n <= train_rows else feats.sample(False, train_rows / n, seed)
+    model = KMeans(k=n_cells, seed=seed, maxIter=10, initMode="random", featuresCol="features",
+                   predictionCol="cell").fit(train.select("features"))
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     assigned = model.transform(feats).select("qid", "dim", "vec", "cell")
-    probes = assigned.select("qid", "dim", "vec").mapInPandas(
+    probes = assigned.select("qid", "dim", F.col("vec").cast("array<double>").alias("vec")).mapInPandas(
         _nearest_cells(centers, n_probe), "qid long, dim int, vec array<double>, cell int")
     sizes = assigned.groupBy("cell").agg(F.count("*").alias("size")).withColumn(
         "n_sub", F.greatest(F.lit(1), F.ceil(F.col("size") / block_rows)).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.functions.text import hash_embed, strip
+from paylake.functions.text import hash_embed
 from paylake.operators.sections import chunk_stats as _chunk_stats
 from paylake.operators.sections import document_chunks, markdown_sections
 from paylake.operators.vectors import exact_top_k, ivf_top_k
@@ -123,8 +123,3 @@ def approx_embedding_knn(spark: SparkSession, root: str, k: int = 5, n_cells: in
     emb = Ledger.of(spark, root).table("embeddings")
     vectors = emb.select(F.col("vec_id").alias("qid"), F.col("embedding").alias("vec"))
     return _knn_output(ivf_top_k(vectors, k, n_cells=n_cells, n_probe=n_probe))
-
-
-__all__ = ["doc_sections", "doc_chunks", "chunk_stats", "semantic_index_build",
-           "question_retrieval", "retrieval_evaluation", "embedding_knn", "approx_embedding_knn",
-           "strip"]

@@ -7,8 +7,6 @@ write itself, so no table is scanned twice.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -298,7 +296,3 @@ def lookup_seed_load(spark: SparkSession, root: str, target_root: str, work_root
     for f in reports[1:]:
         out = out.unionByName(f)
     return out
-
-
-__all__ = ["raw_zone_snapshot", "raw_zone_scan", "raw_zone_profile", "ledger_conform_load",
-           "ledger_append_load", "lookup_seed_load", "insert_if_absent", "write_counted", "json"]
