@@ -470,3 +470,57 @@ def bank_failure_ranking(spark: SparkSession, root: str) -> DataFrame:
     return (g.select("bank_name", "bank_country", "total_attempts", "failed",
                      pct("failed", "total_attempts").alias("failure_rate_pct"))
             .orderBy(F.desc_nulls_last("failure_rate_pct"), "bank_name", "bank_country"))
+
+
+def gateway_failover_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often a failed first attempt, retried on another gateway, then succeeded.
+
+    Per transaction the first two attempts are taken in (attempted_at,
+    attempt_id) order; the window keeps two rows per transaction, which Spark
+    applies as a group limit before the shuffle. One row per (first gateway,
+    retry gateway) pair with a failover: ``failovers`` and ``recovered`` (the
+    retry succeeded), with the recovery rate.
+    """
+    att = Ledger.of(spark, root).attempts_by_transaction(
+        ["gateway_provider", "attempt_status", "attempted_at"])
+    w = Window.partitionBy("transaction_id").orderBy("attempted_at", "attempt_id")
+    first_two = att.withColumn("n", F.row_number().over(w)).filter(F.col("n") <= 2)
+    pairs = first_two.groupBy("transaction_id").agg(
+        F.max(F.when(F.col("n") == 1, F.struct("gateway_provider", "attempt_status"))).alias("a"),
+        F.max(F.when(F.col("n") == 2, F.struct("gateway_provider", "attempt_status"))).alias("b"))
+    failover = (F.col("a.attempt_status").isin("FAILED", "TIMEOUT") & F.col("b").isNotNull()
+                & (F.col("a.gateway_provider") != F.col("b.gateway_provider")))
+    g = pairs.filter(failover).groupBy(
+        F.col("a.gateway_provider").alias("first_gateway"),
+        F.col("b.gateway_provider").alias("retry_gateway")).agg(
+        F.count("*").alias("failovers"),
+        F.count_if(F.col("b.attempt_status") == "SUCCESS").alias("recovered"))
+    return (g.select("first_gateway", "retry_gateway", F.col("failovers").cast("long"),
+                     F.col("recovered").cast("long"),
+                     pct("recovered", "failovers").alias("recovery_rate_pct"))
+            .orderBy(F.desc_nulls_last("recovery_rate_pct"), "first_gateway", "retry_gateway"))
+
+
+def customer_segment_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, success rate, intents and intent retry rate per customer segment and country.
+
+    Segments and countries are grouped exactly as stored, so irregular
+    segment spellings form their own rows. Transactions are counted per
+    customer and intent first, so a very active customer only adds map-side
+    work before the join with the customer table.
+    """
+    lg = Ledger.of(spark, root)
+    tx = lg.transactions(["customer_id", "payment_intent_id", "transaction_status"])
+    per_intent = tx.groupBy("customer_id", "payment_intent_id").agg(
+        F.count("*").alias("n"), F.count_if(ok()).alias("ok"))
+    per_customer = per_intent.groupBy("customer_id").agg(
+        F.sum("n").alias("total"), F.sum("ok").alias("ok"), F.count("*").alias("intents"),
+        F.count_if(F.col("n") > 1).alias("retried"))
+    c = lg.customers().select("customer_id", "customer_segment", "customer_country")
+    g = per_customer.join(c, "customer_id").groupBy("customer_segment", "customer_country").agg(
+        *[F.sum(x).alias(x) for x in ["total", "ok", "intents", "retried"]])
+    return g.select("customer_segment", "customer_country",
+                    F.col("total").cast("long").alias("total_transactions"),
+                    pct("ok", "total").alias("success_rate_pct"),
+                    F.col("intents").cast("long").alias("intents"),
+                    pct("retried", "intents").alias("retry_rate_pct"))
