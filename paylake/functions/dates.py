@@ -21,13 +21,34 @@ def date_key(d) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def whole_seconds_between(start, end) -> Column:
-    """``end - start`` in whole seconds: floor of each epoch second, then subtract.
+    """``end - start`` in whole seconds: floor of each time's seconds, then subtract.
+
+    Computed from calendar fields of the zone-free values, so the session
+    time zone (and its daylight-saving shifts) never enters. NULL when
+    either side is NULL.
+    """
+    start, end = _c(start), _c(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return (days * 86400 + _second_of_day(end) - _second_of_day(start)).cast("long")
 
-    NULL when either side is NULL.
+
+def utc_instant(ts, session_zone: str) -> Column:
+    """A zone-free timestamp read as UTC wall time, as an instant (``timestamp_ltz``).
+
+    Streaming watermarks and windows need instants; reading the stored wall
+    time as UTC keeps hour windows on the stored hours in any session zone.
     """
-    return (F.unix_seconds(_c(end).cast("timestamp_ltz"))
-            - F.unix_seconds(_c(start).cast("timestamp_ltz"))).cast("long")
+    return F.convert_timezone(F.lit("UTC"), F.lit(session_zone), _c(ts)).cast("timestamp_ltz")
+
+
+def utc_wall_time(instant, session_zone: str) -> Column:
+    """Inverse of :func:`utc_instant`: the UTC wall time of an instant, zone-free."""
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), _c(instant).cast("timestamp_ntz"))
 
 
 def month_name(d) -> Column:

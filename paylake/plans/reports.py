@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from paylake.functions.predicates import bad, ok, settled
 from paylake.functions.currency import currency_for
 from paylake.functions.dates import calendar_date, date_key, day_name, is_weekend, month_name
+from paylake.functions.dates import whole_seconds_between
 from paylake.functions.rates import decimal_mean_half_up, mean_half_up, pct
 from paylake.operators import ledger_math
 from paylake.operators.joins import bounded_broadcast
@@ -251,8 +252,9 @@ def calendar_slice(spark: SparkSession, root: str, year: int = 2024, month: int
     """All current transactions whose transaction date falls in one calendar month."""
     tx = Ledger.of(spark, root).transactions(["payment_intent_id", "merchant_id", "amount", "currency",
                                            "transaction_status", "transaction_timestamp"])
-    start = dt.datetime(year, month, 1)
-    end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
+    start = dt.datetime(year, month, 1).isoformat(sep=" ")
+    end = dt.datetime(year + (month == 12), month % 12 + 1, 1).isoformat(sep=" ")
+    # Zone-free literals: the bounds are wall-clock times like the column.
     sel = tx.filter((F.col("transaction_timestamp") >= F.lit(start).cast("timestamp_ntz"))
                     & (F.col("transaction_timestamp") < F.lit(end).cast("timestamp_ntz")))
     d = calendar_date("transaction_timestamp")
@@ -520,10 +522,8 @@ def refund_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     rf = lg.refunds().select("transaction_id", "refund_reason", "currency", "refund_timestamp",
                              "processed_at")
     j = rf.join(tx, "transaction_id")
-    to_refund = (F.unix_seconds(F.col("refund_timestamp").cast("timestamp_ltz"))
-                 - F.unix_seconds(F.col("completed_at").cast("timestamp_ltz"))) / 3600.0
-    to_process = (F.unix_seconds(F.col("processed_at").cast("timestamp_ltz"))
-                  - F.unix_seconds(F.col("refund_timestamp").cast("timestamp_ltz"))) / 3600.0
+    to_refund = whole_seconds_between("completed_at", "refund_timestamp") / 3600.0
+    to_process = whole_seconds_between("refund_timestamp", "processed_at") / 3600.0
     g = j.groupBy("refund_reason", "currency").agg(
         F.count("*").cast("long").alias("refunds"),
         F.percentile_approx(to_refund, [0.5, 0.95], 10000).alias("a"),

@@ -1,4 +1,4 @@
--- attempt_stream_ingest: reference result in DuckDB SQL over the raw ledger tables.
+-- attempt_stream_ingest: the expected result, stated in DuckDB SQL over the raw ledger tables.
 WITH att AS (
     SELECT * FROM payment_attempts
     QUALIFY row_number() OVER (PARTITION BY attempt_id ORDER BY created_at) = 1

@@ -1,4 +1,4 @@
--- avg_transaction_value: reference result in DuckDB SQL over the raw ledger tables.
+-- avg_transaction_value: the expected result, stated in DuckDB SQL over the raw ledger tables.
 WITH tx AS (
     SELECT * FROM payment_transactions
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC) = 1

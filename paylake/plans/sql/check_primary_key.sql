@@ -1,4 +1,4 @@
--- check_primary_key: reference result in DuckDB SQL over the raw ledger tables.
+-- check_primary_key: the expected result, stated in DuckDB SQL over the raw ledger tables.
 SELECT 'payment_methods' AS table_name, CASE WHEN payment_method_id IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS rule, payment_method_id AS key_value,
        CAST(count(*) AS BIGINT) AS occurrences
 FROM payment_methods GROUP BY payment_method_id HAVING count(*) > 1 OR payment_method_id IS NULL

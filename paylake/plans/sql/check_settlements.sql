@@ -1,4 +1,4 @@
--- check_settlements: reference result in DuckDB SQL over the raw ledger tables.
+-- check_settlements: the expected result, stated in DuckDB SQL over the raw ledger tables.
 SELECT 'settlements' AS table_name, 'period_not_calendar_month' AS rule, settlement_id AS key_value FROM settlements
 WHERE settlement_period_start <> date_trunc('month', settlement_period_start) OR settlement_period_end <> last_day(settlement_period_start)
 UNION ALL

@@ -1,4 +1,4 @@
--- dropoff_rate: reference result in DuckDB SQL over the raw ledger tables.
+-- dropoff_rate: the expected result, stated in DuckDB SQL over the raw ledger tables.
 WITH pairs AS (
     SELECT DISTINCT t.payment_intent_id, i.intent_status
     FROM payment_transactions t LEFT JOIN payment_intents i USING (payment_intent_id)

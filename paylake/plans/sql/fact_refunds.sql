@@ -1,4 +1,4 @@
--- fact_refunds: reference result in DuckDB SQL over the raw ledger tables.
+-- fact_refunds: the expected result, stated in DuckDB SQL over the raw ledger tables.
 SELECT refund_id, transaction_id, merchant_id, refund_amount, currency, refund_status, refund_reason,
        refund_timestamp, processed_at,
        CAST(epoch_us(processed_at) // 1000000 - epoch_us(refund_timestamp) // 1000000 AS BIGINT) AS refund_processing_time_seconds,

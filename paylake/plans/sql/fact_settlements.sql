@@ -1,4 +1,4 @@
--- fact_settlements: reference result in DuckDB SQL over the raw ledger tables.
+-- fact_settlements: the expected result, stated in DuckDB SQL over the raw ledger tables.
 SELECT s.settlement_id, s.merchant_id, s.settlement_period_start, s.settlement_period_end, s.settlement_date,
        s.gross_payment_amount, s.refund_deductions, s.chargeback_deductions, s.platform_fee, s.tax_amount,
        s.net_settlement_amount, s.settlement_status,

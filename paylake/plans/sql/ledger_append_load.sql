@@ -1,4 +1,4 @@
--- ledger_append_load: reference result in DuckDB SQL over the raw ledger tables.
+-- ledger_append_load: the expected result, stated in DuckDB SQL over the raw ledger tables.
 SELECT 1 AS load_order, 'payment_methods' AS table_name, CAST(count(*) AS BIGINT) AS rows_appended, CAST(count(*) AS BIGINT) AS rows_after FROM payment_methods
 UNION ALL
 SELECT 2 AS load_order, 'banks' AS table_name, CAST(count(*) AS BIGINT) AS rows_appended, CAST(count(*) AS BIGINT) AS rows_after FROM banks

@@ -1,4 +1,4 @@
--- merchant_currency: reference result in DuckDB SQL over the raw ledger tables.
+-- merchant_currency: the expected result, stated in DuckDB SQL over the raw ledger tables.
 SELECT merchant_id, merchant_country, CASE merchant_country
         WHEN 'United States' THEN 'USD' WHEN 'United Kingdom' THEN 'GBP'
         WHEN 'Germany' THEN 'EUR' WHEN 'India' THEN 'INR' WHEN 'Australia' THEN 'AUD'

@@ -1,4 +1,4 @@
--- monthly_revenue: reference result in DuckDB SQL over the raw ledger tables.
+-- monthly_revenue: the expected result, stated in DuckDB SQL over the raw ledger tables.
 WITH st AS (
     SELECT s.*, CASE m.merchant_country
         WHEN 'United States' THEN 'USD' WHEN 'United Kingdom' THEN 'GBP'

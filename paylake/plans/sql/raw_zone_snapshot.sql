@@ -1,4 +1,4 @@
--- raw_zone_snapshot: reference result in DuckDB SQL over the raw ledger tables.
+-- raw_zone_snapshot: the expected result, stated in DuckDB SQL over the raw ledger tables.
 SELECT 'payment_methods' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM payment_methods
 UNION ALL
 SELECT 'banks' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM banks

@@ -1,4 +1,4 @@
--- settlement_delay: reference result in DuckDB SQL over the raw ledger tables.
+-- settlement_delay: the expected result, stated in DuckDB SQL over the raw ledger tables.
 WITH st AS (
     SELECT *, settlement_date - settlement_period_end AS delay
     FROM settlements WHERE settlement_status = 'SETTLED'

@@ -1,4 +1,4 @@
--- settlement_delay_by_merchant: reference result in DuckDB SQL over the raw ledger tables.
+-- settlement_delay_by_merchant: the expected result, stated in DuckDB SQL over the raw ledger tables.
 WITH g AS (
     SELECT m.merchant_name, m.merchant_category, count(*) AS n,
            sum(s.settlement_date - s.settlement_period_end) AS ds, count(s.settlement_date - s.settlement_period_end) AS dn,

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.functions.dates import utc_instant, utc_wall_time
 from paylake.functions.rates import pct
 from paylake.session import new_run_folder
 from paylake.sources.ledger import Ledger
@@ -133,7 +134,8 @@ def attempt_stream_ingest(spark: SparkSession, root: str, target: str | None = N
     checkpoint = checkpoint or f"{run}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_attempts"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_attempts"), schema, files_per_batch)
-    dedup = (src.withColumn("_event", F.col("attempted_at").cast("timestamp_ltz"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    dedup = (src.withColumn("_event", utc_instant("attempted_at", zone))
              .withWatermark("_event", LATENESS)
              .dropDuplicates(["attempt_id", "_event"]).drop("_event"))
     _run(dedup.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
@@ -152,15 +154,16 @@ def gateway_health_stream(spark: SparkSession, root: str, target: str | None = N
     checkpoint = checkpoint or f"{run}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_attempts"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_attempts"), schema, files_per_batch)
-    ev = (src.withColumn("_event", F.col("attempted_at").cast("timestamp_ltz"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    ev = (src.withColumn("_event", utc_instant("attempted_at", zone))
           .withWatermark("_event", LATENESS).dropDuplicates(["attempt_id", "_event"]))
     hourly = ev.groupBy("gateway_provider", F.window("_event", "1 hour").alias("w")).agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("attempt_status") == "SUCCESS").alias("successes"),
         F.count_if(F.col("attempt_status") == "TIMEOUT").alias("timeouts"))
     batch_tagged = hourly.select(
-        "gateway_provider", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "attempts", "successes", "timeouts")
+        "gateway_provider", utc_wall_time("w.start", zone).alias("window_start"),
+        utc_wall_time("w.end", zone).alias("window_end"), "attempts", "successes", "timeouts")
     sink = VersionedMergeSink(target, ["gateway_provider", "window_start"], ["_batch"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""Run a reference SQL text in DuckDB over a data folder and compare rows with Spark."""
+"""Run a expected-result SQL text in DuckDB over a data folder and compare rows with Spark."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the rows the SQL states."""
+"""Every query that has expected-result SQL returns exactly the rows the SQL states."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ SQL = oracle_queries()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     root = data_dir() / folder
     if not root.exists():
         root = data_dir().parent / folder

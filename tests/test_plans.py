@@ -72,3 +72,27 @@ def test_refund_lag_percentiles_counts_match(spark):
     assert sorted((r.refund_reason, r.currency, r.refunds) for r in got.collect()) == sorted(
         (r.refund_reason, r.currency, r["count"]) for r in expected.collect())
     assert all(r.p50_hours_to_refund <= r.p95_hours_to_refund for r in got.collect())
+
+
+def test_results_do_not_depend_on_session_zone(spark, tmp_path):
+    from paylake.plans import refresh as rf
+    from paylake.streaming import jobs
+
+    root = str(data_dir() / "sf0.01")
+    base_facts = sorted(tuple(r) for r in rf.fact_refunds(spark, root, str(tmp_path / "a")).select(
+        "refund_id", "refund_processing_time_seconds").collect())
+    base_hours = jobs.gateway_health_stream(spark, root, str(tmp_path / "h1"), str(tmp_path / "c1"))
+    base_hours = sorted(tuple(r) for r in base_hours.collect())
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        facts = sorted(tuple(r) for r in rf.fact_refunds(spark, root, str(tmp_path / "b")).select(
+            "refund_id", "refund_processing_time_seconds").collect())
+        hours = jobs.gateway_health_stream(spark, root, str(tmp_path / "h2"), str(tmp_path / "c2"))
+        hours = sorted(tuple(r) for r in hours.collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        facts_ny = sorted(tuple(r) for r in rf.fact_refunds(spark, root, str(tmp_path / "c")).select(
+            "refund_id", "refund_processing_time_seconds").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert facts == base_facts == facts_ny
+    assert hours == base_hours
