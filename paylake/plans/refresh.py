@@ -106,6 +106,36 @@ def fact_settlements(spark: SparkSession, root: str) -> DataFrame:
     return star.fact_settlements(Ledger.of(spark, root))
 
 
+def dim_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant dimension: descriptive columns of every merchant, inactive ones included."""
+    return star.dim_merchant(Ledger.of(spark, root).merchants())
+
+
+def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: location and segment of every customer."""
+    return star.dim_customer(Ledger.of(spark, root).customers())
+
+
+def dim_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Payment-method dimension: name and group of every method."""
+    return star.dim_payment_method(Ledger.of(spark, root).methods())
+
+
+def dim_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Bank dimension, with the bank's country as ``bank_country``."""
+    return star.dim_bank(Ledger.of(spark, root).banks())
+
+
+def dim_failure_code(spark: SparkSession, root: str) -> DataFrame:
+    """Failure-code dimension: category, description and whether a retry may help."""
+    return star.dim_failure_code(Ledger.of(spark, root).failure_codes())
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar covering every date the facts touch, from first activity to last payout."""
+    return curated_tables(spark, root)["dim_date"]
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str, schema,
                    partition_cols: list[str] | None = None) -> None:
     """(Re)create an external Parquet table over ``path`` and make its partitions visible.
