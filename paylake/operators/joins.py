@@ -1,26 +1,17 @@
-"""Join helpers with an explicit size guard for broadcasting."""
+"""Join helpers.
+
+Broadcast decisions are left to the planner: a side whose estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, anything larger
+is shuffled and sort-merged, and adaptive execution re-checks the real size
+of every shuffle stage before choosing. Facts are aggregated to dimension
+grain before such joins, so the large side rarely reaches them at all.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup, in rows, that is ever shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked and the planner falls back to a shuffled join (with
-    adaptive skew splitting).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def union_counts(**sides: DataFrame) -> DataFrame:
     """Count several independent inputs in one aggregate, without a cross join.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from paylake.functions.predicates import bad, ok, settled
 from paylake.functions.currency import currency_of
 from paylake.functions.rates import decimal_mean_half_up, mean_half_up, pct, ratio_half_up
-from paylake.operators.joins import bounded_broadcast, union_counts
+from paylake.operators.joins import union_counts
 from paylake.sources.ledger import Ledger
 
 
@@ -398,7 +398,7 @@ def method_preference_by_country(spark: SparkSession, root: str) -> DataFrame:
     tx = lg.transactions(["merchant_id", "payment_method_id"])
     pre = tx.groupBy("merchant_id", "payment_method_id").agg(F.count("*").alias("n"))
     m = lg.merchants().select("merchant_id", "merchant_country")
-    pm = bounded_broadcast(lg.methods().select("payment_method_id", "method_name"))
+    pm = lg.methods().select("payment_method_id", "method_name")
     g = (pre.join(m, "merchant_id").join(pm, "payment_method_id")
          .groupBy("merchant_country", "method_name").agg(F.sum("n").alias("transaction_count")))
     country_total = F.sum("transaction_count").over(Window.partitionBy("merchant_country"))
@@ -413,7 +413,7 @@ def method_preference_by_country(spark: SparkSession, root: str) -> DataFrame:
 def _bad_by_code(lg: Ledger) -> DataFrame:
     att = lg.attempts(["attempt_status", "failure_code"])
     per_code = att.filter(bad()).groupBy("failure_code").agg(F.count("*").alias("n"))
-    fc = bounded_broadcast(lg.failure_codes().select(
+    fc = (lg.failure_codes().select(
         "failure_code", "failure_category", "failure_description", "is_retryable"))
     return per_code.join(fc, "failure_code")
 
@@ -449,7 +449,7 @@ def _attempts_by_bank(lg: Ledger) -> DataFrame:
     tx = lg.transactions(["bank_id"]).filter(F.col("bank_id").isNotNull())
     per_bank = (per_tx.join(tx, "transaction_id").groupBy("bank_id")
                 .agg(F.sum("n").alias("total_attempts"), F.sum("bad").alias("failed")))
-    banks = bounded_broadcast(lg.banks().select("bank_id", "bank_name",
+    banks = (lg.banks().select("bank_id", "bank_name",
                                                 F.col("country").alias("bank_country")))
     return (per_bank.join(banks, "bank_id").groupBy("bank_name", "bank_country")
             .agg(F.sum("total_attempts").cast("long").alias("total_attempts"),

@@ -21,7 +21,6 @@ from paylake.functions.dates import calendar_date, date_key, day_name, is_weeken
 from paylake.functions.dates import whole_seconds_between
 from paylake.functions.rates import decimal_mean_half_up, mean_half_up, pct
 from paylake.operators import ledger_math
-from paylake.operators.joins import bounded_broadcast
 from paylake.sources.ledger import Ledger
 
 
@@ -41,7 +40,7 @@ def success_by_method(spark: SparkSession, root: str) -> DataFrame:
     lg = Ledger.of(spark, root)
     pre = _by_key(lg.transactions(["payment_method_id", "transaction_status", "amount"]),
                   "payment_method_id")
-    pm = bounded_broadcast(lg.methods().select("payment_method_id", "method_name"))
+    pm = lg.methods().select("payment_method_id", "method_name")
     g = pre.join(pm, "payment_method_id").groupBy("method_name").agg(
         F.sum("total").cast("long").alias("total_transactions"),
         F.sum("ok").cast("long").alias("successful"))
@@ -131,7 +130,7 @@ def method_comparison(spark: SparkSession, root: str, country: str = "India",
     pre = _by_key(lg.transactions(["merchant_id", "payment_method_id", "transaction_status",
                                    "amount"]), "merchant_id", "payment_method_id")
     m = lg.merchants().filter(F.col("merchant_country") == country).select("merchant_id")
-    pm = bounded_broadcast(lg.methods().filter(F.col("method_name").isin(*methods))
+    pm = (lg.methods().filter(F.col("method_name").isin(*methods))
                            .select("payment_method_id", "method_name"))
     g = (pre.join(m, "merchant_id", "left_semi").join(pm, "payment_method_id")
          .groupBy("method_name")
@@ -265,7 +264,7 @@ def calendar_slice(spark: SparkSession, root: str, year: int = 2024, month: int
 def method_group_slice(spark: SparkSession, root: str, group: str = "CARD") -> DataFrame:
     """All current transactions paid with a method of one method group."""
     lg = Ledger.of(spark, root)
-    pm = bounded_broadcast(lg.methods().filter(F.col("method_group") == group)
+    pm = (lg.methods().filter(F.col("method_group") == group)
                            .select("payment_method_id", "method_name"))
     tx = lg.transactions(["payment_method_id", "amount", "currency", "transaction_status"])
     return tx.join(pm, "payment_method_id").select(
@@ -278,7 +277,7 @@ def top_failure_reasons(spark: SparkSession, root: str, limit: int = 10) -> Data
     lg = Ledger.of(spark, root)
     per_code = (lg.attempts(["attempt_status", "failure_code"]).filter(bad())
                 .groupBy("failure_code").agg(F.count("*").alias("failure_count")))
-    fc = bounded_broadcast(lg.failure_codes().select("failure_code", "failure_category",
+    fc = (lg.failure_codes().select("failure_code", "failure_category",
                                                      "failure_description"))
     g = per_code.join(fc, "failure_code")
     total = F.sum("failure_count").over(Window.partitionBy())
@@ -302,7 +301,7 @@ def star_enrich(spark: SparkSession, root: str) -> DataFrame:
     m = lg.merchants().select("merchant_id", "merchant_name", "merchant_category",
                               "merchant_country", "risk_tier")
     c = lg.customers().select("customer_id", "customer_country", "customer_segment")
-    pm = bounded_broadcast(lg.methods().select("payment_method_id", "method_name", "method_group"))
+    pm = lg.methods().select("payment_method_id", "method_name", "method_group")
     j = tx.join(pm, "payment_method_id").join(m, "merchant_id").join(c, "customer_id")
     d = calendar_date("transaction_timestamp")
     return j.select(
@@ -319,9 +318,9 @@ def star_enrich_optional(spark: SparkSession, root: str) -> DataFrame:
     lg = Ledger.of(spark, root)
     att = lg.attempts_by_transaction(["gateway_provider", "attempt_status", "failure_code"])
     tx = lg.transactions(["bank_id"])
-    banks = bounded_broadcast(lg.banks().select("bank_id", "bank_name", "bank_type",
+    banks = (lg.banks().select("bank_id", "bank_name", "bank_type",
                                                 F.col("country").alias("bank_country")))
-    fc = bounded_broadcast(lg.failure_codes().select("failure_code", "failure_category",
+    fc = (lg.failure_codes().select("failure_code", "failure_category",
                                                      "failure_description", "is_retryable"))
     j = (att.join(tx, "transaction_id", "left").join(banks, "bank_id", "left")
          .join(fc, "failure_code", "left"))

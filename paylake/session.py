@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job expects: UTC wall clock, adaptive execution with
-#: partition coalescing and skew-join splitting, and zone-free timestamps.
+#: partition coalescing and skew-join splitting, and a 10 MiB size limit for
+#: broadcasting one side of a join.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
