@@ -12,9 +12,10 @@ ended: no change is lost or applied twice.
 * ``gateway_health_stream`` counts attempts per gateway and event-time hour,
   accepting rows up to 72 hours late.
 
-Merged tables are written as numbered versions next to a commit log. A
-batch replayed after a failure rewrites its own version from the last
-version committed before it, so replays are idempotent.
+Keyed tables are merged on read: each batch writes only its own changes,
+and a periodic compaction folds them into a new base (see
+:class:`VersionedMergeSink`). A batch replayed after a failure rewrites the
+same folders with the same rows, so replays are idempotent.
 """
 
 from __future__ import annotations
@@ -43,46 +44,71 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 class VersionedMergeSink:
-    """A ``foreachBatch`` sink that merges batches into a keyed current-state table.
-
-    Each batch writes ``<target>/version-<batch>`` holding the merge of the
-    previous committed version and the batch, then appends a row to
-    ``<target>/_commits``. Readers take the highest committed version.
+    """A ``foreachBatch`` sink keeping a keyed current-state table, merged on read.
+
+    Each batch writes only its own latest row per key to
+    ``<target>/delta/batch-<id>``; every ``compact_every`` batches the deltas
+    are folded into a new base ``<target>/base/batch-<id>``. A commit log
+    ``<target>/_commits`` records each step after its data is written.
+    Readers take the latest committed base plus the deltas after it and keep
+    the greatest ``order`` per key, so a batch costs work in proportion to its
+    own size and the full state is rewritten only at compaction. A replayed
+    batch rewrites the same folders with the same rows.
     """
 
-    def __init__(self, target: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, target: str, keys: Sequence[str], order: Sequence[str],
+                 compact_every: int = 10):
         self.target = target.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self.compact_every = max(1, compact_every)
 
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.target}/version-{batch_id:012d}"
+    def _path(self, kind: str, batch_id: int) -> str:
+        return f"{self.target}/{kind}/batch-{batch_id:012d}"
 
-    def _last_commit(self, spark: SparkSession, before: int | None = None):
+    def _log(self, spark: SparkSession):
         try:
-            log = spark.read.parquet(f"{self.target}/_commits")
-        except Exception:  # no commit yet
+            return spark.read.parquet(f"{self.target}/_commits")
+        except Exception:  # nothing committed yet
             return None
+
+    def _layers(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        """Folders making up the committed state (optionally before a batch)."""
+        log = self._log(spark)
+        if log is None:
+            return []
         if before is not None:
             log = log.filter(F.col("batch_id") < before)
-        row = log.agg(F.max("batch_id")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        rows = log.groupBy("batch_id", "kind").count().select("batch_id", "kind").collect()
+        bases = [r.batch_id for r in rows if r.kind == "base"]
+        last_base = max(bases) if bases else -1
+        deltas = sorted(r.batch_id for r in rows if r.kind == "delta" and r.batch_id > last_base)
+        layers = [self._path("base", last_base)] if last_base >= 0 else []
+        return layers + [self._path("delta", b) for b in deltas]
+
+    def _merged(self, spark: SparkSession, layers: list[str]) -> DataFrame | None:
+        if not layers:
+            return None
+        return latest_by(spark.read.parquet(*layers), self.keys, self.order)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The latest committed state, or None before the first commit."""
-        last = self._last_commit(spark)
-        return None if last is None else spark.read.parquet(self._version_path(last))
+        return self._merged(spark, self._layers(spark))
+
+    def _commit(self, spark: SparkSession, batch_id: int, kind: str) -> None:
+        spark.createDataFrame([(batch_id, kind)], "batch_id long, kind string").write \
+            .mode("append").parquet(f"{self.target}/_commits")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = latest_by(batch, self.keys, self.order)
-        base_id = self._last_commit(spark, before=batch_id)
-        if base_id is not None:
-            base = spark.read.parquet(self._version_path(base_id)).select(*incoming.columns)
-            incoming = latest_by(base.unionByName(incoming), self.keys, self.order)
-        incoming.write.mode("overwrite").parquet(self._version_path(batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{self.target}/_commits")
+        latest_by(batch, self.keys, self.order).write.mode("overwrite").parquet(
+            self._path("delta", batch_id))
+        self._commit(spark, batch_id, "delta")
+        if (batch_id + 1) % self.compact_every == 0:
+            layers = self._layers(spark, before=batch_id + 1)
+            self._merged(spark, layers).write.mode("overwrite").parquet(
+                self._path("base", batch_id))
+            self._commit(spark, batch_id, "base")
 
 
 def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -167,6 +193,7 @@ def gateway_health_stream(spark: SparkSession, root: str, target: str | None = N
     sink = VersionedMergeSink(target, ["gateway_provider", "window_start"], ["_batch"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Update mode emits a window's new totals; the later batch's row wins.
         sink(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     _run(batch_tagged.writeStream.outputMode("update").foreachBatch(merge), checkpoint)

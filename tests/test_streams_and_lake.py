@@ -218,3 +218,16 @@ def test_markdown_files_read_whole_and_chunked(spark, tmp_root):
     assert docs.count() == 1 and row.document_type == "join_rules" and row.text.startswith("# Joins")
     paths = [r.heading_path for r in markdown_sections(docs).orderBy("section_index").collect()]
     assert paths == ["Joins", "Joins > Bank"]
+
+
+def test_merge_sink_compacts_and_replays_idempotently(spark, tmp_root):
+    schema = "k string, v long, payload string"
+    sink = jobs.VersionedMergeSink(f"{tmp_root}/state", ["k"], ["v"], compact_every=2)
+    batches = [[("a", 1, "a1"), ("b", 5, "b5")], [("a", 3, "a3")], [("b", 2, "b2"), ("c", 1, "c1")],
+               [("a", 2, "a2")]]
+    for i, rows_ in enumerate(batches):
+        sink(spark.createDataFrame(rows_, schema), i)
+    sink(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch
+    got = sorted(tuple(r) for r in sink.current(spark).collect())
+    assert got == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 1, "c1")]
+    assert sink._layers(spark) == [f"{tmp_root}/state/base/batch-000000000003"]
