@@ -58,17 +58,26 @@ def hash_embed_text(text: str | None, dim: int = 1024) -> np.ndarray:
     return make_hash_encoder(dim)(text)
 
 
-def hash_embed(col, dim: int = 1024, encoder=None) -> Column:
+def hash_embed(col, dim: int = 1024, encoder=None, batch_encoder=None,
+               batch_size: int = 20) -> Column:
     """Column expression embedding each text, in Arrow batches.
 
     ``encoder`` maps one text to a vector; the default is the feature-hashing
-    encoder with ``dim`` buckets. Any self-contained callable (for example a
-    client of a hosted model) can take its place.
+    encoder with ``dim`` buckets. A model client that embeds many texts per
+    call can be given as ``batch_encoder`` (a list of texts to a list of
+    vectors); it is called on consecutive groups of ``batch_size`` texts.
+    Either must be self-contained so it can be shipped to Python workers.
     """
     encode = encoder or make_hash_encoder(dim)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _embed(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode(t) for t in texts])
+        if batch_encoder is None:
+            return pd.Series([encode(t) for t in texts])
+        values = texts.tolist()
+        out = []
+        for i in range(0, len(values), batch_size):
+            out.extend(batch_encoder(values[i:i + batch_size]))
+        return pd.Series(out)
 
     return _embed(col if isinstance(col, Column) else F.col(col))
