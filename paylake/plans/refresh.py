@@ -7,7 +7,7 @@ checkpoint root (``spark.checkpoint.dir``), which every executor can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import star
@@ -151,19 +151,40 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, sch
         spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
 
 
+#: Facts that can be bucketed on ``transaction_id`` to co-locate their joins.
+BUCKETABLE_FACTS = {"fact_transactions", "fact_attempts"}
+
+
+def _save_bucketed(spark: SparkSession, df: DataFrame, database: str, name: str, path: str,
+                   buckets: int) -> int:
+    """Store ``df`` split by currency and bucketed by transaction id, registered in the catalog."""
+    obs = Observation()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+     .partitionBy("currency").bucketBy(buckets, "transaction_id").sortBy("transaction_id")
+     .option("path", path).format("parquet").saveAsTable(f"`{database}`.`{name}`"))
+    return int(obs.get["rows"])
+
+
 def curated_star_refresh(spark: SparkSession, root: str, curated_root: str | None = None,
-                         database: str = "curated") -> DataFrame:
+                         database: str = "curated", buckets: int | None = None) -> DataFrame:
     """Rebuild, store, partition and register the ten curated tables; report row counts.
 
     Transaction, attempt and refund facts are split by currency and sorted by
     date key within each file, so both a currency filter and a date-range
-    filter skip data.
+    filter skip data. With ``buckets``, the transaction and attempt facts are
+    also bucketed by ``transaction_id`` into that many buckets; read through
+    the catalog (``Ledger(..., curated_database=...)``), their joins and
+    per-transaction aggregates then need no shuffle.
     """
     curated_root = curated_root or new_run_folder(spark, "curated")
     counts = []
     for name, df in curated_tables(spark, root).items():
         path = f"{curated_root}/{name}"
-        if name in PARTITIONED_FACTS:
+        if buckets and name in BUCKETABLE_FACTS:
+            n = _save_bucketed(spark, df, database, name, path, buckets)
+        elif name in PARTITIONED_FACTS:
             n = lake.write_counted(df.sortWithinPartitions("currency", "date_key"), path,
                                    partition_by=["currency"])
             register_table(spark, database, name, path, df.schema, ["currency"])

@@ -49,20 +49,30 @@ class Ledger:
 
     ``path_format`` maps a table name to its location; the default is one
     Parquet dataset per table named ``<root>/<table>.parquet``. With
-    ``curated_root`` (the folder a curated refresh wrote), current
-    transactions and distinct attempts are read from the stored facts, which
-    are already one row per key and split by currency, so repeated metric
-    runs skip the de-duplication shuffle and prune by currency.
+    ``curated_root`` (the folder a curated refresh wrote) or
+    ``curated_database`` (the catalog it registered), current transactions
+    and distinct attempts are read from the stored facts, which are already
+    one row per key and split by currency, so repeated metric runs skip the
+    de-duplication shuffle and prune by currency. Through the catalog, facts
+    bucketed by transaction id also join and aggregate without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str,
                  path_format: str = "{root}/{table}.parquet", fmt: str = "parquet",
-                 curated_root: str | None = None):
+                 curated_root: str | None = None, curated_database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path_format = path_format
         self.fmt = fmt
         self.curated_root = curated_root.rstrip("/") if curated_root else None
+        self.curated_database = curated_database
+
+    def _fact(self, name: str) -> DataFrame | None:
+        if self.curated_database:
+            return self.spark.table(f"`{self.curated_database}`.`{name}`")
+        if self.curated_root:
+            return self.spark.read.parquet(f"{self.curated_root}/{name}")
+        return None
 
     @classmethod
     def of(cls, spark: SparkSession, source) -> "Ledger":
@@ -88,8 +98,8 @@ class Ledger:
         The result is hash-partitioned by ``transaction_id``, so a later join
         or aggregation on that key needs no further shuffle.
         """
-        if self.curated_root:
-            fact = self.spark.read.parquet(f"{self.curated_root}/fact_transactions")
+        fact = self._fact("fact_transactions")
+        if fact is not None:
             cols = list(dict.fromkeys(["transaction_id", *columns])) if columns else fact.columns
             return fact.select(*cols)
         return latest_version(self.table("payment_transactions"), "transaction_id",
@@ -97,8 +107,8 @@ class Ledger:
 
     def attempts(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Distinct gateway attempts: repeated deliveries counted once."""
-        if self.curated_root:
-            fact = self.spark.read.parquet(f"{self.curated_root}/fact_attempts")
+        fact = self._fact("fact_attempts")
+        if fact is not None:
             cols = list(dict.fromkeys(["attempt_id", *columns])) if columns else fact.columns
             return fact.select(*cols)
         return one_per_key(self.table("payment_attempts"), "attempt_id", columns)

@@ -29,3 +29,22 @@ def test_curated_equals_raw(spark, curated, query):
     raw = normalized([tuple(r) for r in query(spark, root).collect()])
     lg = Ledger(spark, root, curated_root=cur)
     assert normalized([tuple(r) for r in query(spark, lg).collect()]) == raw
+
+
+def test_bucketed_facts_join_without_shuffle(spark, tmp_path):
+    import contextlib
+    import io
+
+    root = str(data_dir() / "odd")
+    refresh.curated_star_refresh(spark, root, str(tmp_path / "cur"), database="curated_bkt",
+                                 buckets=8)
+    lg = Ledger(spark, root, curated_database="curated_bkt")
+    df = reports.transaction_attempts(spark, lg)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    assert "Exchange hashpartitioning(transaction_id" not in buf.getvalue()
+    assert normalized([tuple(r) for r in df.collect()]) == normalized(
+        [tuple(r) for r in reports.transaction_attempts(spark, root).collect()])
+    assert normalized([tuple(r) for r in metrics.gateway_retry_rate(spark, lg).collect()]) == \
+        normalized([tuple(r) for r in metrics.gateway_retry_rate(spark, root).collect()])
