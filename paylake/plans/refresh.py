@@ -265,3 +265,26 @@ def ledger_integrity_checks(spark: SparkSession, root: str, out_path: str | None
         except Exception:  # every rule runs even if another cannot
             counts.append((name, None))
     return spark.createDataFrame(counts, "rule string, violation_count bigint")
+
+
+def refresh_lake(spark: SparkSession, source_root: str, lake_root: str,
+                 database: str = "curated", buckets: int | None = None) -> DataFrame:
+    """One refresh of the whole lake: snapshot, integrity rules, curated star.
+
+    Lands the source tables in ``lake_root/raw``, runs every integrity rule
+    over the landed raw zone (violations under ``lake_root/violations``), and
+    rebuilds the curated star from the raw zone into ``lake_root/curated``,
+    registered in ``database``. Returns one row per step and table or rule:
+    ``step``, ``name``, ``row_count``.
+    """
+    raw_root = f"{lake_root}/raw"
+    landed = lake.raw_zone_snapshot(spark, source_root, raw_root)
+    raw = Ledger(spark, raw_root, path_format="{root}/{table}")
+    checked = ledger_integrity_checks(spark, raw, f"{lake_root}/violations")
+    curated = curated_star_refresh(spark, raw, f"{lake_root}/curated", database, buckets)
+    return (landed.select(F.lit("raw_zone").alias("step"), F.col("table_name").alias("name"),
+                          "row_count")
+            .unionByName(checked.select(F.lit("integrity").alias("step"), F.col("rule").alias("name"),
+                                        F.col("violation_count").alias("row_count")))
+            .unionByName(curated.select(F.lit("curated").alias("step"),
+                                        F.col("table_name").alias("name"), "row_count")))

@@ -231,3 +231,16 @@ def test_merge_sink_compacts_and_replays_idempotently(spark, tmp_root):
     got = sorted(tuple(r) for r in sink.current(spark).collect())
     assert got == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 1, "c1")]
     assert sink._layers(spark) == [f"{tmp_root}/state/base/batch-000000000003"]
+
+
+def test_refresh_lake_runs_every_step_from_the_raw_zone(spark, tmp_root):
+    root = str(data_dir() / "odd")
+    out = refresh.refresh_lake(spark, root, f"{tmp_root}/lake", database="curated_lake").collect()
+    steps = {}
+    for r in out:
+        steps.setdefault(r.step, {})[r.name] = r.row_count
+    assert set(steps) == {"raw_zone", "integrity", "curated"}
+    assert steps["integrity"] == {name: rule(spark, root).count() for name, rule in checks.RULES.items()}
+    lg = Ledger(spark, root)
+    assert steps["curated"]["fact_transactions"] == lg.transactions(["transaction_id"]).count()
+    assert steps["raw_zone"]["payment_attempts"] == lg.table("payment_attempts").count()
