@@ -18,25 +18,30 @@ from paylake.sources.ledger import Ledger
 
 
 def dim_merchant(merchants: DataFrame) -> DataFrame:
+    """Descriptive merchant columns, one row per merchant; inactive merchants stay."""
     return merchants.select("merchant_id", "merchant_name", "merchant_category", "merchant_city",
                             "merchant_state", "merchant_country", "risk_tier", "onboarding_date",
                             "is_active")
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
+    """Customer location and segment, one row per customer."""
     return customers.select("customer_id", "customer_city", "customer_state", "customer_country",
                             "customer_segment")
 
 
 def dim_payment_method(methods: DataFrame) -> DataFrame:
+    """Method name and group, one row per payment method."""
     return methods.select("payment_method_id", "method_name", "method_group")
 
 
 def dim_bank(banks: DataFrame) -> DataFrame:
+    """Bank name and type, with the bank's country as ``bank_country``."""
     return banks.select("bank_id", "bank_name", "bank_type", F.col("country").alias("bank_country"))
 
 
 def dim_failure_code(codes: DataFrame) -> DataFrame:
+    """Failure category, description and retryability, one row per code."""
     return codes.select("failure_code", "failure_category", "failure_description", "is_retryable")
 
 

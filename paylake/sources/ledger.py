@@ -80,6 +80,7 @@ class Ledger:
         return source if isinstance(source, Ledger) else cls(spark, source)
 
     def path(self, table: str) -> str:
+        """Location of one table."""
         return self.path_format.format(root=self.root, table=table)
 
     def table(self, name: str) -> DataFrame:
@@ -125,25 +126,33 @@ class Ledger:
         return self.attempts(cols)
 
     def merchants(self) -> DataFrame:
+        """Merchants as stored."""
         return self.table("merchants")
 
     def customers(self) -> DataFrame:
+        """Customers as stored."""
         return self.table("customers")
 
     def methods(self) -> DataFrame:
+        """Payment methods as stored."""
         return self.table("payment_methods")
 
     def banks(self) -> DataFrame:
+        """Banks as stored."""
         return self.table("banks")
 
     def failure_codes(self) -> DataFrame:
+        """Failure codes as stored."""
         return self.table("failure_codes")
 
     def intents(self) -> DataFrame:
+        """Payment intents as stored."""
         return self.table("payment_intents")
 
     def refunds(self) -> DataFrame:
+        """Refunds as stored."""
         return self.table("refunds")
 
     def settlements(self) -> DataFrame:
+        """Settlements as stored."""
         return self.table("settlements")
