@@ -45,15 +45,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in queries or not args.root:
         parser.error(f"unknown query {args.query!r} or missing ROOT")
+    from pyspark.sql import SparkSession
+
     from paylake.session import build_session
 
-    spark = build_session(args.master, f"paylake-{args.query}")
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master, f"paylake-{args.query}")
     df = queries[args.query](spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
