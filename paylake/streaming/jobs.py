@@ -128,7 +128,8 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def transaction_upsert(spark: SparkSession, root: str, target: str | None = None,
-                       checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                       checkpoint: str | None = None, files_per_batch: int = 1,
+                       compact_every: int = 10) -> DataFrame:
     """Merge the transaction change stream into a current-state table keyed by transaction id.
 
     The latest ``updated_at`` wins, so an older change arriving later never
@@ -139,7 +140,7 @@ def transaction_upsert(spark: SparkSession, root: str, target: str | None = None
     checkpoint = checkpoint or f"{run}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_transactions"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_transactions"), schema, files_per_batch)
-    sink = VersionedMergeSink(target, ["transaction_id"], ["updated_at"])
+    sink = VersionedMergeSink(target, ["transaction_id"], ["updated_at"], compact_every)
     _run(src.writeStream.foreachBatch(sink), checkpoint)
     out = sink.current(spark)
     if out is None:
@@ -169,7 +170,8 @@ def attempt_stream_ingest(spark: SparkSession, root: str, target: str | None = N
 
 
 def gateway_health_stream(spark: SparkSession, root: str, target: str | None = None,
-                          checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int = 1,
+                          compact_every: int = 10) -> DataFrame:
     """Hourly attempts, successes and timeouts per gateway, by event time, from the attempt stream.
 
     Repeated deliveries count once; rows up to ``LATENESS`` late update their
@@ -190,7 +192,8 @@ def gateway_health_stream(spark: SparkSession, root: str, target: str | None = N
     batch_tagged = hourly.select(
         "gateway_provider", utc_wall_time("w.start", zone).alias("window_start"),
         utc_wall_time("w.end", zone).alias("window_end"), "attempts", "successes", "timeouts")
-    sink = VersionedMergeSink(target, ["gateway_provider", "window_start"], ["_batch"])
+    sink = VersionedMergeSink(target, ["gateway_provider", "window_start"], ["_batch"],
+                              compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Update mode emits a window's new totals; the later batch's row wins.

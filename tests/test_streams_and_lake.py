@@ -59,7 +59,7 @@ def test_upsert_equals_latest_version_on_real_feed(spark, tmp_root):
     src = f"{tmp_root}/ledger"
     split_into_files(spark, raw, f"{src}/payment_transactions.parquet", 4)
     target, ckpt = f"{tmp_root}/current", f"{tmp_root}/ckpt"
-    out = jobs.transaction_upsert(spark, src, target, ckpt, files_per_batch=1)
+    out = jobs.transaction_upsert(spark, src, target, ckpt, files_per_batch=1, compact_every=3)
     assert rows(out) == rows(latest_version(raw, "transaction_id", "updated_at"))
     again = jobs.transaction_upsert(spark, src, target, ckpt)
     assert rows(again) == rows(out)
