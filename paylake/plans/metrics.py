@@ -32,10 +32,10 @@ def _one_row(df: DataFrame, **cols) -> DataFrame:
     return df.agg(*[c.alias(n) for n, c in cols.items()])
 
 
-def _amount_pct(n, d):
-    """Percentage of two scale-2 decimal sums, exact, as a double."""
-    n_cents = (F.col(n) * 100).cast("decimal(38,0)") if isinstance(n, str) else (n * 100).cast("decimal(38,0)")
-    d_cents = (F.col(d) * 100).cast("decimal(38,0)") if isinstance(d, str) else (d * 100).cast("decimal(38,0)")
+def _amount_pct(n: str, d: str):
+    """Percentage of two scale-2 decimal sums (column names), exact, as a double."""
+    n_cents = (F.col(n) * 100).cast("decimal(38,0)")
+    d_cents = (F.col(d) * 100).cast("decimal(38,0)")
     return ratio_half_up(n_cents * 100, F.when(d_cents > 0, d_cents), 2).cast("double")
 
 
