@@ -48,12 +48,21 @@ def usable_vectors(df: DataFrame, vec: str) -> DataFrame:
 
 
 def _local_top_k(k: int, exclude_self: bool):
+    # Everything the kernel uses is defined in this closure, so it ships to
+    # Python workers by value and needs no import of this package there.
+    def _no_candidates() -> pd.DataFrame:
+        """An empty result with the column types Arrow needs."""
+        return pd.DataFrame({"qid": np.array([], dtype=np.int64),
+                             "tie1": np.array([], dtype=object),
+                             "tie2": np.array([], dtype=np.int64),
+                             "similarity": np.array([], dtype=np.float64)})
+
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["role"] == 0]
         it = pdf[pdf["role"] == 1]
         out = []
         if len(q) == 0 or len(it) == 0:
-            return pd.DataFrame({c.name: [] for c in _CAND_SCHEMA.fields})
+            return _no_candidates()
         for dim, qg in q.groupby("dim"):
             ig = it[it["dim"] == dim]
             if len(ig) == 0:
@@ -80,7 +89,7 @@ def _local_top_k(k: int, exclude_self: bool):
             out.append(pd.DataFrame({"qid": qids[rows], "tie1": tie1[cols], "tie2": tie2[cols],
                                      "similarity": picked[keep]}))
         if not out:
-            return pd.DataFrame({c.name: [] for c in _CAND_SCHEMA.fields})
+            return _no_candidates()
         return pd.concat(out, ignore_index=True)
     return kernel
 
@@ -88,8 +97,9 @@ def _local_top_k(k: int, exclude_self: bool):
 def _nearest_cells(centers: np.ndarray, n_probe: int):
     """Per vector, its ``n_probe`` nearest centroids (ties by cell number).
 
-    The centroid matrix is small (about the square root of the vector count)
-    and travels with the task closure.
+    The centroid matrix is small (about the square root of the item count)
+    and travels with the task closure. Only (qid, cell) pairs leave Python;
+    vectors are joined back by Spark.
     """
     def probe(batches):
         for pdf in batches:
@@ -101,8 +111,6 @@ def _nearest_cells(centers: np.ndarray, n_probe: int):
             near = np.argsort(d, axis=1, kind="stable")[:, :n_probe]
             rep = np.repeat(np.arange(len(pdf)), near.shape[1])
             yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[rep],
-                                "dim": pdf["dim"].to_numpy()[rep],
-                                "vec": pdf["vec"].to_numpy()[rep],
                                 "cell": near.reshape(-1).astype(np.int32)})
     return probe
 
@@ -145,42 +153,56 @@ def ivf_top_k(vectors: DataFrame, k: int, n_cells: int | None = None, n_probe: i
               block_rows: int = BLOCK_ROWS, seed: int = 7, train_rows: int = 100_000) -> DataFrame:
     """Approximate cosine top-k of every vector among the others (inverted file).
 
-    ``vectors``: ``qid`` bigint and ``vec``. Cells come from k-means on unit
-    vectors; each vector probes its ``n_probe`` nearest cells and is ranked
-    exactly against their members. Returns ``qid, tie2`` (the neighbour id),
-    ``similarity`` and ``rank``.
+    ``vectors``: ``qid`` bigint and ``vec``. Returns ``qid, tie1, tie2`` (the
+    neighbour id), ``similarity`` and ``rank``.
+    """
+    items = vectors.select(F.lit("").alias("tie1"), F.col("qid").alias("tie2"), "vec")
+    return ivf_search(vectors, items, k, True, n_cells, n_probe, block_rows, seed, train_rows)
+
+
+def ivf_search(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool = False,
+               n_cells: int | None = None, n_probe: int | None = None,
+               block_rows: int = BLOCK_ROWS, seed: int = 7,
+               train_rows: int = 100_000) -> DataFrame:
+    """Approximate cosine top-k of every query among items, without comparing every pair.
+
+    Inputs and output are those of :func:`exact_top_k`. Cells come from
+    k-means on unit item vectors (trained on at most ``train_rows`` of them);
+    each query probes its ``n_probe`` nearest cells and is ranked exactly
+    against their members.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
 
-    v = usable_vectors(vectors, "vec")
-    n = v.count()
+    it = usable_vectors(items, "vec")
+    q = usable_vectors(queries, "vec")
+    n = it.count()
     if n_cells is None:
         n_cells = max(1, int(round(math.sqrt(n / 2))))
     if n_probe is None:
         n_probe = max(1, math.ceil(PROBE_SHARE * n_cells))
-    raw = v.withColumn("_raw", array_to_vector(F.col("vec").cast("array<double>")))
+    raw = it.withColumn("_raw", array_to_vector(F.col("vec").cast("array<double>")))
     feats = Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw)
     # Cells are trained on a bounded sample, as inverted files usually are;
-    # every vector is still assigned and searched.
+    # every item is still assigned and searched.
     train = feats if n <= train_rows else feats.sample(False, train_rows / n, seed)
     model = KMeans(k=n_cells, seed=seed, maxIter=10, initMode="random", featuresCol="features",
                    predictionCol="cell").fit(train.select("features"))
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    assigned = model.transform(feats).select("qid", "dim", "vec", "cell")
-    probes = assigned.select("qid", "dim", F.col("vec").cast("array<double>").alias("vec")).mapInPandas(
-        _nearest_cells(centers, n_probe), "qid long, dim int, vec array<double>, cell int")
+    assigned = model.transform(feats).select("tie1", "tie2", "dim", "vec", "cell")
+    probes = q.select("qid", F.col("vec").cast("array<double>").alias("vec")).mapInPandas(
+        _nearest_cells(centers, n_probe), "qid long, cell int").join(q.select("qid", "dim", "vec"), "qid")
     sizes = assigned.groupBy("cell").agg(F.count("*").alias("size")).withColumn(
         "n_sub", F.greatest(F.lit(1), F.ceil(F.col("size") / block_rows)).cast("int"))
-    items = assigned.join(F.broadcast(sizes), "cell").select(
+    members = assigned.join(F.broadcast(sizes), "cell").select(
         F.lit(1).alias("role"), F.lit(None).cast("long").alias("qid"),
-        F.lit("").alias("tie1"), F.col("qid").alias("tie2"), F.col("vec").cast("array<float>"),
-        "dim", "cell", F.pmod(F.xxhash64("qid"), F.col("n_sub")).cast("int").alias("sub"))
+        F.col("tie1").cast("string"), F.col("tie2").cast("long"), F.col("vec").cast("array<float>"),
+        "dim", "cell", F.pmod(F.xxhash64("tie1", "tie2"), F.col("n_sub")).cast("int").alias("sub"))
     qs = probes.join(F.broadcast(sizes), "cell").select(
         F.lit(0).alias("role"), "qid", F.lit(None).cast("string").alias("tie1"),
         F.lit(None).cast("long").alias("tie2"), F.col("vec").cast("array<float>"), "dim", "cell",
         F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)).alias("sub"))
-    cands = (qs.unionByName(items).groupBy("cell", "sub")
-             .applyInPandas(_local_top_k(k, True), _CAND_SCHEMA))
+    cands = (qs.unionByName(members).groupBy("cell", "sub")
+             .applyInPandas(_local_top_k(k, exclude_self), _CAND_SCHEMA))
     return _rank(cands, k)

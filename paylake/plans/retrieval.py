@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paylake.functions.text import hash_embed
 from paylake.operators.sections import chunk_stats as _chunk_stats
 from paylake.operators.sections import document_chunks, markdown_sections
-from paylake.operators.vectors import exact_top_k, ivf_top_k
+from paylake.operators.vectors import exact_top_k, ivf_search, ivf_top_k
 from paylake.session import new_run_folder
 from paylake.sources.ledger import Ledger
 
@@ -60,13 +60,22 @@ def semantic_index_build(spark: SparkSession, root: str, store_path: str | None
 
 
 def search_store(store: DataFrame, questions: DataFrame, k: int = 5,
-                 dim: int = EMBED_DIM) -> DataFrame:
-    """Top-k chunks of ``store`` for each question (``case_id``, ``question``)."""
+                 dim: int = EMBED_DIM, approximate: bool = False,
+                 n_probe: int | None = None) -> DataFrame:
+    """Top-k chunks of ``store`` for each question (``case_id``, ``question``).
+
+    Exact search compares every question with every chunk; ``approximate``
+    uses the inverted-file index instead (k-means cells over the chunk
+    vectors, ``n_probe`` cells per question).
+    """
     queries = questions.select(F.col("case_id").alias("qid"),
                                hash_embed("question", dim).alias("vec"))
     items = store.select(F.col("source").alias("tie1"), F.col("chunk_index").cast("long").alias("tie2"),
                          F.col("embedding").alias("vec"))
-    ranked = exact_top_k(queries, items, k)
+    if approximate:
+        ranked = ivf_search(queries, items, k, n_probe=n_probe)
+    else:
+        ranked = exact_top_k(queries, items, k)
     meta = store.select(F.col("source").alias("tie1"), F.col("chunk_index").cast("long").alias("tie2"),
                         "heading_path", "chunk_text")
     return ranked.join(meta, ["tie1", "tie2"]).select(
@@ -76,14 +85,19 @@ def search_store(store: DataFrame, questions: DataFrame, k: int = 5,
 
 
 def question_retrieval(spark: SparkSession, root: str, store_path: str | None = None,
-                       k: int = 5) -> DataFrame:
-    """For every retrieval case, the ``k`` most similar stored chunks with scores and previews."""
+                       k: int = 5, approximate: bool = False,
+                       n_probe: int | None = None) -> DataFrame:
+    """For every retrieval case, the ``k`` most similar stored chunks with scores and previews.
+
+    Exact by default; ``approximate=True`` searches through the inverted-file
+    index for large stores.
+    """
     if store_path is None:
         store_path = new_run_folder(spark, "chunk_store")
         build_chunk_store(doc_chunks(spark, root), store_path)
     store = spark.read.parquet(store_path)
     cases = Ledger.of(spark, root).table("retrieval_cases")
-    return search_store(store, cases, k)
+    return search_store(store, cases, k, approximate=approximate, n_probe=n_probe)
 
 
 def retrieval_evaluation(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
