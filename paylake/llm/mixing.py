@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Up to so many sources, their cuts (under 100 bytes each) go to every task.
+BROADCAST_SOURCES = 100_000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -53,7 +56,7 @@ def _keyed(docs: DataFrame, seed: int, id_column: str, source_column: str, text_
 def source_cuts(keyed: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float) -> DataFrame:
     """One row per source: its budget and where in its order the budget ends.
 
-    ``keyed`` has (source, key, size). Returns ``source``, ``source_size``,
+    ``keyed`` has (source, key, size). Returns ``of`` (the source), ``source_size``,
     ``target``, ``rounds`` (times the whole source is taken), ``cut_key``, and the
     words ``cut_rest`` still wanted of the ``cut_words`` that stand at that key.
     """
@@ -81,7 +84,9 @@ def source_cuts(keyed: DataFrame, weights: tuple[float, ...], share: float, max_
             .where("upto > rest and upto - words <= rest")
             .select("source", F.col("key").alias("cut_key"), F.col("words").alias("cut_words"),
                     (F.col("rest") - F.col("upto") + F.col("words")).alias("cut_rest")))
-    return plan.drop("rest").join(near, same, "left").drop("source").withColumnRenamed("of", "source")
+    cuts = plan.drop("rest").join(near, same, "left").drop("source").checkpoint()
+    # A source may hold most documents; beyond the limit, Spark splits its partition of the join.
+    return F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
@@ -98,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), s
     """
     keyed = docs.select(F.col(id_column).alias("id"), *_keyed(docs, seed, id_column, source_column, text_column),
                         word_count(F.col(text_column)).alias("size")).checkpoint()
-    cuts = source_cuts(keyed, weights, share, max_epochs).withColumnRenamed("source", "of")
+    cuts = source_cuts(keyed, weights, share, max_epochs)
     part = (F.when(F.col("key") < F.col("cut_key"), F.col("size"))
             .when(F.col("key") == F.col("cut_key"), F.floor(F.col("size") * F.col("cut_rest") / F.col("cut_words")))
             .otherwise(0))
@@ -118,7 +123,7 @@ def take_mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), shar
     """
     place = _keyed(docs, seed, id_column, source_column, text_column)
     size = word_count(F.col(text_column)).alias("size")
-    cuts = source_cuts(docs.select(*place, size).checkpoint(), weights, share, max_epochs).withColumnRenamed("source", "of")
+    cuts = source_cuts(docs.select(*place, size).checkpoint(), weights, share, max_epochs)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *place, size)
     last = (F.col("key") < F.col("cut_key")) | (
         (F.col("key") == F.col("cut_key")) & (2 * F.col("cut_rest") >= F.col("cut_words")))
