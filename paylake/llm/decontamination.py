@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylake.llm.lookups import broadcast_if_small
 from paylake.llm.words import ALNUM, Words, mix, pieces, split_words
 
 WINDOW = 13
@@ -197,4 +198,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
     chosen = docs.select(row.alias("row"), F.lit(None).cast("string").alias("id"), F.col(text_column).alias("text"))
     bad = _overlap(chosen, benchmark, item_column, item_text).where(_is_contaminated()).select("row").checkpoint()
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row.alias("row"))
-    return whole.join(bad, "row", "left_anti").select("doc.*")
+    return whole.join(broadcast_if_small(bad), "row", "left_anti").select("doc.*")

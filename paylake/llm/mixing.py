@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylake.llm.lookups import broadcast_if_small
+
 #: Up to so many sources, their cuts (under 100 bytes each) go to every task.
 BROADCAST_SOURCES = 100_000
 
@@ -86,7 +88,7 @@ def source_cuts(keyed: DataFrame, weights: tuple[float, ...], share: float, max_
                     (F.col("rest") - F.col("upto") + F.col("words")).alias("cut_rest")))
     cuts = plan.drop("rest").join(near, same, "left").drop("source").checkpoint()
     # A source may hold most documents; beyond the limit, Spark splits its partition of the join.
-    return F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
+    return broadcast_if_small(cuts, BROADCAST_SOURCES)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,

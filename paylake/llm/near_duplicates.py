@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
+from paylake.llm.lookups import broadcast_if_small
 from paylake.llm.words import ALNUM, Words, mix, pieces, split_words
 
 SHINGLE = 5
@@ -167,8 +168,8 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                                       F.min(F.struct("id", "row")).alias("best"), F.count("*").alias("copies"))
     texts = texts.checkpoint()
     pairs = _proposed(texts).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    bodies = docs.select("row", "text").join(wanted, "row").checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().checkpoint()
+    bodies = docs.select("row", "text").join(broadcast_if_small(wanted), "row").checkpoint()
     links = _similar(pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
                      .select("a", "b", "text_a", "text_b")).checkpoint()
     degree = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg(F.count("*").alias("n_links"))
@@ -201,7 +202,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of every class, that with the smallest id, with all its columns."""
     signed, classes = _classes(_rows(docs, id_column, text_column))
-    extra = (signed.select("row", "key").join(classes, "key").where("row <> best.row").select("row"))
+    extra = (signed.select("row", "key").join(classes, "key").where("row <> best.row").select("row").checkpoint())
     row = F.monotonically_increasing_id().alias("row")
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row)
-    return whole.join(extra, "row", "left_anti").select("doc.*")
+    return whole.join(broadcast_if_small(extra), "row", "left_anti").select("doc.*")
