@@ -6,10 +6,13 @@ one row per document with figures that let two runs or two tables be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import decontamination, mixing, near_duplicates, quality, sharding
+from paylake.llm.token_counts import count_tokens
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,3 +47,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_duplicates.near_duplicate_classes(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of tokens of every document under the vocabulary in the folder ``TOKENIZER_DIR``."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)
