@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.lookups import broadcast_if_small
-from paylake.llm.words import ALNUM, Words, mix, pieces, split_words
+from paylake.llm.words import ALNUM, Words, mix, pieces, sliding, split_words
 
 WINDOW = 13
 GRAM = 5
@@ -30,16 +30,6 @@ _CONTEXT = pa.struct([("hash", pa.int64()), ("at", pa.int32()),
 _HITS = "array<struct<hash: long, at: int, before: array<string>, after: array<string>>>"
 
 
-def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) of the ``width`` values from each place on, as far as there are so many."""
-    done, out = 1, values
-    while done < width:
-        step = min(done, width - done)
-        out = pick(out[:len(out) - step], out[step:])
-        done += step
-    return out
-
-
 def _winnow(words: Words, hashes: np.ndarray) -> np.ndarray:
     """Which 5-word runs have the lowest hash of some 13-word window of their text."""
     n, width = len(hashes), WINDOW - GRAM + 1
@@ -49,9 +39,9 @@ def _winnow(words: Words, hashes: np.ndarray) -> np.ndarray:
     grams = words.grams(hashes, GRAM)[0] | np.uint64(1)
     whole = np.arange(n) + WINDOW <= np.repeat(words.first[1:], words.counts)
     lowest = np.zeros(n + width - 1, np.uint64)
-    found = _sliding(np.minimum, grams, width)
+    found = sliding(np.minimum, grams, width)
     lowest[width - 1:width - 1 + len(found)] = np.where(whole[:len(found)], found, np.uint64(0))
-    return _sliding(np.maximum, lowest, width) == grams
+    return sliding(np.maximum, lowest, width) == grams
 
 
 def _fingerprints(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import decontamination, mixing, near_duplicates, quality, sharding
+from paylake.llm.repeats import remove_repeats
 from paylake.llm.token_counts import count_tokens
 
 
@@ -53,3 +54,11 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of tokens of every document under the vocabulary in the folder ``TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes that every document loses when repeated strings of 200 bytes are cut out."""
+    found = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return found.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        "kept_sha256")

@@ -129,6 +129,16 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
                 yield batch.slice(a, b - a)
 
 
+def sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of the ``width`` values from each place on, as far as there are so many."""
+    done, out = 1, values
+    while done < width:
+        step = min(done, width - done)
+        out = pick(out[:len(out) - step], out[step:])
+        done += step
+    return out
+
+
 def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` within each text, given where each text's values begin."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
