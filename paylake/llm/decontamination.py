@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.lookups import broadcast_if_small
+from paylake.llm.lookups import broadcast_if_small, key_filter, may_contain
 from paylake.llm.words import ALNUM, Words, mix, pieces, sliding, split_words
 
 WINDOW = 13
@@ -86,21 +86,10 @@ def _item_fingerprints(benchmark: DataFrame, id_column: str, text_column: str) -
             .select("item", "size", "hit.hash", "hit.before", "hit.after").distinct())
 
 
-def _filter(items: DataFrame) -> np.ndarray:
-    """A bitmap of the items' fingerprints. Its size is fixed, so it can go to every task."""
-    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    cells = (items.select(F.shiftright(slot, 6).alias("cell"), F.expr("1L").alias("one"), (slot % 64).cast("int").alias("bit"))
-             .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).collect())
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for cell in cells:
-        out[cell["cell"]] = cell["bits"]
-    return out.view(np.uint64)
-
-
 def _possible_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(row, id, n_words, hits): fingerprints of each document that pass the items' filter."""
     sizes = [r["size"] for r in items.select("size").distinct().collect()]  # 13 at most
-    bitmap = docs.sparkSession.sparkContext.broadcast(_filter(items))
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_filter(items, "hash", FILTER_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = bitmap.value
@@ -110,8 +99,7 @@ def _possible_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
             hits: list[list] = [[] for _ in range(part.num_rows)]
             for size in sizes:
                 at, values = _fingerprints(words, hashes, size)
-                slot = values >> np.uint64(64 - FILTER_BITS)
-                passed = (known[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                passed = may_contain(known, values)
                 for i, value in zip(at[passed].tolist(), values[passed].view(np.int64).tolist()):
                     text = owner[i]
                     hits[text].append(_context(words, i, value, words.first[text], words.first[text + 1], size))

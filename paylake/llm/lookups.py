@@ -1,7 +1,8 @@
-"""Joins against a table that is small in most runs but has no fixed bound."""
+"""Ways to meet a table of any size without shuffling everything that it is asked for."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +17,23 @@ def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     by sorting and splits skewed partitions.
     """
     return F.broadcast(table) if table.count() <= rows else table
+
+
+def key_filter(keys: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bitmap of 2^``bits`` places that the hashed keys in ``column`` mark.
+
+    Its size is fixed, so it can go to every task. It lets all keys of the table pass
+    and few others; the fuller it is, the more of them a join has left to drop.
+    """
+    slot = F.shiftrightunsigned(column, 64 - bits)
+    cells = (keys.select(F.shiftright(slot, 6).alias("cell"), (slot % 64).cast("int").alias("bit"))
+             .groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks")).toArrow())
+    out = np.zeros(1 << (bits - 6), np.int64)
+    out[cells.column("cell").to_numpy()] = cells.column("marks").to_numpy()
+    return out.view(np.uint64)
+
+
+def may_contain(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys the table behind the bitmap may have; all others it lacks."""
+    slot = keys >> np.uint64(64 - 6 - int(len(bitmap)).bit_length() + 1)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import decontamination, mixing, near_duplicates, quality, sharding
+from paylake.llm import decontamination, katz, mixing, near_duplicates, quality, sharding
 from paylake.llm.repeats import remove_repeats
 from paylake.llm.token_counts import count_tokens
 
@@ -62,3 +62,13 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         "kept_sha256")
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; one in seven is held out from training."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = katz.train(docs.where(~held_out))
+    return katz.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
