@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.lookups import BROADCAST_ROWS, broadcast_if_small
+from paylake.llm.lookups import broadcast_if_small
 from paylake.llm.suffixes import repeated_starts
 from paylake.llm.words import mix, pieces, sliding, text_bytes
 from paylake.session import new_run_folder
@@ -173,9 +173,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     chosen = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                          F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    spans = _repeated_spans(chosen)
-    total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    marked = chosen.join(F.broadcast(spans) if total <= BROADCAST_ROWS else spans, "row", "left")
+    marked = chosen.join(_repeated_spans(chosen), "row", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
