@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paylake.llm.lookups import key_filter, may_contain
@@ -66,6 +66,16 @@ def _count_pairs(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
+def _count_words(docs: DataFrame) -> DataFrame:
+    """(key, n): how often each word, and the end, occurs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in pieces(batches, "text"):
+            found, n = np.unique(_tokens(part.column(0))[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def _add_keys(pairs: DataFrame) -> DataFrame:
     """Replace the two words of a pair by its key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +135,12 @@ def train(docs: DataFrame) -> KatzModel:
     up to one, alone and after any word.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "katz")
-    counted = _count_pairs(docs)
-    counted.write.parquet(f"{folder}/counts")
-    counted = spark.read.parquet(f"{folder}/counts")
-    counted.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("n")).write.parquet(f"{folder}/word_counts")
+    _count_words(docs).write.parquet(f"{folder}/word_counts")
     words = spark.read.parquet(f"{folder}/word_counts")
+    once = Observation()
+    counted = _count_pairs(docs).observe(once, F.count(F.when(F.col("n") == 1, 1)).alias("pairs"))
+    counted.where("n > 1").write.parquet(f"{folder}/pair_counts")
+    counted = spark.read.parquet(f"{folder}/pair_counts")
 
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     left = _discounted(F.col("n"), discounts(_histogram(words), 1))
@@ -139,9 +150,11 @@ def train(docs: DataFrame) -> KatzModel:
     share = left / F.lit(total + spare)
     words = words.withColumn("share", share)
 
-    pair_left = _discounted(F.col("n"), discounts(_histogram(counted), 2))
-    seen = counted.groupBy("before").agg(F.sum("n").alias("followed"))
-    known = (counted.where("n > 1").join(words.select(F.col("key").alias("word"), "share"), "word")
+    pair_left = _discounted(F.col("n"), discounts(_histogram(counted) | {1: once.get["pairs"]}, 2))
+    # Something follows every word but the end, of which there are as many as beginnings.
+    end, begin = (F.lit(int(x)) for x in (END, BEGIN))
+    seen = words.select(F.when(F.col("key") == end, begin).otherwise(F.col("key")).alias("before"), F.col("n").alias("followed"))
+    known = (counted.join(words.select(F.col("key").alias("word"), "share"), "word")
              .select("before", "word", "n", "share", pair_left.alias("left")))
     sums = known.groupBy("before").agg(F.sum("left").alias("left"), F.sum("share").alias("shares"))
     # Half a count at least is left to words that never followed.
@@ -209,8 +222,8 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     Returns the id, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` (by counts alone, each raised by one) and ``score``. Tokens are
     lower-cased runs without white space, and the end. A null text is empty and has
-    only its end; repeated rows are scored one by one. ``docs`` is read twice and must
-    list its rows in the same order, as files do; other columns are ignored.
+    only its end; repeated rows are scored one by one. Other columns are
+    ignored.
     """
     floor = -float(np.log10(model.tokens + model.vocabulary + 1))
     held_words, other_words = _most_frequent(model.words)
@@ -226,7 +239,9 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
             owner, before, token = _tokens(part.column(2))
             known, at = words.find(token)
             n, share, weight = (v[at] if len(v) else np.zeros(len(at)) for v in words.values)
-            led, back = words.find(before)
+            # The word before is looked up already, but for the beginning.
+            start, nowhere = before == BEGIN, words.find(np.array([BEGIN]))
+            led, back = (np.where(start, b[0], np.append(b[:1], a[:-1])) for a, b in zip((known, at), nowhere))
             weight = words.values[2][back] if len(words.keys) else weight
             pair = pair_key(before, token)
             paired, place = pairs.find(pair)
@@ -253,11 +268,14 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     table = (other_words.select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
                                 (F.col("share") - unseen).alias("share"), "weight")
              .union(other_pairs.select("key", F.lit(0), nothing, F.col("gain").cast("double"), nothing)))
-    asked = first.select("row", F.explode("rest").alias("ask")).select("row", "ask.*")
-    found = asked.join(table, "key").groupBy("row").agg(
-        F.sum(F.col("n") * F.col("known")).alias("more_known"), F.sum(F.col("n") * F.col("base")).alias("more_base"),
-        F.sum(F.col("n") * F.col("share") + F.col("m") * F.col("weight")).alias("more_score"))
-    add = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
-    return first.drop("rest").join(found, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", add("n_known", "more_known"), add("base_score", "more_base"),
-        add("score", "more_score"))
+    # One row per question, the first of which also carries what the task found itself.
+    figures = ["id", "n_tokens", "n_known", "base_score", "score"]
+    asked = first.select("row", *figures, F.posexplode_outer("rest").alias("place", "ask"))
+    leading = F.coalesce(F.col("place") == 0, F.lit(True))
+    asked = asked.select("row", *(F.when(leading, F.col(c)).alias(c) for c in figures), "ask.n", "ask.m",
+                         F.coalesce("ask.key", "row").alias("key"))
+    more = {"n_known": F.col("n") * F.col("known"), "base_score": F.col("n") * F.col("base"),
+            "score": F.col("n") * F.col("share") + F.col("m") * F.col("weight")}
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0)) + F.coalesce(more[c], F.lit(0))).alias(c)
+    return (asked.join(table, "key", "left").groupBy("row")
+            .agg(F.max("id").alias(id_column), F.max("n_tokens").alias("n_tokens"), *map(total, more)).drop("row"))
