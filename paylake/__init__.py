@@ -1,4 +1,4 @@
-"""paylake: payments analytics on Spark.
+"""paylake: Spark jobs for a payment ledger.
 
 Loads operational payment tables into a Parquet lake, checks their integrity,
 derives fees and monthly settlements, builds a star schema, computes conversion,

@@ -37,20 +37,6 @@ def whole_seconds_between(start, end) -> Column:
     return (days * 86400 + _second_of_day(end) - _second_of_day(start)).cast("long")
 
 
-def utc_instant(ts, session_zone: str) -> Column:
-    """A zone-free timestamp read as UTC wall time, as an instant (``timestamp_ltz``).
-
-    Streaming watermarks and windows need instants; reading the stored wall
-    time as UTC keeps hour windows on the stored hours in any session zone.
-    """
-    return F.convert_timezone(F.lit("UTC"), F.lit(session_zone), _c(ts)).cast("timestamp_ltz")
-
-
-def utc_wall_time(instant, session_zone: str) -> Column:
-    """Inverse of :func:`utc_instant`: the UTC wall time of an instant, zone-free."""
-    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), _c(instant).cast("timestamp_ntz"))
-
-
 def month_name(d) -> Column:
     """English month name of a date."""
     return F.date_format(_c(d), "MMMM")

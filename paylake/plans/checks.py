@@ -151,7 +151,7 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     lg = Ledger.of(spark, root)
     frames = []
     for child, col, parent, pkey in FOREIGN_KEYS:
-        keys = lg.table(parent).select(F.col(pkey).alias("_ref")).distinct()
+        keys = lg.table(parent).select(F.col(pkey).alias("_ref"))
         rows = lg.table(child).select(F.col(PRIMARY_KEYS[child]).alias("key_value"),
                                       F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull())
         missing = rows.join(keys, "_ref", "left_anti")

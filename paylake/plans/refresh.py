@@ -82,7 +82,7 @@ def _stored_fact(spark: SparkSession, name: str, df: DataFrame, path: str | None
     path = path or new_run_folder(spark, name)
     df.sortWithinPartitions("currency", "date_key").write.mode("overwrite") \
         .partitionBy("currency").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)  # a currency of digits stays text
     return stored.select(*df.columns)
 
 
@@ -206,7 +206,7 @@ def catalog_smoke_check(spark: SparkSession, root: str, database: str | None = N
         database = "curated_check"
         curated_star_refresh(spark, root, database=database)
     rows = []
-    for t in sorted(x.name for x in spark.catalog.listTables(database)):
+    for t in sorted(x.name for x in spark.catalog.listTables(database) if not x.isTemporary):
         try:
             rows.append((t, spark.table(f"`{database}`.`{t}`").count()))
         except Exception:  # an unreadable table is reported, not fatal

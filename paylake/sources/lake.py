@@ -111,7 +111,7 @@ def raw_zone_profile(spark: SparkSession, raw_root: str,
             sample = [r[0] for r in df.select(F.to_json(F.struct(*df.columns))).limit(2).collect()]
             rows.append((t, n, len(df.columns), list(df.columns), sample, None))
         except Exception as e:  # one unreadable table must not stop the rest
-            rows.append((t, None, None, None, None, f"{type(e).__name__}: {str(e)[:500]}"))
+            rows.append((t, None, None, None, None, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(rows, _PROFILE_SCHEMA)
 
 

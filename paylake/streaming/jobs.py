@@ -7,10 +7,9 @@ ended: no change is lost or applied twice.
 
 * ``transaction_upsert`` merges each batch into a current-state table where
   the latest ``updated_at`` per transaction wins, whatever the arrival order.
-* ``attempt_stream_ingest`` appends attempts to an exactly-once Parquet sink,
-  dropping repeated deliveries with watermark-bounded de-duplication state.
-* ``gateway_health_stream`` counts attempts per gateway and event-time hour,
-  accepting rows up to 72 hours late.
+* ``attempt_stream_ingest`` appends the first delivery of every attempt.
+* ``gateway_health_stream`` counts these attempts per gateway and event-time
+  hour, however late they come.
 
 Keyed tables are merged on read: each batch writes only its own changes,
 and a periodic compaction folds them into a new base (see
@@ -20,20 +19,18 @@ same folders with the same rows, so replays are idempotent.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.functions.dates import utc_instant, utc_wall_time
 from paylake.functions.rates import pct
 from paylake.session import new_run_folder
 from paylake.sources.ledger import Ledger
 from paylake.sources.schemas import LEDGER_SCHEMAS
 
-#: How late an attempt may arrive after ``attempted_at`` and still count.
-LATENESS = "72 hours"
-
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row greatest in ``order`` (then in the other columns)."""
@@ -43,72 +40,70 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
         *keys, *[F.col(f"_v.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
 
 
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one before anything is written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _run_name(checkpoint: str) -> str:
+    """Short name for a checkpoint, whose batch numbers start at 0."""
+    return f"{zlib.crc32(checkpoint.encode()):08x}"
+
+
 class VersionedMergeSink:
     """A ``foreachBatch`` sink keeping a keyed current-state table, merged on read.
 
-    Each batch writes only its own latest row per key to
-    ``<target>/delta/batch-<id>``; every ``compact_every`` batches the deltas
-    are folded into a new base ``<target>/base/batch-<id>``. A commit log
-    ``<target>/_commits`` records each step after its data is written.
-    Readers take the latest committed base plus the deltas after it and keep
-    the greatest ``order`` per key, so a batch costs work in proportion to its
-    own size and the full state is rewritten only at compaction. A replayed
-    batch rewrites the same folders with the same rows.
+    Each batch writes only its own latest row per key; every ``compact_every``
+    batches these deltas are folded into a new base. A commit log
+    ``<target>/_commits`` numbers each step after its data is written. Readers take
+    the latest base plus the deltas after it and keep the greatest ``order`` per
+    key, so a batch costs work in proportion to its own size. Folders are named for
+    the checkpoint and batch: a replayed batch rewrites its own, and a new
+    checkpoint on an existing target adds to what is there.
     """
 
     def __init__(self, target: str, keys: Sequence[str], order: Sequence[str],
-                 compact_every: int = 10):
+                 compact_every: int = 10, checkpoint: str = ""):
         self.target = target.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.compact_every = max(1, compact_every)
+        self.run = _run_name(checkpoint)
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.target}/{kind}/batch-{batch_id:012d}"
+    def _log(self, spark: SparkSession) -> DataFrame:
+        return _stored(spark, f"{self.target}/_commits", "seq bigint, name string, kind string")
 
-    def _log(self, spark: SparkSession):
-        try:
-            return spark.read.parquet(f"{self.target}/_commits")
-        except Exception:  # nothing committed yet
-            return None
-
-    def _layers(self, spark: SparkSession, before: int | None = None) -> list[str]:
-        """Folders making up the committed state (optionally before a batch)."""
+    def _steps(self, spark: SparkSession) -> list:
+        """The latest base and the deltas after it, at most ``compact_every`` of them."""
         log = self._log(spark)
-        if log is None:
-            return []
-        if before is not None:
-            log = log.filter(F.col("batch_id") < before)
-        rows = log.groupBy("batch_id", "kind").count().select("batch_id", "kind").collect()
-        bases = [r.batch_id for r in rows if r.kind == "base"]
-        last_base = max(bases) if bases else -1
-        deltas = sorted(r.batch_id for r in rows if r.kind == "delta" and r.batch_id > last_base)
-        layers = [self._path("base", last_base)] if last_base >= 0 else []
-        return layers + [self._path("delta", b) for b in deltas]
-
-    def _merged(self, spark: SparkSession, layers: list[str]) -> DataFrame | None:
-        if not layers:
-            return None
-        return latest_by(spark.read.parquet(*layers), self.keys, self.order)
+        base = log.where("kind = 'base'").agg(F.max("seq")).first()[0]
+        return log.where(F.col("seq") >= (0 if base is None else base)).orderBy("seq").collect()
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The latest committed state, or None before the first commit."""
-        return self._merged(spark, self._layers(spark))
+        layers = [f"{self.target}/{s.kind}/{s.name}" for s in self._steps(spark)]
+        return latest_by(spark.read.parquet(*layers), self.keys, self.order) if layers else None
 
-    def _commit(self, spark: SparkSession, batch_id: int, kind: str) -> None:
-        spark.createDataFrame([(batch_id, kind)], "batch_id long, kind string").write \
-            .mode("append").parquet(f"{self.target}/_commits")
+    def _write(self, rows: DataFrame, name: str, kind: str) -> None:
+        spark = rows.sparkSession
+        rows.write.mode("overwrite").parquet(f"{self.target}/{kind}/{name}")
+        log = self._log(spark)
+        if log.where((F.col("name") == name) & (F.col("kind") == kind)).isEmpty():
+            last = log.agg(F.max("seq")).first()[0]
+            spark.createDataFrame([(0 if last is None else last + 1, name, kind)], log.schema).write \
+                .mode("append").parquet(f"{self.target}/_commits")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest_by(batch, self.keys, self.order).write.mode("overwrite").parquet(
-            self._path("delta", batch_id))
-        self._commit(spark, batch_id, "delta")
-        if (batch_id + 1) % self.compact_every == 0:
-            layers = self._layers(spark, before=batch_id + 1)
-            self._merged(spark, layers).write.mode("overwrite").parquet(
-                self._path("base", batch_id))
-            self._commit(spark, batch_id, "base")
+        name = f"{self.run}-{batch_id}"
+        self._write(latest_by(batch, self.keys, self.order), name, "delta")
+        deltas = [s for s in self._steps(batch.sparkSession) if s.kind == "delta"]
+        if len(deltas) >= self.compact_every:
+            self._write(self.current(batch.sparkSession), name, "base")
 
 
 def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -135,12 +130,11 @@ def transaction_upsert(spark: SparkSession, root: str, target: str | None = None
     The latest ``updated_at`` wins, so an older change arriving later never
     replaces a newer row. Returns the final current-state table.
     """
-    run = new_run_folder(spark, "transaction_upsert") if target is None or checkpoint is None else None
-    target = target or f"{run}/current"
-    checkpoint = checkpoint or f"{run}/checkpoint"
+    target = target or new_run_folder(spark, "transaction_upsert")
+    checkpoint = checkpoint or f"{target}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_transactions"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_transactions"), schema, files_per_batch)
-    sink = VersionedMergeSink(target, ["transaction_id"], ["updated_at"], compact_every)
+    sink = VersionedMergeSink(target, ["transaction_id"], ["updated_at"], compact_every, checkpoint)
     _run(src.writeStream.foreachBatch(sink), checkpoint)
     out = sink.current(spark)
     if out is None:
@@ -148,64 +142,77 @@ def transaction_upsert(spark: SparkSession, root: str, target: str | None = None
     return out.select(*schema.fieldNames())
 
 
+class FirstDeliverySink:
+    """Appends the rows of each batch whose key was never stored before.
+
+    Copies of a row have the same event time, so a batch is compared only with the
+    stored rows of its own days, however late it comes. Each batch has a folder named
+    for its checkpoint and number: a replayed batch replaces its own rows, and a new
+    checkpoint on an old table adds to it. ``summarise`` may turn the new rows into
+    a small table, which is stored beside them.
+    """
+
+    def __init__(self, target: str, checkpoint: str, schema, key: str, event_time: str, summarise=None):
+        self.rows, self.summaries = f"{target.rstrip('/')}/rows", f"{target.rstrip('/')}/summaries"
+        self.run = _run_name(checkpoint)
+        self.schema, self.key, self.event_time, self.summarise = schema, key, event_time, summarise
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"{self.run}-{batch_id}"
+        day = F.to_date(self.event_time)
+        rows = batch.dropDuplicates([self.key]).withColumn("event_day", day)
+        days = [r[0] for r in rows.select("event_day").distinct().collect()]
+        layout = "event_day date, batch string"
+        stored = _stored(spark, self.rows, f"{self.key} string, {layout}").where(
+            F.col("event_day").isin(days) & (F.col("batch") != own))
+        path = f"{self.rows}/batch={own}"
+        rows.join(stored, self.key, "left_anti").write.mode("overwrite").partitionBy("event_day").parquet(path)
+        if self.summarise:
+            self.summarise(_stored(spark, path, self.schema)).write.mode("overwrite").parquet(f"{self.summaries}/batch={own}")
+
+
 def attempt_stream_ingest(spark: SparkSession, root: str, target: str | None = None,
                           checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Ingest attempts into an append-only table, dropping repeated deliveries across batches.
+    """Ingest attempts into an append-only table, keeping one row of each attempt.
 
-    De-duplication state is kept per attempt until the event-time watermark
-    (``LATENESS`` behind the latest attempt seen) passes it; the Parquet sink
-    commits each batch exactly once. Returns the ingested table.
+    Repeated deliveries are dropped within and across batches and restarts, and no
+    first delivery is, however late. Returns the ingested table.
     """
-    run = new_run_folder(spark, "attempt_ingest") if target is None or checkpoint is None else None
-    target = target or f"{run}/attempts"
-    checkpoint = checkpoint or f"{run}/checkpoint"
+    target = target or new_run_folder(spark, "attempt_ingest")
+    checkpoint = checkpoint or f"{target}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_attempts"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_attempts"), schema, files_per_batch)
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    dedup = (src.withColumn("_event", utc_instant("attempted_at", zone))
-             .withWatermark("_event", LATENESS)
-             .dropDuplicates(["attempt_id", "_event"]).drop("_event"))
-    _run(dedup.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
-    return spark.read.schema(schema).parquet(target)
+    sink = FirstDeliverySink(target, checkpoint, schema, "attempt_id", "attempted_at")
+    _run(src.writeStream.foreachBatch(sink), checkpoint)
+    return _stored(spark, sink.rows, schema).select(*schema.fieldNames())
 
 
 def gateway_health_stream(spark: SparkSession, root: str, target: str | None = None,
-                          checkpoint: str | None = None, files_per_batch: int = 1,
-                          compact_every: int = 10) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Hourly attempts, successes and timeouts per gateway, by event time, from the attempt stream.
 
-    Repeated deliveries count once; rows up to ``LATENESS`` late update their
-    own hour. Updated windows of each batch are merged into a keyed table.
+    Repeated deliveries count once, and late rows count in their own hour. Each
+    batch stores the counts of its new attempts; the result adds them up.
     """
-    run = new_run_folder(spark, "gateway_health") if target is None or checkpoint is None else None
-    target = target or f"{run}/hourly"
-    checkpoint = checkpoint or f"{run}/checkpoint"
+    target = target or new_run_folder(spark, "gateway_health")
+    checkpoint = checkpoint or f"{target}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_attempts"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_attempts"), schema, files_per_batch)
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    ev = (src.withColumn("_event", utc_instant("attempted_at", zone))
-          .withWatermark("_event", LATENESS).dropDuplicates(["attempt_id", "_event"]))
-    hourly = ev.groupBy("gateway_provider", F.window("_event", "1 hour").alias("w")).agg(
-        F.count("*").alias("attempts"),
-        F.count_if(F.col("attempt_status") == "SUCCESS").alias("successes"),
-        F.count_if(F.col("attempt_status") == "TIMEOUT").alias("timeouts"))
-    batch_tagged = hourly.select(
-        "gateway_provider", utc_wall_time("w.start", zone).alias("window_start"),
-        utc_wall_time("w.end", zone).alias("window_end"), "attempts", "successes", "timeouts")
-    sink = VersionedMergeSink(target, ["gateway_provider", "window_start"], ["_batch"],
-                              compact_every)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Update mode emits a window's new totals; the later batch's row wins.
-        sink(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
-
-    _run(batch_tagged.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    out = sink.current(spark)
-    cols = ["gateway_provider", "window_start", "window_end", "attempts", "successes", "timeouts"]
-    if out is None:
-        out = spark.createDataFrame([], "gateway_provider string, window_start timestamp_ntz, "
-                                        "window_end timestamp_ntz, attempts bigint, successes bigint, "
-                                        "timeouts bigint")
-    return out.select(*cols).select(
-        *cols, pct("successes", "attempts").alias("success_rate_pct"),
-        pct("timeouts", "attempts").alias("timeout_rate_pct"))
+
+    # Plain arithmetic on wall-clock time, so the session's time zone plays no part.
+    hour = F.expr("attempted_at - make_dt_interval(0, 0, minute(attempted_at), extract(SECOND FROM attempted_at))")
+
+    def hourly(attempts: DataFrame) -> DataFrame:
+        return attempts.groupBy("gateway_provider", hour.alias("window_start")).agg(
+            F.count("*").alias("attempts"), F.count_if(F.col("attempt_status") == "SUCCESS").alias("successes"),
+            F.count_if(F.col("attempt_status") == "TIMEOUT").alias("timeouts"))
+
+    sink = FirstDeliverySink(target, checkpoint, schema, "attempt_id", "attempted_at", hourly)
+    _run(src.writeStream.foreachBatch(sink), checkpoint)
+    counts = ["attempts", "successes", "timeouts"]
+    parts = _stored(spark, sink.summaries, "gateway_provider string, window_start timestamp_ntz, attempts bigint, "
+                                           "successes bigint, timeouts bigint")
+    total = parts.groupBy("gateway_provider", "window_start").agg(*(F.sum(c).alias(c) for c in counts))
+    return total.select("gateway_provider", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                        *counts, pct("successes", "attempts").alias("success_rate_pct"),
+                        pct("timeouts", "attempts").alias("timeout_rate_pct"))

@@ -79,6 +79,29 @@ def test_attempt_ingest_drops_repeats_across_batches_and_restart(spark, tmp_root
     assert rows(out) == rows(raw.dropDuplicates(["attempt_id"]))
 
 
+def test_attempts_in_stored_order_all_count_once(spark, tmp_root):
+    # Three files in the table's own order: many first deliveries are days older than what came before.
+    raw = Ledger(spark, str(data_dir() / "odd")).table("payment_attempts").collect()
+    feed = f"{tmp_root}/ledger/payment_attempts.parquet"
+    third = len(raw) // 3 + 1
+    for a in range(0, len(raw), third):
+        part = spark.createDataFrame(raw[a:a + third], LEDGER_SCHEMAS["payment_attempts"])
+        part.coalesce(1).write.mode("append").parquet(feed)
+    wanted = len({r.attempt_id for r in raw})
+    assert jobs.attempt_stream_ingest(spark, f"{tmp_root}/ledger", f"{tmp_root}/a").count() == wanted
+    health = jobs.gateway_health_stream(spark, f"{tmp_root}/ledger", f"{tmp_root}/h")
+    assert health.agg(F.sum("attempts")).first()[0] == wanted
+
+
+def test_upsert_keeps_changes_under_a_new_checkpoint(spark, tmp_root):
+    schema = LEDGER_SCHEMAS["payment_transactions"]
+    for n, change in enumerate([tx("TXN_1", "PI_1", "PENDING"), tx("TXN_2", "PI_2", "FAILED")]):
+        src = f"{tmp_root}/ledger{n}"
+        spark.createDataFrame([change], schema).coalesce(1).write.parquet(f"{src}/payment_transactions.parquet")
+        out = jobs.transaction_upsert(spark, src, f"{tmp_root}/current", f"{tmp_root}/check{n}", compact_every=1)
+    assert {r.transaction_id for r in out.collect()} == {"TXN_1", "TXN_2"}
+
+
 def test_gateway_health_counts_late_rows_in_their_hour(spark, tmp_root):
     src = f"{tmp_root}/ledger"
     feed = f"{src}/payment_attempts.parquet"
@@ -230,7 +253,7 @@ def test_merge_sink_compacts_and_replays_idempotently(spark, tmp_root):
     sink(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch
     got = sorted(tuple(r) for r in sink.current(spark).collect())
     assert got == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 1, "c1")]
-    assert sink._layers(spark) == [f"{tmp_root}/state/base/batch-000000000003"]
+    assert [s.kind for s in sink._steps(spark)] == ["base"]
 
 
 def test_refresh_lake_runs_every_step_from_the_raw_zone(spark, tmp_root):
