@@ -12,11 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.predicates import bad, ok, settled
-from paylake.functions.currency import currency_for
+from paylake.functions.currency import currency_for, currency_of
 from paylake.functions.dates import calendar_date, date_key, day_name, is_weekend, month_name
 from paylake.functions.dates import whole_seconds_between
 from paylake.functions.rates import decimal_mean_half_up, mean_half_up, pct
@@ -289,6 +289,24 @@ def top_failure_reasons(spark: SparkSession, root: str, limit: int = 10) -> Data
 
 # ---------------------------------------------------------------- joins -----
 
+MERCHANT_ATTRIBUTES = ["merchant_id", "merchant_name", "merchant_category", "merchant_country", "risk_tier"]
+CUSTOMER_ATTRIBUTES = ["customer_id", "customer_country", "customer_segment"]
+METHOD_ATTRIBUTES = ["payment_method_id", "method_name", "method_group"]
+
+
+def _with_parties(lg: Ledger, tx: DataFrame) -> DataFrame:
+    """Transactions whose merchant, customer and method are all known, with their attributes."""
+    return (tx.join(lg.methods().select(*METHOD_ATTRIBUTES), "payment_method_id")
+            .join(lg.merchants().select(*MERCHANT_ATTRIBUTES), "merchant_id")
+            .join(lg.customers().select(*CUSTOMER_ATTRIBUTES), "customer_id"))
+
+
+def _calendar(date: str) -> list[Column]:
+    """Year, month, weekday and weekend flag of a date column."""
+    return [F.year(date).alias("year"), F.month(date).alias("month"), day_name(date).alias("day_name"),
+            is_weekend(date).alias("is_weekend")]
+
+
 def star_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions with merchant, customer, method and calendar attributes.
 
@@ -298,19 +316,51 @@ def star_enrich(spark: SparkSession, root: str) -> DataFrame:
     lg = Ledger.of(spark, root)
     tx = lg.transactions(["merchant_id", "customer_id", "payment_method_id", "amount", "currency",
                           "transaction_status", "transaction_timestamp"])
-    m = lg.merchants().select("merchant_id", "merchant_name", "merchant_category",
-                              "merchant_country", "risk_tier")
-    c = lg.customers().select("customer_id", "customer_country", "customer_segment")
-    pm = lg.methods().select("payment_method_id", "method_name", "method_group")
-    j = tx.join(pm, "payment_method_id").join(m, "merchant_id").join(c, "customer_id")
-    d = calendar_date("transaction_timestamp")
-    return j.select(
-        "transaction_id", "amount", "currency", "transaction_status", d.alias("transaction_date"),
-        "merchant_id", "merchant_name", "merchant_category", "merchant_country", "risk_tier",
-        "customer_id", "customer_country", "customer_segment",
-        "payment_method_id", "method_name", "method_group",
-        F.year(d).alias("year"), F.month(d).alias("month"), day_name(d).alias("day_name"),
-        is_weekend(d).alias("is_weekend"))
+    return _with_parties(lg, tx).withColumn("transaction_date", calendar_date("transaction_timestamp")).select(
+        "transaction_id", "amount", "currency", "transaction_status", "transaction_date",
+        *MERCHANT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES, *METHOD_ATTRIBUTES, *_calendar("transaction_date"))
+
+
+def star_enrich_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct attempts with the parties of their transaction and the calendar of the attempt."""
+    lg = Ledger.of(spark, root)
+    att = lg.attempts_by_transaction(["gateway_provider", "attempt_status", "failure_code", "latency_ms",
+                                      "attempted_at"])
+    tx = _with_parties(lg, lg.transactions(["merchant_id", "customer_id", "payment_method_id", "currency"]))
+    return att.join(tx, "transaction_id").withColumn("attempt_date", calendar_date("attempted_at")).select(
+        "attempt_id", "transaction_id", "gateway_provider", "attempt_status", "failure_code", "latency_ms",
+        "currency", "attempt_date", *MERCHANT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES, *METHOD_ATTRIBUTES,
+        *_calendar("attempt_date"))
+
+
+def star_enrich_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds of known merchants with merchant and refund-date attributes."""
+    lg = Ledger.of(spark, root)
+    return (lg.refunds().join(lg.merchants().select(*MERCHANT_ATTRIBUTES), "merchant_id")
+            .withColumn("refund_date", calendar_date("refund_timestamp")).select(
+                "refund_id", "transaction_id", "refund_amount", "currency", "refund_status", "refund_reason",
+                "refund_date", *MERCHANT_ATTRIBUTES, *_calendar("refund_date")))
+
+
+def star_enrich_settlements(spark: SparkSession, root: str) -> DataFrame:
+    """Settlements that have a payout date and a known merchant, with the attributes of both."""
+    lg = Ledger.of(spark, root)
+    merchants = lg.merchants().select(*MERCHANT_ATTRIBUTES, currency_of("merchant_country").alias("currency"))
+    delay = F.datediff("settlement_date", "settlement_period_end")
+    return lg.settlements().filter("settlement_date IS NOT NULL").join(merchants, "merchant_id").select(
+        "settlement_id", "settlement_period_start", "settlement_period_end", "settlement_date",
+        "gross_payment_amount", "platform_fee", "tax_amount", "net_settlement_amount", "settlement_status",
+        delay.alias("settlement_delay_days"), "currency", *MERCHANT_ATTRIBUTES, *_calendar("settlement_date"))
+
+
+def star_enrich_transaction_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Every current transaction with the attributes of its bank, if it has a known one."""
+    lg = Ledger.of(spark, root)
+    tx = lg.transactions(["merchant_id", "payment_method_id", "amount", "currency", "transaction_status", "bank_id"])
+    banks = lg.banks().select("bank_id", "bank_name", "bank_type", F.col("country").alias("bank_country"))
+    return tx.join(banks, "bank_id", "left").select(
+        "transaction_id", "merchant_id", "payment_method_id", "amount", "currency", "transaction_status",
+        "bank_id", "bank_name", "bank_type", "bank_country")
 
 
 def star_enrich_optional(spark: SparkSession, root: str) -> DataFrame:

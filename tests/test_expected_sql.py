@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from tests.sql_compare import duck_rows, normalized
 
 MODULES = ["paylake.plans.metrics", "paylake.plans.reports", "paylake.plans.checks",
+           "paylake.plans.accounts",
            "paylake.plans.refresh", "paylake.plans.retrieval", "paylake.streaming.jobs"]
 
 
