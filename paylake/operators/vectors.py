@@ -8,10 +8,10 @@ and keeps only its local top k (ties included) per query. Pairs are never
 materialised as rows; only ``k`` candidates per query and block cross the
 second shuffle, where a window picks the final ranks.
 
-Approximate search is an inverted file: k-means cells on unit vectors
-(``pyspark.ml``), each query probes its nearest cells, and the same grouped
-kernel re-ranks the candidates of a cell exactly. Cells larger than one
-block are split into sub-blocks so a dominant cell never lands in one task.
+Approximate search is an inverted file: some items, drawn by hash, act as cell
+centres for all others; each query meets only the members of its nearest cells
+and ranks them with the same exact kernel. Members and queries of a cell are
+split into blocks, so neither a dominant cell nor a popular one lands in one task.
 """
 
 from __future__ import annotations
@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Rows per block and side in one similarity group.
-BLOCK_ROWS = 1024
-#: Share of cells each query probes by default. Vectors without cluster
-#: structure need about two thirds for 0.9 recall at k = 5; clustered
-#: embeddings reach it with far fewer, so callers pass ``n_probe``.
-PROBE_SHARE = 0.7
+BLOCK_ROWS = 2048
+#: Share of all items that each query meets by default. Vectors without cluster
+#: structure need three quarters for 0.9 recall at k = 5; clustered embeddings
+#: reach it with far fewer, so callers pass ``n_probe``.
+PROBE_SHARE = 0.75
+#: Cells per dimension at most; their centres travel with every task.
+MAX_CELLS = 1024
 
 _CAND_SCHEMA = T.StructType([
     T.StructField("qid", T.LongType()),
@@ -71,7 +73,9 @@ def _local_top_k(k: int, exclude_self: bool):
             im = np.vstack(ig["vec"].to_numpy()).astype(np.float64)
             qm /= np.linalg.norm(qm, axis=1, keepdims=True)
             im /= np.linalg.norm(im, axis=1, keepdims=True)
-            sims = qm @ im.T
+            # Copies share one column, so that rounding can't rank one above another.
+            distinct, copy_of = np.unique(im, axis=0, return_inverse=True)
+            sims = (qm @ distinct.T)[:, copy_of.reshape(-1)]
             tie1 = ig["tie1"].to_numpy(dtype=object)
             tie2 = ig["tie2"].to_numpy()
             qids = qg["qid"].to_numpy()
@@ -79,40 +83,70 @@ def _local_top_k(k: int, exclude_self: bool):
                 sims[qids[:, None] == tie2[None, :]] = -np.inf
             # Items in tie order once, so a stable sort on similarity keeps ties in order.
             order = np.lexsort((tie2, tie1.astype(str)))
-            sims, tie1, tie2 = sims[:, order], tie1[order], tie2[order]
+            sims, tie1, tie2, im = sims[:, order], tie1[order], tie2[order], im[order]
             kk = min(k, sims.shape[1])
             top = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
             picked = np.take_along_axis(sims, top, axis=1)
             keep = np.isfinite(picked)
             rows = np.repeat(np.arange(len(qids)), kk).reshape(-1, kk)[keep]
             cols = top[keep]
+            # Summed in one order whatever the block, so that copies tie across blocks too.
+            exact = (qm[rows] * im[cols]).sum(axis=1)
             out.append(pd.DataFrame({"qid": qids[rows], "tie1": tie1[cols], "tie2": tie2[cols],
-                                     "similarity": picked[keep]}))
+                                     "similarity": exact}))
         if not out:
             return _no_candidates()
         return pd.concat(out, ignore_index=True)
     return kernel
 
 
-def _nearest_cells(centers: np.ndarray, n_probe: int):
-    """Per vector, its ``n_probe`` nearest centroids (ties by cell number).
+def _affinity(vectors: pd.Series, centers: np.ndarray) -> np.ndarray:
+    """Dot product of every vector's direction with every centre."""
+    m = np.vstack(vectors.to_numpy()).astype(np.float64)
+    return (m / np.linalg.norm(m, axis=1, keepdims=True)) @ centers.T
+
+
+def _centers(items: DataFrame, n_cells: int | None) -> dict[int, np.ndarray]:
+    """Per dimension, the directions of about ``n_cells`` items drawn by the hash of their identity."""
+    shares = {}
+    for r in items.groupBy("dim").count().collect():
+        cells = n_cells or min(MAX_CELLS, max(1, round(math.sqrt(r["count"] / 2))))
+        shares[r["dim"]] = cells / r["count"]
+    if not shares:
+        return {}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("dim")]
+    draw = F.shiftrightunsigned(F.xxhash64("tie1", "tie2"), 11) / F.lit(2.0 ** 53)
+    drawn = {dim: [] for dim in shares}
+    for r in items.filter(draw < share).select("dim", "vec").collect():
+        drawn[r["dim"]].append(r["vec"])
+    out = {}
+    for dim, vecs in drawn.items():
+        m = np.array(vecs or [np.ones(dim)], dtype=np.float64)
+        out[dim] = m / np.linalg.norm(m, axis=1, keepdims=True)
+    return out
+
+
+def _assign(centers: dict[int, np.ndarray]):
+    """Each item with the cell of its nearest centre and the weight that makes it a unit vector."""
+    def run(batches):
+        for pdf in batches:
+            for dim, part in pdf.groupby("dim"):
+                yield part.assign(cell=_affinity(part["vec"], centers[dim]).argmax(axis=1).astype(np.int32),
+                                  weight=1 / np.linalg.norm(np.vstack(part["vec"].to_numpy()).astype(np.float64), axis=1))
+    return run
 
-    The centroid matrix is small (about the square root of the item count)
-    and travels with the task closure. Only (qid, cell) pairs leave Python;
-    vectors are joined back by Spark.
-    """
-    def probe(batches):
+
+def _probe(centers: dict[int, np.ndarray], sizes: dict[int, np.ndarray], n_probe: int | None, k: int):
+    """Each query with its nearest cells: ``n_probe`` or a share of all items, and always over ``k`` items."""
+    def run(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            m = np.vstack(pdf["vec"].to_numpy()).astype(np.float64)
-            m /= np.linalg.norm(m, axis=1, keepdims=True)
-            d = ((m[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-            near = np.argsort(d, axis=1, kind="stable")[:, :n_probe]
-            rep = np.repeat(np.arange(len(pdf)), near.shape[1])
-            yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[rep],
-                                "cell": near.reshape(-1).astype(np.int32)})
-    return probe
+            for dim, part in pdf[pdf["dim"].isin(list(centers))].groupby("dim"):
+                near = np.argsort(-_affinity(part["vec"], centers[dim]), axis=1, kind="stable")
+                met = np.cumsum(sizes[dim][near], axis=1)
+                wanted = k + 1 if n_probe else max(k + 1, PROBE_SHARE * sizes[dim].sum())
+                count = np.maximum((met < wanted).sum(axis=1) + 1, n_probe or 1)
+                yield part.assign(cells=[row[:c].astype(np.int32) for row, c in zip(near, count)])
+    return run
 
 
 def _rank(cands: DataFrame, k: int) -> DataFrame:
@@ -150,59 +184,61 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
 
 
 def ivf_top_k(vectors: DataFrame, k: int, n_cells: int | None = None, n_probe: int | None = None,
-              block_rows: int = BLOCK_ROWS, seed: int = 7, train_rows: int = 100_000) -> DataFrame:
+              block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Approximate cosine top-k of every vector among the others (inverted file).
 
     ``vectors``: ``qid`` bigint and ``vec``. Returns ``qid, tie1, tie2`` (the
     neighbour id), ``similarity`` and ``rank``.
     """
     items = vectors.select(F.lit("").alias("tie1"), F.col("qid").alias("tie2"), "vec")
-    return ivf_search(vectors, items, k, True, n_cells, n_probe, block_rows, seed, train_rows)
+    return ivf_search(vectors, items, k, True, n_cells, n_probe, block_rows)
 
 
 def ivf_search(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool = False,
                n_cells: int | None = None, n_probe: int | None = None,
-               block_rows: int = BLOCK_ROWS, seed: int = 7,
-               train_rows: int = 100_000) -> DataFrame:
+               block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Approximate cosine top-k of every query among items, without comparing every pair.
 
-    Inputs and output are those of :func:`exact_top_k`. Cells come from
-    k-means on unit item vectors (trained on at most ``train_rows`` of them);
-    each query probes its ``n_probe`` nearest cells and is ranked exactly
-    against their members.
+    Inputs and output are those of :func:`exact_top_k`. Each dimension has its
+    own cells. A query is ranked exactly against the members of its ``n_probe``
+    nearest cells, by default of as many as hold ``PROBE_SHARE`` of the items;
+    every query gets ``k`` rows where there are that many other items.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
-
-    it = usable_vectors(items, "vec")
-    q = usable_vectors(queries, "vec")
-    n = it.count()
-    if n_cells is None:
-        n_cells = max(1, int(round(math.sqrt(n / 2))))
-    if n_probe is None:
-        n_probe = max(1, math.ceil(PROBE_SHARE * n_cells))
-    raw = it.withColumn("_raw", array_to_vector(F.col("vec").cast("array<double>")))
-    feats = Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw)
-    # Cells are trained on a bounded sample, as inverted files usually are;
-    # every item is still assigned and searched.
-    train = feats if n <= train_rows else feats.sample(False, train_rows / n, seed)
-    model = KMeans(k=n_cells, seed=seed, maxIter=10, initMode="random", featuresCol="features",
-                   predictionCol="cell").fit(train.select("features"))
-    centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    assigned = model.transform(feats).select("tie1", "tie2", "dim", "vec", "cell")
-    probes = q.select("qid", F.col("vec").cast("array<double>").alias("vec")).mapInPandas(
-        _nearest_cells(centers, n_probe), "qid long, cell int").join(q.select("qid", "dim", "vec"), "qid")
-    sizes = assigned.groupBy("cell").agg(F.count("*").alias("size")).withColumn(
-        "n_sub", F.greatest(F.lit(1), F.ceil(F.col("size") / block_rows)).cast("int"))
-    members = assigned.join(F.broadcast(sizes), "cell").select(
-        F.lit(1).alias("role"), F.lit(None).cast("long").alias("qid"),
-        F.col("tie1").cast("string"), F.col("tie2").cast("long"), F.col("vec").cast("array<float>"),
-        "dim", "cell", F.pmod(F.xxhash64("tie1", "tie2"), F.col("n_sub")).cast("int").alias("sub"))
-    qs = probes.join(F.broadcast(sizes), "cell").select(
+    from pyspark.ml.stat import Summarizer
+
+    it = usable_vectors(items, "vec").select(
+        F.col("tie1").cast("string"), F.col("tie2").cast("long"), F.col("vec").cast("array<float>"), "dim")
+    q = usable_vectors(queries, "vec").select(
+        F.col("qid").cast("long"), F.col("vec").cast("array<float>"), "dim")
+    centers = _centers(it, n_cells)
+    assigned = it.mapInPandas(_assign(centers), "tie1 string, tie2 long, vec array<float>, dim int, cell int, weight double")
+    # Queries look for the middle of a cell's members, which tells more than the item it grew from.
+    sizes = {dim: np.zeros(len(c), np.int64) for dim, c in centers.items()}
+    middles = {dim: c.copy() for dim, c in centers.items()}
+    middle = Summarizer.mean(array_to_vector(F.col("vec").cast("array<double>")), F.col("weight"))
+    for r in assigned.groupBy("dim", "cell").agg(F.count("*").alias("size"), middle.alias("middle")).collect():
+        sizes[r["dim"]][r["cell"]] = r["size"]
+        mean = r["middle"].toArray()
+        middles[r["dim"]][r["cell"]] = mean / (np.linalg.norm(mean) or 1.0)
+    probes = q.mapInPandas(_probe(middles, sizes, n_probe, k), "qid long, vec array<float>, dim int, cells array<int>")
+    # Every group holds one block of a cell's members and one of all queries.
+    query_blocks = max(1, math.ceil(q.count() / block_rows))
+    blocks = {(dim, cell): math.ceil(n / block_rows) for dim, s in sizes.items()
+              for cell, n in enumerate(s.tolist()) if n > block_rows}
+    split = F.lit(1)
+    if blocks:
+        known = F.create_map(*[F.lit(x) for (dim, cell), n in blocks.items() for x in (f"{dim}/{cell}", n)])
+        split = F.coalesce(F.try_element_at(known, F.concat_ws("/", "dim", "cell")), F.lit(1))
+    members = assigned.select(
+        F.lit(1).alias("role"), F.lit(None).cast("long").alias("qid"), "tie1", "tie2", "vec", "dim", "cell",
+        F.pmod(F.xxhash64("tie1", "tie2"), split).cast("int").alias("ib"),
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"))
+    qs = probes.select("qid", "vec", "dim", F.explode("cells").alias("cell")).select(
         F.lit(0).alias("role"), "qid", F.lit(None).cast("string").alias("tie1"),
-        F.lit(None).cast("long").alias("tie2"), F.col("vec").cast("array<float>"), "dim", "cell",
-        F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)).alias("sub"))
-    cands = (qs.unionByName(members).groupBy("cell", "sub")
+        F.lit(None).cast("long").alias("tie2"), "vec", "dim", "cell",
+        F.explode(F.sequence(F.lit(0), split - 1)).alias("ib"),
+        F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).cast("int").alias("qb"))
+    cands = (qs.unionByName(members).groupBy("dim", "cell", "ib", "qb")
              .applyInPandas(_local_top_k(k, exclude_self), _CAND_SCHEMA))
     return _rank(cands, k)

@@ -65,7 +65,7 @@ def search_store(store: DataFrame, questions: DataFrame, k: int = 5,
     """Top-k chunks of ``store`` for each question (``case_id``, ``question``).
 
     Exact search compares every question with every chunk; ``approximate``
-    uses the inverted-file index instead (k-means cells over the chunk
+    uses the inverted-file index instead (cells of similar chunk
     vectors, ``n_probe`` cells per question).
     """
     queries = questions.select(F.col("case_id").alias("qid"),
@@ -133,7 +133,7 @@ def embedding_knn(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def approx_embedding_knn(spark: SparkSession, root: str, k: int = 5, n_cells: int | None = None,
                          n_probe: int | None = None) -> DataFrame:
-    """Approximate k nearest neighbours via k-means cells, re-ranked exactly within probed cells."""
+    """Approximate k nearest neighbours via cells of similar vectors, ranked exactly within probed cells."""
     emb = Ledger.of(spark, root).table("embeddings")
     vectors = emb.select(F.col("vec_id").alias("qid"), F.col("embedding").alias("vec"))
     return _knn_output(ivf_top_k(vectors, k, n_cells=n_cells, n_probe=n_probe))
