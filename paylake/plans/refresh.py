@@ -7,6 +7,8 @@ checkpoint root (``spark.checkpoint.dir``), which every executor can reach.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,19 +194,31 @@ def curated_star_refresh(spark: SparkSession, root: str, curated_root: str | Non
             n = lake.write_counted(df, path)
             register_table(spark, database, name, path, df.schema)
         counts.append((name, n))
+    source = Ledger.of(spark, root).root
+    spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ('ledger' = '{source}')")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _refresh_if_absent(spark: SparkSession, root: str, database: str) -> None:
+    """Build the curated tables in ``database`` unless a refresh of the same ledger did."""
+    if spark.catalog.databaseExists(database):
+        described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").collect()}
+        if f"(ledger,{Ledger.of(spark, root).root})" in (described.get("Properties") or ""):
+            return
+    curated_star_refresh(spark, root, database=database)
+
+
 def catalog_smoke_check(spark: SparkSession, root: str, database: str | None = None,
                         show_sample: bool = True) -> DataFrame:
     """List and count every table of the curated catalog, and show five sample transactions.
 
-    Without ``database`` a fresh refresh is registered first. A table that
-    cannot be read gets a NULL count and does not stop the others.
+    Without ``database`` this is the ``curated`` one, which is built first if no
+    refresh of this ledger has registered it. A table that cannot be read gets a
+    NULL count and does not stop the others.
     """
     if database is None:
-        database = "curated_check"
-        curated_star_refresh(spark, root, database=database)
+        database = "curated"
+        _refresh_if_absent(spark, root, database)
     rows = []
     for t in sorted(x.name for x in spark.catalog.listTables(database) if not x.isTemporary):
         try:
@@ -237,8 +251,8 @@ def sql_over_star(spark: SparkSession, root: str, sql: str | None = None,
     as read back.
     """
     if database is None:
-        database = "curated_sql"
-        curated_star_refresh(spark, root, database=database)
+        database = "curated"
+        _refresh_if_absent(spark, root, database)
     text = (sql or SUCCESS_BY_METHOD_OVER_STAR_SQL).format(db=f"`{database}`")
     result = spark.sql(text, args=args) if args else spark.sql(text)
     output_path = output_path or new_run_folder(spark, "sql_results")
@@ -263,6 +277,7 @@ def ledger_integrity_checks(spark: SparkSession, root: str, out_path: str | None
                               F.to_json(F.struct(*detail)).alias("detail"))
             counts.append((name, lake.write_counted(tagged, f"{out_path}/rule_query={name}")))
         except Exception:  # every rule runs even if another cannot
+            logging.getLogger(__name__).exception("integrity rule %s could not run", name)
             counts.append((name, None))
     return spark.createDataFrame(counts, "rule string, violation_count bigint")
 

@@ -31,12 +31,14 @@ def build_session(master: str = "local[*]", app_name: str = "paylake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder jobs write their intermediate and output tables under.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir``; when it
-    is unset, the session's warehouse folder is used instead. Both are
-    locations every executor reaches, so a lost executor loses nothing.
+    This is the folder the cluster names in ``spark.checkpoint.dir``, which every
+    executor reaches. Only a local session may leave it unset; it then uses its
+    warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or pass output paths")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_paylake_work"
     return root.rstrip("/")
 

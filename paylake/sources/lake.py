@@ -7,6 +7,8 @@ write itself, so no table is scanned twice.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,7 +144,7 @@ COLUMN_DEFAULTS = {
     "payment_intents": {"currency": "INR"},
     "payment_transactions": {"currency": "INR"},
     "refunds": {"currency": "INR"},
-    "settlements": {c: 0 for c in ["gross_payment_amount", "refund_deductions",
+    "settlements": {c: Decimal("0.00") for c in ["gross_payment_amount", "refund_deductions",
                                    "chargeback_deductions", "platform_fee", "tax_amount",
                                    "net_settlement_amount"]},
 }
@@ -151,15 +153,16 @@ LOAD_TIME_COLUMNS = {"created_at", "updated_at", "transaction_timestamp", "attem
                      "refund_timestamp"}
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
+def conform_table(df: DataFrame, table: str, load_time: str | None = None) -> DataFrame:
     """Rows of ``df`` in the table's declared column order and types.
 
     Present columns are converted with ``try_cast``; a value that cannot be
     converted becomes NULL and is reported in ``_cast_failures``. Omitted
     columns take the schema default (a fixed value, or the load time for
-    audit and event timestamps), else NULL.
+    audit and event timestamps), else NULL. Pass ``load_time`` to give several
+    tables the same moment.
     """
-    load_time = F.localtimestamp()
+    moment = F.lit(load_time) if load_time else F.localtimestamp()
     cols, failures = [], []
     for f in LEDGER_SCHEMAS[table].fields:
         if f.name in df.columns:
@@ -170,7 +173,7 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
         elif f.name in COLUMN_DEFAULTS.get(table, {}):
             cols.append(F.lit(COLUMN_DEFAULTS[table][f.name]).cast(f.dataType).alias(f.name))
         elif f.name in LOAD_TIME_COLUMNS:
-            cols.append(load_time.cast(f.dataType).alias(f.name))
+            cols.append(moment.cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     bad = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else \
@@ -199,18 +202,12 @@ def conform_reasons(df: DataFrame, table: str):
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def ledger_conform_load(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Accept or reject every raw ledger row by the operational schema's rules.
-
-    Accepted rows go to ``out_root/accepted/<table>`` with declared types;
-    rejected rows go to ``out_root/rejected`` as table name, key, every
-    failed reason and the row as JSON. Returns accepted and rejected counts
-    per table.
-    """
-    lg = Ledger(spark, root)
+def _load_conformed(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> list[tuple[str, int, int]]:
+    """Write accepted and rejected rows of each table; (table, accepted, rejected) counts."""
+    load_time = str(spark.range(1).select(F.localtimestamp().cast("string")).first()[0])
     out = []
-    for t in LEDGER_TABLES:
-        df = conform_table(lg.table(t), t)
+    for t, incoming in tables.items():
+        df = conform_table(incoming, t, load_time)
         tagged = df.withColumn("_reasons", F.concat("_cast_failures", conform_reasons(df, t))) \
             .drop("_cast_failures")
         df = df.drop("_cast_failures")
@@ -221,7 +218,40 @@ def ledger_conform_load(spark: SparkSession, root: str, out_root: str) -> DataFr
         n_ok = write_counted(accepted, f"{out_root}/accepted/{t}")
         n_bad = write_counted(rejected, f"{out_root}/rejected/table_name={t}")
         out.append((t, n_ok, n_bad))
-    return spark.createDataFrame(out, "table_name string, accepted_rows bigint, rejected_rows bigint")
+    return out
+
+
+def ledger_conform_load(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Accept or reject every raw ledger row by the operational schema's rules.
+
+    Files are read with their own columns and types: an omitted column takes its
+    default, and a value that does not fit the declared type rejects its row.
+    Accepted rows go to ``out_root/accepted/<table>`` with declared types;
+    rejected rows go to ``out_root/rejected`` as table name, key, every
+    failed reason and the row as JSON. Returns accepted and rejected counts
+    per table.
+    """
+    lg = Ledger(spark, root)
+    counts = _load_conformed(spark, {t: lg.as_stored(t) for t in LEDGER_TABLES}, out_root)
+    return spark.createDataFrame(counts, "table_name string, accepted_rows bigint, rejected_rows bigint")
+
+
+def ledger_sparse_load(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Load extracts that leave out columns, as :func:`ledger_conform_load` does, and report what was filled.
+
+    Returns one row per table and omitted column: its default as text (NULL for
+    the load time, and where the schema has none), the rows loaded with it and the
+    rows rejected.
+    """
+    out = []
+    for t, filled, rejected in _load_conformed(spark, tables, out_root):
+        for c in LEDGER_SCHEMAS[t].fieldNames():
+            if c not in tables[t].columns:
+                default = COLUMN_DEFAULTS.get(t, {}).get(c)
+                text = None if default is None else str(default)
+                out.append((t, c, text.lower() if isinstance(default, bool) else text, filled, rejected))
+    return spark.createDataFrame(
+        out, "table_name string, column_name string, default_value string, rows_filled bigint, rows_rejected bigint")
 
 
 def ledger_append_load(spark: SparkSession, root: str, target_root: str,

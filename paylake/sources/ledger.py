@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paylake.sources.schemas import ALL_SCHEMAS
 
@@ -71,7 +72,12 @@ class Ledger:
         if self.curated_database:
             return self.spark.table(f"`{self.curated_database}`.`{name}`")
         if self.curated_root:
-            return self.spark.read.parquet(f"{self.curated_root}/{name}")
+            path = f"{self.curated_root}/{name}"
+            # Currency is read from folder names, where digits would pass for a number.
+            found = self.spark.read.parquet(path).schema
+            schema = StructType([StructField(f.name, StringType() if f.name == "currency" else f.dataType)
+                                 for f in found])
+            return self.spark.read.schema(schema).parquet(path)
         return None
 
     @classmethod
@@ -91,6 +97,10 @@ class Ledger:
             reader = reader.schema(schema)
         return reader.load(self.path(name))
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The raw table with the columns and types that its files have."""
+        return self.spark.read.format(self.fmt).load(self.path(name))
+
     # Frequently used views -------------------------------------------------
 
     def transactions(self, columns: Sequence[str] | None = None) -> DataFrame:

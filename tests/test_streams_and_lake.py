@@ -267,3 +267,39 @@ def test_refresh_lake_runs_every_step_from_the_raw_zone(spark, tmp_root):
     lg = Ledger(spark, root)
     assert steps["curated"]["fact_transactions"] == lg.transactions(["transaction_id"]).count()
     assert steps["raw_zone"]["payment_attempts"] == lg.table("payment_attempts").count()
+
+
+def test_load_fills_omitted_columns_and_rejects_bad_types(spark, tmp_root):
+    root = write_ledger(spark, f"{tmp_root}/src", payment_transactions=[tx("TXN_1", "PI_1", "SUCCESS")])
+    spark.createDataFrame([("PMT_X", "UPI", "UPI")], "payment_method_id string, method_name string, method_group string") \
+        .write.mode("overwrite").parquet(f"{root}/payment_methods.parquet")
+    # Made-up amount that is no number.
+    spark.read.parquet(f"{root}/payment_transactions.parquet").withColumn("amount", F.lit("ten")) \
+        .write.parquet(f"{tmp_root}/bad")
+    spark.read.parquet(f"{tmp_root}/bad").write.mode("overwrite").parquet(f"{root}/payment_transactions.parquet")
+    out = {r.table_name: (r.accepted_rows, r.rejected_rows)
+           for r in lake.ledger_conform_load(spark, root, f"{tmp_root}/out").collect()}
+    assert out["payment_methods"] == (1, 0) and out["payment_transactions"] == (0, 1)
+    assert spark.read.parquet(f"{tmp_root}/out/accepted/payment_methods").first().is_active is True
+    rejected = spark.read.parquet(f"{tmp_root}/out/rejected").filter("table_name = 'payment_transactions'").first()
+    assert "bad_type:amount" in rejected.reasons
+
+
+def test_sparse_load_reports_each_default(spark, tmp_root):
+    banks = spark.createDataFrame([("BNK_1", "One", "PUBLIC"), ("BNK_2", None, "PUBLIC")],
+                                  "bank_id string, bank_name string, bank_type string")
+    out = lake.ledger_sparse_load(spark, {"banks": banks}, tmp_root).collect()
+    assert sorted(tuple(r) for r in out) == [("banks", "country", "India", 1, 1), ("banks", "is_active", "true", 1, 1)]
+
+
+def test_catalog_jobs_use_the_registered_tables(spark, tmp_root):
+    root = write_ledger(spark, f"{tmp_root}/src", payment_transactions=[tx("TXN_1", "PI_1", "SUCCESS")])
+    refresh.curated_star_refresh(spark, root, f"{tmp_root}/curated")
+    spark.range(3).createOrReplaceTempView("a_view")
+    built = spark.table("curated.fact_transactions").inputFiles()
+    smoke = {r.table_name: r.row_count for r in refresh.catalog_smoke_check(spark, root, show_sample=False).collect()}
+    assert len(smoke) == 10 and smoke["fact_transactions"] == 1
+    assert refresh.sql_over_star(spark, root).first().successful == 1
+    assert spark.table("curated.fact_transactions").inputFiles() == built
+    other = write_ledger(spark, f"{tmp_root}/other")
+    assert refresh.sql_over_star(spark, other).count() == 0
