@@ -187,21 +187,31 @@ def _most_frequent(table: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class _Held:
-    """Rows of a table as sorted arrays, for lookup inside a task."""
+    """Rows of a table as sorted arrays, for lookup inside a task.
+
+    Keys are hashes, so their first bits tell where to look, give or take a few
+    places. A last row without values ends every search.
+    """
+
+    BITS = np.uint64(20)
 
     def __init__(self, table: DataFrame) -> None:
         rows = table.toArrow().combine_chunks()
         keys = rows.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        self.keys = keys[order]
-        self.values = [rows.column(c).to_numpy()[order].astype(np.float32 if c == "gain" else np.float64)
+        self.keys = np.append(keys[order], ~np.uint64(0))
+        self.values = [np.append(rows.column(c).to_numpy()[order], 0).astype(np.float32 if c == "gain" else np.float64)
                        for c in rows.column_names if c != "key"]
+        starts = np.arange(1 << int(self.BITS), dtype=np.uint64) << (np.uint64(64) - self.BITS)
+        self.first = np.searchsorted(self.keys, starts).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is held, and where."""
-        if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.first[keys >> (np.uint64(64) - self.BITS)]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
         return self.keys[at] == keys, at
 
 
@@ -229,7 +239,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     held_words, other_words = _most_frequent(model.words)
     held_pairs, other_pairs = _most_frequent(model.pairs)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((_Held(held_words), _Held(held_pairs), key_filter(other_pairs, "key", FILTER_BITS)))
+    shared = context.broadcast((_Held(held_words), _Held(held_pairs.select("key", "gain")), key_filter(other_pairs, "key", FILTER_BITS)))
     unseen = model.unseen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,14 +248,14 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
             texts = part.num_rows
             owner, before, token = _tokens(part.column(2))
             known, at = words.find(token)
-            n, share, weight = (v[at] if len(v) else np.zeros(len(at)) for v in words.values)
+            n, share = (v[at] for v in words.values[:2])
             # The word before is looked up already, but for the beginning.
             start, nowhere = before == BEGIN, words.find(np.array([BEGIN]))
             led, back = (np.where(start, b[0], np.append(b[:1], a[:-1])) for a, b in zip((known, at), nowhere))
-            weight = words.values[2][back] if len(words.keys) else weight
+            weight = words.values[2][back]
             pair = pair_key(before, token)
             paired, place = pairs.find(pair)
-            gain = pairs.values[1][place] if len(pairs.keys) else np.zeros(len(place))
+            gain = pairs.values[0][place]
             # What isn't held counts as unseen until the join puts it right.
             score = np.where(known, share, unseen) + np.where(led, weight, 0) + np.where(paired, gain, 0)
             base = np.where(known, np.log10(n + 1), 0) + floor
