@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paylake.llm.lookups import key_filter, may_contain
-from paylake.llm.words import NONBLANK, mix, pieces, split_words
+from paylake.llm.words import NONBLANK, PIECE_BYTES, mix, pieces, split_words
 from paylake.session import new_run_folder
 
 #: Counts up to this one are discounted.
@@ -244,7 +244,8 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pairs, bitmap = shared.value
-        for part in pieces(batches, "text"):
+        # Small pieces, as the task also holds the tables.
+        for part in pieces(batches, "text", PIECE_BYTES // 4):
             texts = part.num_rows
             owner, before, token = _tokens(part.column(2))
             known, at = words.find(token)

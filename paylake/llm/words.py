@@ -117,12 +117,12 @@ def split_words(column: pa.Array, is_word: np.ndarray, lower: bool = False) -> W
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces of about ``PIECE_BYTES`` of text; a text is never cut."""
+def pieces(batches: Iterator[pa.RecordBatch], text: str, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of about ``piece_bytes`` of text; a text is never cut."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        group = np.cumsum(sizes) // PIECE_BYTES
+        group = np.cumsum(sizes) // piece_bytes
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
