@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ SIMILARITY = 0.8
 #: 24 bands of 5 slots miss a pair at the limit once in 14,000 times.
 BANDS, SLOTS_PER_BAND = 24, 5
 SLOTS = BANDS * SLOTS_PER_BAND
+#: Members of a bucket that meet each other at once, from this many to twice as many.
+BLOCK = 16
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -125,23 +128,43 @@ def _sign(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"row long, id {kind}, key binary, bands array<long>")
 
 
-def _proposed(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts worth checking, a number that grows with the texts and not their pairs.
+def _buckets(texts: DataFrame) -> DataFrame:
+    """(row, band, size, leaders) for every text in a bucket of two or more.
 
-    Every member of a bucket is paired with two leaders, the first and the last by a
-    hash that changes from bucket to bucket. Up to three members, these are all
-    pairs; in a larger bucket, members meet through their leaders, and through others
-    in the next band.
+    The leaders are the first and the last member by a hash that changes from bucket to bucket.
     """
     members = texts.select("row", F.explode("bands").alias("band"))
     place = F.struct(F.xxhash64("row", F.pmod("band", F.lit(4))).alias("order"), "row")
-    leaders = (members.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    leaders = (members.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("size"))
                .where("first.row <> last.row")
-               .select("band", F.array("first.row", "last.row").alias("leaders")))
-    pairs = members.join(leaders, "band").select("row", F.explode("leaders").alias("leader")).where("row <> leader")
+               .select("band", "size", F.array("first.row", "last.row").alias("leaders")))
+    return members.join(leaders, "band").select("row", "band", "size", "leaders")
+
+
+def _with_leaders(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every member of a bucket with its leaders: all pairs, up to three members."""
+    pairs = buckets.select("row", F.explode("leaders").alias("leader")).where("row <> leader")
     return pairs.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
 
 
+def _between_classes(buckets: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but no class yet.
+
+    These are all such pairs in a bucket of fewer than ``2 * BLOCK`` members. A larger one
+    is dealt into blocks of about that size, anew at each turn, so that the number of pairs
+    grows with the members. Rows keep their block in every band, and meet the same others.
+    """
+    members = buckets.where("size > 3").join(labels.withColumnRenamed("node", "row"), "row", "left").select(
+        "row", "band", "size", F.coalesce("label", "row").alias("label"))
+    mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    blocks = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.col("size") / BLOCK, F.lit(1))))).cast("long")
+    dealt = members.join(mixed.select("band"), "band").select(
+        "band", F.pmod(F.xxhash64("row", F.lit(turn)), blocks).alias("block"), "row", "label")
+    other = dealt.toDF("band", "block", "b", "other")
+    return (dealt.withColumnRenamed("row", "a").join(other, ["band", "block"])
+            .where("a < b and label <> other").select("a", "b").distinct())
+
+
 def _similar(pairs: DataFrame) -> DataFrame:
     """Of the pairs (a, b, text_a, text_b), those whose bags overlap enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,19 +184,42 @@ def _similar(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of the checkpointed pairs (a, b) of rows, those whose texts are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().checkpoint()
+    bodies = docs.select("row", "text").join(broadcast_if_small(wanted), "row").checkpoint()
+    return _similar(pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+                    .select("a", "b", "text_a", "text_b")).checkpoint()
+
+
+def _all_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between similar texts, and the class label of every text that has one.
+
+    Members of a bucket first meet its leaders. Then those left in different classes meet
+    each other, until that joins no more classes.
+    """
+    buckets = _buckets(texts).checkpoint()
+    links = _linked(docs, _with_leaders(buckets).checkpoint())
+    for turn in count():
+        labels = connected_components(links)
+        pairs = _between_classes(buckets, labels, turn).checkpoint()
+        if pairs.isEmpty():
+            return links, labels
+        found = _linked(docs, pairs)
+        if found.isEmpty():
+            return links, labels
+        links = links.union(found)
+
+
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Signed documents, and for every distinct text (key) its class: smallest id and row, size, links of the text."""
     signed = _sign(docs).checkpoint()
     texts = signed.groupBy("key").agg(F.min("row").alias("row"), F.first("bands").alias("bands"),
                                       F.min(F.struct("id", "row")).alias("best"), F.count("*").alias("copies"))
     texts = texts.checkpoint()
-    pairs = _proposed(texts).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().checkpoint()
-    bodies = docs.select("row", "text").join(broadcast_if_small(wanted), "row").checkpoint()
-    links = _similar(pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-                     .select("a", "b", "text_a", "text_b")).checkpoint()
+    links, labels = _all_links(docs, texts)
     degree = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg(F.count("*").alias("n_links"))
-    grouped = (texts.drop("bands").join(connected_components(links).withColumnRenamed("node", "row"), "row", "left")
+    grouped = (texts.drop("bands").join(labels.withColumnRenamed("node", "row"), "row", "left")
                .join(degree, "row", "left").withColumn("label", F.coalesce("label", "row")))
     classes = grouped.groupBy("label").agg(F.min("best").alias("best"), F.sum("copies").alias("class_size"))
     return signed, grouped.drop("best").join(classes, "label").select(
