@@ -16,7 +16,7 @@ from paylake.operators import star
 from paylake.plans.checks import RULES
 from paylake.session import new_run_folder
 from paylake.sources import lake
-from paylake.sources.ledger import Ledger
+from paylake.sources.ledger import CURRENCY_FOLDER, Ledger
 
 #: Facts stored split by currency; the other curated tables are unsplit.
 PARTITIONED_FACTS = {"fact_transactions", "fact_attempts", "fact_refunds"}
@@ -80,12 +80,15 @@ def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def _by_currency(fact: DataFrame) -> DataFrame:
+    """Add the folder column and sort by it and the date; ``currency`` itself is stored as it is."""
+    return fact.withColumn(CURRENCY_FOLDER, F.col("currency")).sortWithinPartitions(CURRENCY_FOLDER, "date_key")
+
+
 def _stored_fact(spark: SparkSession, name: str, df: DataFrame, path: str | None) -> DataFrame:
     path = path or new_run_folder(spark, name)
-    df.sortWithinPartitions("currency", "date_key").write.mode("overwrite") \
-        .partitionBy("currency").parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)  # a currency of digits stays text
-    return stored.select(*df.columns)
+    _by_currency(df).write.mode("overwrite").partitionBy(CURRENCY_FOLDER).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def fact_transactions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -163,39 +166,47 @@ def _save_bucketed(spark: SparkSession, df: DataFrame, database: str, name: str,
     obs = Observation()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-     .partitionBy("currency").bucketBy(buckets, "transaction_id").sortBy("transaction_id")
+    (df.withColumn(CURRENCY_FOLDER, F.col("currency")).observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").partitionBy(CURRENCY_FOLDER).bucketBy(buckets, "transaction_id").sortBy("transaction_id")
      .option("path", path).format("parquet").saveAsTable(f"`{database}`.`{name}`"))
     return int(obs.get["rows"])
 
 
+def _store(spark: SparkSession, name: str, df: DataFrame, curated_root: str, database: str,
+           buckets: int | None) -> tuple[str, int]:
+    """Store and register one curated table; its name and number of rows."""
+    path = f"{curated_root}/{name}"
+    if buckets and name in BUCKETABLE_FACTS:
+        return name, _save_bucketed(spark, df, database, name, path, buckets)
+    split = [CURRENCY_FOLDER] if name in PARTITIONED_FACTS else None
+    stored = _by_currency(df) if split else df
+    rows = lake.write_counted(stored, path, partition_by=split)
+    register_table(spark, database, name, path, stored.schema, split)
+    return name, rows
+
+
 def curated_star_refresh(spark: SparkSession, root: str, curated_root: str | None = None,
                          database: str = "curated", buckets: int | None = None) -> DataFrame:
     """Rebuild, store, partition and register the ten curated tables; report row counts.
 
     Transaction, attempt and refund facts are split by currency and sorted by
-    date key within each file, so both a currency filter and a date-range
-    filter skip data. With ``buckets``, the transaction and attempt facts are
-    also bucketed by ``transaction_id`` into that many buckets; read through
-    the catalog (``Ledger(..., curated_database=...)``), their joins and
-    per-transaction aggregates then need no shuffle.
+    date key within each file, so a filter on ``currency_folder``, a copy of the
+    currency, reads only its folder, and a date-range filter skips data. The
+    transaction fact is stored first; the attempt fact and the calendar read it
+    back instead of reducing transactions to their latest versions again.
+
+    With ``buckets``, the transaction and attempt facts are also bucketed by
+    ``transaction_id`` into that many buckets; read through the catalog
+    (``Ledger(..., curated_database=...)``), their joins and per-transaction
+    aggregates then need no shuffle.
     """
     curated_root = curated_root or new_run_folder(spark, "curated")
-    counts = []
-    for name, df in curated_tables(spark, root).items():
-        path = f"{curated_root}/{name}"
-        if buckets and name in BUCKETABLE_FACTS:
-            n = _save_bucketed(spark, df, database, name, path, buckets)
-        elif name in PARTITIONED_FACTS:
-            n = lake.write_counted(df.sortWithinPartitions("currency", "date_key"), path,
-                                   partition_by=["currency"])
-            register_table(spark, database, name, path, df.schema, ["currency"])
-        else:
-            n = lake.write_counted(df, path)
-            register_table(spark, database, name, path, df.schema)
-        counts.append((name, n))
-    source = Ledger.of(spark, root).root
-    spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ('ledger' = '{source}')")
+    ledger = Ledger.of(spark, root)
+    first = "fact_transactions"
+    counts = [_store(spark, first, curated_tables(spark, ledger)[first], curated_root, database, buckets)]
+    rest = curated_tables(spark, ledger.with_stored(curated_root, [first]))
+    counts += [_store(spark, name, df, curated_root, database, buckets) for name, df in rest.items() if name != first]
+    spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ('ledger' = '{ledger.root}')")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

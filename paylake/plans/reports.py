@@ -73,7 +73,7 @@ def weekend_vs_weekday(spark: SparkSession, root: str) -> DataFrame:
 def monthly_gmv(spark: SparkSession, root: str, currency: str = "USD") -> DataFrame:
     """Successful amount in one currency per calendar month of the transaction date."""
     tx = Ledger.of(spark, root).transactions(["amount", "currency", "transaction_status",
-                                           "transaction_timestamp"])
+                                           "transaction_timestamp"], currency)
     d = calendar_date("transaction_timestamp")
     g = (tx.filter(ok() & (F.col("currency") == currency))
          .groupBy(F.year(d).alias("year"), F.month(d).alias("m"))
@@ -235,7 +235,7 @@ def country_gmv(spark: SparkSession, root: str, country: str = "India") -> DataF
     that country's partition.
     """
     cur = currency_for(country)
-    tx = Ledger.of(spark, root).transactions(["amount", "currency", "transaction_status"])
+    tx = Ledger.of(spark, root).transactions(["amount", "currency", "transaction_status"], cur)
     sel = tx.filter(ok() & (F.col("currency") == F.lit(cur).cast("string")))
     return sel.agg(F.sum("amount").cast("decimal(22,2)").alias("gmv")).select(
         F.lit(country).alias("country"), F.lit(cur).cast("string").alias("currency"), "gmv")

@@ -22,6 +22,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paylake.sources.schemas import ALL_SCHEMAS
 
 
+#: Names the folders of stored facts: a copy of ``currency``, as folder names can't tell a blank from NULL.
+CURRENCY_FOLDER = "currency_folder"
+#: Facts that stand in for raw tables once they are stored.
+STORED_FACTS = ("fact_transactions", "fact_attempts")
+
+
 def latest_version(df: DataFrame, key: str, order_col: str,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``.
@@ -56,26 +62,35 @@ class Ledger:
     one row per key and split by currency, so repeated metric runs skip the
     de-duplication shuffle and prune by currency. Through the catalog, facts
     bucketed by transaction id also join and aggregate without a shuffle.
+    ``curated_facts`` names the facts to read in this way.
     """
 
     def __init__(self, spark: SparkSession, root: str,
                  path_format: str = "{root}/{table}.parquet", fmt: str = "parquet",
-                 curated_root: str | None = None, curated_database: str | None = None):
+                 curated_root: str | None = None, curated_database: str | None = None,
+                 curated_facts: Sequence[str] = STORED_FACTS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path_format = path_format
         self.fmt = fmt
         self.curated_root = curated_root.rstrip("/") if curated_root else None
         self.curated_database = curated_database
+        self.curated_facts = curated_facts
+
+    def with_stored(self, curated_root: str, facts: Sequence[str]) -> "Ledger":
+        """The same ledger, reading ``facts`` from the folder of a curated refresh."""
+        return Ledger(self.spark, self.root, self.path_format, self.fmt, curated_root, curated_facts=facts)
 
     def _fact(self, name: str) -> DataFrame | None:
+        if name not in self.curated_facts:
+            return None
         if self.curated_database:
             return self.spark.table(f"`{self.curated_database}`.`{name}`")
         if self.curated_root:
             path = f"{self.curated_root}/{name}"
-            # Currency is read from folder names, where digits would pass for a number.
+            # In folder names, digits would pass for a number.
             found = self.spark.read.parquet(path).schema
-            schema = StructType([StructField(f.name, StringType() if f.name == "currency" else f.dataType)
+            schema = StructType([StructField(f.name, StringType() if f.name == CURRENCY_FOLDER else f.dataType)
                                  for f in found])
             return self.spark.read.schema(schema).parquet(path)
         return None
@@ -103,16 +118,20 @@ class Ledger:
 
     # Frequently used views -------------------------------------------------
 
-    def transactions(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def transactions(self, columns: Sequence[str] | None = None, currency: str | None = None) -> DataFrame:
         """Current transactions: the latest ``updated_at`` version of each id.
 
+        A caller that goes on to filter by one ``currency`` can name it here, so that
+        stored facts are read from its folder only.
+
         The result is hash-partitioned by ``transaction_id``, so a later join
         or aggregation on that key needs no further shuffle.
         """
         fact = self._fact("fact_transactions")
         if fact is not None:
-            cols = list(dict.fromkeys(["transaction_id", *columns])) if columns else fact.columns
-            return fact.select(*cols)
+            if currency:
+                fact = fact.where(F.col(CURRENCY_FOLDER) == currency)
+            return fact.select(*dict.fromkeys(["transaction_id", *columns])) if columns else fact.drop(CURRENCY_FOLDER)
         return latest_version(self.table("payment_transactions"), "transaction_id",
                               "updated_at", columns)
 
@@ -120,8 +139,7 @@ class Ledger:
         """Distinct gateway attempts: repeated deliveries counted once."""
         fact = self._fact("fact_attempts")
         if fact is not None:
-            cols = list(dict.fromkeys(["attempt_id", *columns])) if columns else fact.columns
-            return fact.select(*cols)
+            return fact.select(*dict.fromkeys(["attempt_id", *columns])) if columns else fact.drop(CURRENCY_FOLDER)
         return one_per_key(self.table("payment_attempts"), "attempt_id", columns)
 
     def attempts_by_transaction(self, columns: Sequence[str] | None = None) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylake.plans import metrics, refresh, reports
 from paylake.sources.ledger import Ledger
+from paylake.sources.schemas import LOAD_ORDER, PRIMARY_KEYS
 from tests.conftest import data_dir
 from tests.sql_compare import normalized
 
@@ -48,3 +50,27 @@ def test_bucketed_facts_join_without_shuffle(spark, tmp_path):
         [tuple(r) for r in reports.transaction_attempts(spark, root).collect()])
     assert normalized([tuple(r) for r in metrics.gateway_retry_rate(spark, lg).collect()]) == \
         normalized([tuple(r) for r in metrics.gateway_retry_rate(spark, root).collect()])
+
+
+def test_currencies_are_stored_as_they_are(spark, tmp_path):
+    """Blank codes, codes of digits and missing codes come back unchanged from every reader."""
+    codes = ["", "036", None, "INR"]
+    odd = data_dir() / "odd"
+    for table in LOAD_ORDER:
+        rows = Ledger(spark, str(odd)).table(table)
+        if table in ("payment_transactions", "refunds"):
+            rows = rows.withColumn("currency", F.element_at(F.array(*map(F.lit, codes)),
+                                                            (F.pmod(F.hash(PRIMARY_KEYS[table]), F.lit(4)) + 1).cast("int")))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    root, cur = str(tmp_path), f"{tmp_path}/curated"
+    refresh.curated_star_refresh(spark, root, cur, database="curated_codes")
+    by_code = lambda df: {r.currency: r["count"] for r in df.groupBy("currency").count().collect()}
+    expected = by_code(Ledger(spark, root).transactions(["currency"]))
+    assert set(expected) == set(codes)
+    for found in (refresh.fact_transactions(spark, root), spark.table("curated_codes.fact_transactions"),
+                  Ledger(spark, root, curated_root=cur).transactions()):
+        assert by_code(found) == expected
+    for name, fact in (("fact_attempts", refresh.fact_attempts), ("fact_refunds", refresh.fact_refunds)):
+        stored = by_code(fact(spark, root))
+        assert set(codes) <= set(stored) and by_code(spark.table(f"curated_codes.{name}")) == stored
+    assert dict(fact(spark, root).dtypes)["currency"] == "string"

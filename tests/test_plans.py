@@ -48,7 +48,7 @@ def test_country_gmv_prunes_currency_partitions_of_curated_facts(spark, tmp_path
     refresh.curated_star_refresh(spark, root, cur, database="curated_plans")
     lg = Ledger(spark, root, curated_root=cur)
     text = plan_text(reports.country_gmv(spark, lg, country="India"))
-    assert "PartitionFilters: [isnotnull(currency" in text and "(currency#" in text
+    assert "PartitionFilters: [isnotnull(currency_folder" in text and "(currency_folder#" in text
     assert reports.country_gmv(spark, lg).first().gmv == reports.country_gmv(spark, root).first().gmv
 
 

@@ -184,9 +184,9 @@ def test_curated_refresh_registers_partitioned_tables(spark, tmp_root):
     assert counts["fact_transactions"] == lg.transactions(["transaction_id"]).count()
     assert counts["dim_merchant"] == lg.merchants().count()
     assert spark.table("curated_t.fact_transactions").count() == counts["fact_transactions"]
-    plan = spark.table("curated_t.fact_transactions").filter("currency = 'INR'")._jdf \
+    plan = spark.table("curated_t.fact_transactions").filter("currency_folder = 'INR'")._jdf \
         .queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(currency" in plan
+    assert "PartitionFilters: [isnotnull(currency_folder" in plan
     smoke = {r.table_name: r.row_count for r in
              refresh.catalog_smoke_check(spark, root, "curated_t", show_sample=False).collect()}
     assert smoke == counts
