@@ -191,7 +191,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     Returns the id, ``class_id`` (smallest id of the class), ``class_size`` (rows)
     and ``n_links`` (similar texts its own text was linked to). Words are lower-cased
     letters and digits; texts with equal words are copies. Null, empty and wordless
-    texts are copies of each other. ``docs`` is read twice and must list its rows in
+    texts are copies of each other. Among four or more texts that are all close to the
+    limit, a link can be missed and their class be split. ``docs`` is read twice and must list its rows in
     the same order, as files do; other columns are ignored.
     """
     signed, classes = _classes(_rows(docs, id_column, text_column))

@@ -84,6 +84,27 @@ def test_near_duplicates_share_a_class(docs):
     assert near_duplicates.keep_one_of_each(docs).columns == docs.columns
 
 
+@pytest.mark.xfail(strict=True, reason="members of a large bucket meet only its leaders, so some links near the limit are missed")
+def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(spark):
+    """Sixty invented variants of one text, many of them just within or just beyond the limit of each other."""
+    chance, base, texts = random.Random(8), prose(8, 300).split(), []
+    for i in range(60):
+        words = list(base)
+        for place in chance.sample(range(300), 3 + i % 4):
+            words[place] = f"w{i}x{place}"
+        texts.append(" ".join(words))
+    bags = [Counter(zip(*(lower(t)[k:] for k in range(5)))) for t in texts]
+    label = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if 10 * (bags[i] & bags[j]).total() >= 8 * (bags[i] | bags[j]).total():
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 1 < len(set(label)) < 60
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.class_id for r in found.orderBy("doc_id").collect()] == label
+
+
 def test_signatures_estimate_weighted_overlap():
     runs, slots = np.arange(1, 301, dtype=np.uint64), []
     weights = np.array([np.where(np.arange(300) < 200, 4, 1), np.where(np.arange(300) < 200, 2, 3)])
