@@ -204,7 +204,7 @@ def curated_star_refresh(spark: SparkSession, root: str, curated_root: str | Non
     ledger = Ledger.of(spark, root)
     first = "fact_transactions"
     counts = [_store(spark, first, curated_tables(spark, ledger)[first], curated_root, database, buckets)]
-    rest = curated_tables(spark, ledger.with_stored(curated_root, [first]))
+    rest = curated_tables(spark, ledger.with_stored(database, [first]))
     counts += [_store(spark, name, df, curated_root, database, buckets) for name, df in rest.items() if name != first]
     spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ('ledger' = '{ledger.root}')")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -77,9 +77,9 @@ class Ledger:
         self.curated_database = curated_database
         self.curated_facts = curated_facts
 
-    def with_stored(self, curated_root: str, facts: Sequence[str]) -> "Ledger":
-        """The same ledger, reading ``facts`` from the folder of a curated refresh."""
-        return Ledger(self.spark, self.root, self.path_format, self.fmt, curated_root, curated_facts=facts)
+    def with_stored(self, database: str, facts: Sequence[str]) -> "Ledger":
+        """The same ledger, reading ``facts`` from the catalog of a curated refresh."""
+        return Ledger(self.spark, self.root, self.path_format, self.fmt, curated_database=database, curated_facts=facts)
 
     def _fact(self, name: str) -> DataFrame | None:
         if name not in self.curated_facts:
