@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 #: 24 bands of 5 slots miss a pair at the limit once in 14,000 times.
 BANDS, SLOTS_PER_BAND = 24, 5
 SLOTS = BANDS * SLOTS_PER_BAND
+#: Members of a bucket that are paired in one place; larger buckets are dealt into blocks of this size.
+BLOCK = 1000
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -111,37 +113,62 @@ def _band_hashes(signature: np.ndarray) -> np.ndarray:
 
 
 def _sign(docs: DataFrame) -> DataFrame:
-    """(row, id, key, bands) of every document."""
+    """(row, id, key, bands, runs) of every document; ``runs`` is the weight of its bag."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
             words = split_words(part.column(2), ALNUM, lower=True)
-            bands = _band_hashes(signatures(part.num_rows, *_bags(words)))
+            owner, run_of, weight = _bags(words)
+            bands = _band_hashes(signatures(part.num_rows, owner, run_of, weight))
+            runs = np.bincount(owner, weight, part.num_rows).astype(np.int64)
             places = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), pa.array(_text_keys(words), pa.binary()),
-                 pa.ListArray.from_arrays(places, pa.array(bands.ravel()))], ["row", "id", "key", "bands"])
+                 pa.ListArray.from_arrays(places, pa.array(bands.ravel())), pa.array(runs)], ["row", "id", "key", "bands", "runs"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"row long, id {kind}, key binary, bands array<long>")
+    return docs.mapInArrow(run, f"row long, id {kind}, key binary, bands array<long>, runs long")
 
 
-def _proposed(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts worth checking, a number that grows with the texts and not their pairs.
+def _buckets(texts: DataFrame) -> DataFrame:
+    """(row, runs, band, size, leaders) for every text in a bucket of two or more.
 
-    Every member of a bucket is paired with two leaders, the first and the last by a
-    hash that changes from bucket to bucket. Up to three members, these are all
-    pairs; in a larger bucket, members meet through their leaders, and through others
-    in the next band.
+    The leaders are the first and the last member by a hash that changes from bucket to bucket.
     """
-    members = texts.select("row", F.explode("bands").alias("band"))
+    members = texts.select("row", "runs", F.explode("bands").alias("band"))
     place = F.struct(F.xxhash64("row", F.pmod("band", F.lit(4))).alias("order"), "row")
-    leaders = (members.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    leaders = (members.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("size"))
                .where("first.row <> last.row")
-               .select("band", F.array("first.row", "last.row").alias("leaders")))
-    pairs = members.join(leaders, "band").select("row", F.explode("leaders").alias("leader")).where("row <> leader")
+               .select("band", "size", F.array("first.row", "last.row").alias("leaders")))
+    return members.join(leaders, "band").select("row", "runs", "band", "size", "leaders")
+
+
+def _with_leaders(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every member of a bucket with its leaders: all pairs, up to three members."""
+    pairs = buckets.select("row", F.explode("leaders").alias("leader")).where("row <> leader")
     return pairs.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
 
 
+def _between_classes(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts that share a bucket but no class yet, and are close enough in length to be similar.
+
+    Large buckets are dealt into blocks, and every two blocks meet in a place of their own,
+    so that no task has to pair a whole bucket.
+    """
+    members = buckets.where("size > 3").join(labels.withColumnRenamed("node", "row"), "row", "left").select(
+        "row", "runs", "band", F.coalesce("label", "row").alias("label"))
+    mixed = (members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
+             .where("low <> high").select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    dealt = members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+    one = dealt.select("band", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"),
+                       "row", "runs", "label")
+    other = dealt.select("band", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"), F.col("block").alias("j"),
+                         F.col("row").alias("row2"), F.col("runs").alias("runs2"), F.col("label").alias("label2"))
+    # Bags share at most the weight of the lighter one.
+    near = F.least("runs", "runs2") >= SIMILARITY * F.greatest("runs", "runs2") - 1e-9
+    return (one.join(other, ["band", "i", "j"]).where(F.expr("label <> label2 and (i < j or row < row2)") & near)
+            .select(F.least("row", "row2").alias("a"), F.greatest("row", "row2").alias("b")).distinct())
+
+
 def _similar(pairs: DataFrame) -> DataFrame:
     """Of the pairs (a, b, text_a, text_b), those whose bags overlap enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,19 +188,42 @@ def _similar(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of the checkpointed pairs (a, b) of rows, those whose texts are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().checkpoint()
+    bodies = docs.select("row", "text").join(broadcast_if_small(wanted), "row").checkpoint()
+    return _similar(pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+                    .select("a", "b", "text_a", "text_b")).checkpoint()
+
+
+def _all_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between similar texts, and the class label of every text that has one.
+
+    Members of a bucket first meet its leaders, which joins most classes at a cost that
+    grows with the members. Then all that are still in different classes meet each other.
+    """
+    buckets = _buckets(texts).checkpoint()
+    links = _linked(docs, _with_leaders(buckets).checkpoint())
+    labels = connected_components(links)
+    pairs = _between_classes(buckets, labels).checkpoint()
+    if pairs.isEmpty():
+        return links, labels
+    found = _linked(docs, pairs)
+    if found.isEmpty():
+        return links, labels
+    links = links.union(found)
+    return links, connected_components(links)
+
+
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Signed documents, and for every distinct text (key) its class: smallest id and row, size, links of the text."""
     signed = _sign(docs).checkpoint()
-    texts = signed.groupBy("key").agg(F.min("row").alias("row"), F.first("bands").alias("bands"),
+    texts = signed.groupBy("key").agg(F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("runs").alias("runs"),
                                       F.min(F.struct("id", "row")).alias("best"), F.count("*").alias("copies"))
     texts = texts.checkpoint()
-    pairs = _proposed(texts).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().checkpoint()
-    bodies = docs.select("row", "text").join(broadcast_if_small(wanted), "row").checkpoint()
-    links = _similar(pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-                     .select("a", "b", "text_a", "text_b")).checkpoint()
+    links, labels = _all_links(docs, texts)
     degree = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg(F.count("*").alias("n_links"))
-    grouped = (texts.drop("bands").join(connected_components(links).withColumnRenamed("node", "row"), "row", "left")
+    grouped = (texts.drop("bands", "runs").join(labels.withColumnRenamed("node", "row"), "row", "left")
                .join(degree, "row", "left").withColumn("label", F.coalesce("label", "row")))
     classes = grouped.groupBy("label").agg(F.min("best").alias("best"), F.sum("copies").alias("class_size"))
     return signed, grouped.drop("best").join(classes, "label").select(
@@ -191,8 +241,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     Returns the id, ``class_id`` (smallest id of the class), ``class_size`` (rows)
     and ``n_links`` (similar texts its own text was linked to). Words are lower-cased
     letters and digits; texts with equal words are copies. Null, empty and wordless
-    texts are copies of each other. Among four or more texts that are all close to the
-    limit, a link can be missed and their class be split. ``docs`` is read twice and must list its rows in
+    texts are copies of each other. ``docs`` is read several times and must list its rows in
     the same order, as files do; other columns are ignored.
     """
     signed, classes = _classes(_rows(docs, id_column, text_column))

@@ -84,7 +84,6 @@ def test_near_duplicates_share_a_class(docs):
     assert near_duplicates.keep_one_of_each(docs).columns == docs.columns
 
 
-@pytest.mark.xfail(strict=True, reason="members of a large bucket meet only its leaders, so some links near the limit are missed")
 def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(spark):
     """Sixty invented variants of one text, many of them just within or just beyond the limit of each other."""
     chance, base, texts = random.Random(8), prose(8, 300).split(), []
