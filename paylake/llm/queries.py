@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paylake.llm import decontamination, katz, mixing, near_duplicates, quality, sharding
 from paylake.llm.repeats import remove_repeats
 from paylake.llm.token_counts import count_tokens
+from paylake.session import new_run_folder
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,12 +29,18 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shard and slot of every document in a random order over eight shards."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
+    """Shard and slot of every document in a random order over eight shards, with what each shard holds of it.
+
+    The shards are written with all columns, one folder each; sizes and checksums are of the texts read back.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    path = new_run_folder(spark, "document_shards")
+    shuffled = sharding.shuffle_into_shards(docs, row_bytes=sharding.byte_size(F.col("text")))
+    shuffled.write.partitionBy("shard").parquet(path)
+    # With its schema given, an empty table can be read too.
+    return spark.read.schema(shuffled.schema).parquet(path).select(
         "doc_id", sharding.byte_size(F.col("text")).alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"))
-    return sharding.shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

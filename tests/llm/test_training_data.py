@@ -6,14 +6,15 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.llm import (chat, decontamination, katz, mixing, near_duplicates, quality, repeats, revisits, sharding,
-                         token_counts)
+from paylake.llm import (chat, decontamination, katz, mixing, near_duplicates, quality, queries, repeats, revisits,
+                         sharding, token_counts)
 from paylake.llm.suffixes import suffix_array
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -155,6 +156,16 @@ def test_shards_are_even_and_gapless(docs):
     assert Counter(r.text for r in rows) == Counter(r.text for r in docs.collect())
 
 
+def test_document_shards_are_stored_whole(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "new_run_folder", lambda spark, job: f"{tmp_path}/shards")
+    found = queries.document_shards(spark, str(tmp_path)).collect()
+    stored = spark.read.parquet(f"{tmp_path}/shards")
+    assert Counter(map(str, stored.select(docs.columns).collect())) == Counter(map(str, docs.collect()))
+    assert Counter((r.doc_id, r.size, r.text_crc32, r.shard) for r in found) == Counter(
+        (r.doc_id, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode()), r.shard) for r in stored.collect())
+
+
 def test_quality_counts_and_bands(docs):
     for r in quality.measure_quality(docs).join(docs.dropDuplicates(["doc_id"]), "doc_id").collect():
         words = BLANKLESS.findall(r.text or "")
