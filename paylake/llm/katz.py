@@ -2,8 +2,7 @@
 
 A pair seen in training has its Good-Turing discounted share of what follows its
 first word. Any other word gets its own share of the text, times a backoff weight
-that makes the shares after each word add up to one. Pairs seen only once are left
-to backoff, as is usual; they are most of all pairs and say little.
+that makes the shares after each word add up to one.
 
 In logarithms a text's score is a sum over its words, of the word's share and its
 backoff weight for what follows, and a sum over its known pairs, of what the pair
@@ -18,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.lookups import key_filter, may_contain
@@ -87,8 +86,8 @@ def _add_keys(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "key long, n long, gain double")
 
 
-def discounts(counts: dict[int, int], lowest: int) -> dict[int, float]:
-    """Good-Turing factors for the counts from ``lowest`` to ``DISCOUNTED``.
+def discounts(counts: dict[int, int]) -> dict[int, float]:
+    """Good-Turing factors for the counts from 1 to ``DISCOUNTED``.
 
     ``counts`` tells how many things were seen once, twice and so on. Where there are
     too few of them for the estimate, half a count is taken off instead.
@@ -96,7 +95,7 @@ def discounts(counts: dict[int, int], lowest: int) -> dict[int, float]:
     out = {}
     ones = counts.get(1, 0)
     common = (DISCOUNTED + 1) * counts.get(DISCOUNTED + 1, 0) / ones if ones else 1.0
-    for r in range(lowest, DISCOUNTED + 1):
+    for r in range(1, DISCOUNTED + 1):
         share = (r + 1) * counts.get(r + 1, 0) / (r * counts[r]) if counts.get(r) else 0.0
         factor = (share - common) / (1 - common) if common < 1 else 0.0
         out[r] = factor if 0 < factor < 1 else (r - 0.5) / r
@@ -137,20 +136,18 @@ def train(docs: DataFrame) -> KatzModel:
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "katz")
     _count_words(docs).write.parquet(f"{folder}/word_counts")
     words = spark.read.parquet(f"{folder}/word_counts")
-    once = Observation()
-    counted = _count_pairs(docs).observe(once, F.count(F.when(F.col("n") == 1, 1)).alias("pairs"))
-    counted.where("n > 1").write.parquet(f"{folder}/pair_counts")
+    _count_pairs(docs).write.parquet(f"{folder}/pair_counts")
     counted = spark.read.parquet(f"{folder}/pair_counts")
 
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    left = _discounted(F.col("n"), discounts(_histogram(words), 1))
+    left = _discounted(F.col("n"), discounts(_histogram(words)))
     total = words.agg(F.sum(left)).first()[0] or 0.0
     # What the discounts took from known words is the unseen word's; half a count at least.
     spare = max(tokens - total, 0.5)
     share = left / F.lit(total + spare)
     words = words.withColumn("share", share)
 
-    pair_left = _discounted(F.col("n"), discounts(_histogram(counted) | {1: once.get["pairs"]}, 2))
+    pair_left = _discounted(F.col("n"), discounts(_histogram(counted)))
     # Something follows every word but the end, of which there are as many as beginnings.
     end, begin = (F.lit(int(x)) for x in (END, BEGIN))
     seen = words.select(F.when(F.col("key") == end, begin).otherwise(F.col("key")).alias("before"), F.col("n").alias("followed"))

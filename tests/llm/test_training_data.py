@@ -230,3 +230,33 @@ def test_katz_shares_add_up_to_one(spark):
     assert model.tokens == 20 and model.vocabulary == 8 and all(math.isfinite(s) and s < 0 for s in scores)
     shares = {r.key: r.share for r in model.words.where("n > 0").collect()}
     assert sum(10 ** s for s in shares.values()) + 10 ** model.unseen == pytest.approx(1)
+
+
+@pytest.mark.parametrize("held", [1_000_000, 3])
+def test_katz_scores_equal_a_count_of_all_pairs(spark, monkeypatch, held):
+    """Pairs seen once have their discounted share too, whether tasks hold them or a join finds them."""
+    monkeypatch.setattr(katz, "HELD_ROWS", held)
+    texts = ["a b a b a c", "a b b", "c a b", "d e f g", "g a e"]
+    lines = [["<", *t.split(), ">"] for t in texts]
+    words, pairs = Counter(w for x in lines for w in x[1:]), Counter(p for x in lines for p in zip(x, x[1:]))
+
+    def left(counts):
+        factors = katz.discounts(Counter(counts.values()))
+        return {k: n * factors.get(n, 1) for k, n in counts.items()}
+
+    word_left, pair_left = left(words), left(pairs)
+    total = sum(word_left.values())
+    total += max(sum(words.values()) - total, 0.5)
+
+    def share(before, word):
+        after = {w: n for (b, w), n in pair_left.items() if b == before}
+        whole = max(sum(n for (b, _), n in pairs.items() if b == before), sum(after.values()) + 0.5)
+        if word in after:
+            return after[word] / whole
+        return (1 - sum(after.values()) / whole) / (1 - sum(word_left[w] for w in after) / total) * word_left[word] / total
+
+    asked = [*texts, "a g", "e f a", "b c d"]
+    model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    found = katz.score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string"), model)
+    wanted = [sum(math.log10(share(*p)) for p in zip(["<", *t.split()], [*t.split(), ">"])) for t in asked]
+    assert [r.score for r in found.orderBy("doc_id").collect()] == pytest.approx(wanted, abs=1e-5)
