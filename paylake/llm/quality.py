@@ -4,6 +4,7 @@ Prose compresses within a narrow range that widens a little with its length.
 Text that compresses far better repeats itself; text that hardly compresses is
 keys, encoded bytes or noise. Each text is compressed as a whole, and again in
 fixed chunks, so that one bad stretch shows inside a long, otherwise good text.
+The last chunk ends with the text and may overlap the one before.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from paylake.llm.words import NONBLANK, per_text, pieces, split_words
 WHOLE_BANDS = ((500, 1.10, 2.2), (2_000, 1.25, 2.6), (8_000, 1.40, 3.0),
                (32_000, 1.50, 3.4), (float("inf"), 1.50, 3.8))
 CHUNK_BYTES = 4096
-#: The same limits for every full chunk of ``CHUNK_BYTES``.
+#: The same limits for every chunk of ``CHUNK_BYTES``.
 CHUNK_BAND = (1.25, 3.2)
 
 MIN_WORDS = 50
@@ -60,12 +61,14 @@ def _repeated_words(words) -> np.ndarray:
 
 
 def _ratios(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float, float]:
-    """Whole-text ratio, then the lowest and highest ratio of its full chunks."""
+    """Whole-text ratio, then the lowest and highest ratio of its chunks, which cover every byte."""
     if not text:
         return 0.0, 0.0, 0.0
     whole = len(text) / len(packer.compress(text))
-    chunks = [CHUNK_BYTES / len(packer.compress(text[i:i + CHUNK_BYTES]))
-              for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)] or [whole]
+    if len(text) < CHUNK_BYTES:
+        return whole, whole, whole
+    last = len(text) - CHUNK_BYTES
+    chunks = [CHUNK_BYTES / len(packer.compress(text[i:i + CHUNK_BYTES])) for i in (*range(0, last, CHUNK_BYTES), last)]
     return whole, min(chunks), max(chunks)
 
 

@@ -174,6 +174,16 @@ def test_quality_counts_and_bands(docs):
     assert {0, 2, 5, 13} <= kept and not kept & {6, 7, 8, 9, 10, 12}
 
 
+def test_a_bad_end_fails_like_a_bad_beginning(spark):
+    """Noise made up for the test, a little shorter than a chunk, before and after invented text of two chunks."""
+    noise = "".join(random.Random(9).choices([chr(c) for c in range(33, 127)], k=4000))
+    text = prose(9, 1400).encode()[:8192].decode(errors="ignore")
+    rows = [(0, text), (1, f"{noise} {text}"), (2, f"{text} {noise}")]
+    found = quality.measure_quality(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.kept for r in found] == [True, False, False]
+    assert all(r.min_chunk_ratio < quality.CHUNK_BAND[0] < r.ratio for r in found[1:])
+
+
 def test_chat_round_trip_with_attachments(spark):
     # Invented turns that hold control strings.
     texts = ["<|end|>", "a<\\|b", "[INST]</s>\\", None, "<", "|start|>$1"]
