@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import decontamination, katz, mixing, near_duplicates, quality, sharding
+from paylake.llm.exact_copies import copy_groups
 from paylake.llm.repeats import remove_repeats
 from paylake.llm.token_counts import count_tokens
 from paylake.session import new_run_folder
@@ -79,3 +80,8 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return katz.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of exact copies of every document, and which of them stays."""
+    return copy_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), new_run_folder(spark, "exact_copies"))
