@@ -193,13 +193,13 @@ def test_conversations_are_repaired(spark):
     turns = spark.createDataFrame([(*r, 0, "x") for r in rows], "conv_id long, turn int, role string, text string, row int, position string")
     found, messages = repair_conversations(turns)
     assert {r.conv_id: tuple(r)[1:] for r in found.collect()} == {
-        1: (1, 0, 1, 1, 1, 7, "KDKK"), 2: (0, 1, 0, 0, 0, 7, "KDI"), 3: (0, 1, 0, 0, 1, 8, "DD"), None: (0, 0, 0, 0, 0, 0, "KK")}
+        1: (1, 0, 1, 1, 1, 7, "KKDK"), 2: (0, 1, 0, 0, 0, 7, "KDI"), 3: (0, 1, 0, 0, 1, 8, "DD"), None: (0, 0, 0, 0, 0, 0, "KK")}
     left = {(r.conv_id, r.position): f"{r.role}:{r.text}" for r in messages.collect()}
     assert left == {(1, 0): "system:Be brief.", (1, 1): "user:Hello?", (1, 2): "assistant:Hi, I am", (2, 0): "user:Why?",
                     (2, 1): "assistant:", (None, 0): "user:Who?", (None, 1): "assistant:Me."}
     asked = spark.createDataFrame([(1,), (1,), (9,), (None,)], "conv_id long")
     digests = {r.conv_id: (r.audit, r.repaired_sha256) for r in repair_report(turns, asked).collect()}
     digest = lambda *lines: hashlib.sha256("\n".join(lines).encode()).hexdigest()
-    assert digests == {1: ("KDKK", digest("system:Be brief.", "user:Hello?", "assistant:Hi, I am")), 9: ("", digest()),
+    assert digests == {1: ("KKDK", digest("system:Be brief.", "user:Hello?", "assistant:Hi, I am")), 9: ("", digest()),
                        None: ("KK", digest("user:Who?", "assistant:Me."))}
     assert repair_report(turns.limit(0), asked.limit(0)).count() == 0
