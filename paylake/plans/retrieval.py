@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from paylake.functions.text import hash_embed
 from paylake.operators.sections import chunk_stats as _chunk_stats
 from paylake.operators.sections import document_chunks, markdown_sections
+from paylake.operators.postings import search_postings, text_postings
 from paylake.operators.vectors import exact_top_k, ivf_search, ivf_top_k
 from paylake.session import new_run_folder
+from paylake.sources.documents import read_listed_documents
 from paylake.sources.ledger import Ledger
+from paylake.sources.versions import current_version, new_version, read_current, release
 
 #: Dimension of the feature-hashing encoder.
 EMBED_DIM = 1024
@@ -43,12 +46,26 @@ def build_chunk_store(chunks: DataFrame, store_path: str, dim: int = EMBED_DIM)
     """Embed chunks and replace the store at ``store_path`` with id, text, metadata and vector.
 
     The id is a SHA-256 of source, position and text, so a rerun over the
-    same documents writes the same rows.
+    same documents writes the same rows. The new chunks and their posting lists
+    are released together once both are written; until then, and if anything
+    fails, searches see the old ones.
     """
+    spark, version = chunks.sparkSession, new_version(store_path)
     cid = F.sha2(F.concat_ws("\u0000", "source", F.col("chunk_index").cast("string"), "chunk_text"), 256)
     store = chunks.select(cid.alias("chunk_id"), "source", "document_type", "heading_path", "heading",
                           "chunk_index", "chunk_text", hash_embed("chunk_text", dim).alias("embedding"))
-    store.write.mode("overwrite").parquet(store_path)
+    store.write.parquet(f"{version}/chunks")
+    texts = spark.read.parquet(f"{version}/chunks").select(
+        F.col("source").alias("tie1"), F.col("chunk_index").cast("long").alias("tie2"), "chunk_text")
+    # In order of bucket, so that a search skips what its questions do not ask for.
+    (text_postings(texts, "chunk_text", dim).repartitionByRange("bucket", "tie1").sortWithinPartitions("bucket")
+     .write.parquet(f"{version}/postings"))
+    release(spark, store_path, version)
+
+
+def read_chunk_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The chunks that the store holds now."""
+    return read_current(spark, store_path, "chunks")
 
 
 def semantic_index_build(spark: SparkSession, root: str, store_path: str | None = None,
@@ -56,26 +73,42 @@ def semantic_index_build(spark: SparkSession, root: str, store_path: str | None
     """Chunk, embed and store every document; returns the store as written."""
     store_path = store_path or new_run_folder(spark, "chunk_store")
     build_chunk_store(doc_chunks(spark, root), store_path, dim)
-    return spark.read.parquet(store_path)
+    return read_chunk_store(spark, store_path)
+
+
+def markdown_folder_index(spark: SparkSession, folder: str, listed: DataFrame, store_path: str,
+                          dim: int = EMBED_DIM) -> DataFrame:
+    """Build the store from the Markdown files in ``folder`` that ``listed`` names.
+
+    ``listed`` has ``file``, ``source`` and ``document_type``. A listed file that is
+    missing fails the run and leaves the store as it was; other files are ignored.
+    Returns the store as written.
+    """
+    docs = read_listed_documents(spark, folder, listed)
+    build_chunk_store(document_chunks(markdown_sections(docs)), store_path, dim)
+    return read_chunk_store(spark, store_path)
 
 
-def search_store(store: DataFrame, questions: DataFrame, k: int = 5,
+def search_store(spark: SparkSession, store_path: str, questions: DataFrame, k: int = 5,
                  dim: int = EMBED_DIM, approximate: bool = False,
                  n_probe: int | None = None) -> DataFrame:
-    """Top-k chunks of ``store`` for each question (``case_id``, ``question``).
+    """Top-k chunks of a store for each question (``case_id``, ``question``).
 
-    Exact search compares every question with every chunk; ``approximate``
-    uses the inverted-file index instead (cells of similar chunk
-    vectors, ``n_probe`` cells per question).
+    The search is exact and compares a question only with chunks that share a
+    word bucket with it. ``approximate`` uses the chunks' vectors and an
+    inverted-file index instead (cells of similar vectors, ``n_probe`` cells per
+    question), as other encoders need whose vectors have few zeros.
     """
-    queries = questions.select(F.col("case_id").alias("qid"),
-                               hash_embed("question", dim).alias("vec"))
-    items = store.select(F.col("source").alias("tie1"), F.col("chunk_index").cast("long").alias("tie2"),
-                         F.col("embedding").alias("vec"))
+    version = current_version(spark, store_path)
+    store = spark.read.parquet(f"{version}/chunks")
     if approximate:
+        queries = questions.select(F.col("case_id").alias("qid"), hash_embed("question", dim).alias("vec"))
+        items = store.select(F.col("source").alias("tie1"), F.col("chunk_index").cast("long").alias("tie2"),
+                             F.col("embedding").alias("vec"))
         ranked = ivf_search(queries, items, k, n_probe=n_probe)
     else:
-        ranked = exact_top_k(queries, items, k)
+        asked = questions.select(F.col("case_id").alias("qid"), F.col("question").alias("text"))
+        ranked = search_postings(asked, spark.read.parquet(f"{version}/postings"), k, dim)
     meta = store.select(F.col("source").alias("tie1"), F.col("chunk_index").cast("long").alias("tie2"),
                         "heading_path", "chunk_text")
     return ranked.join(meta, ["tie1", "tie2"]).select(
@@ -90,14 +123,13 @@ def question_retrieval(spark: SparkSession, root: str, store_path: str | None =
     """For every retrieval case, the ``k`` most similar stored chunks with scores and previews.
 
     Exact by default; ``approximate=True`` searches through the inverted-file
-    index for large stores.
+    index of the chunks' vectors.
     """
     if store_path is None:
         store_path = new_run_folder(spark, "chunk_store")
         build_chunk_store(doc_chunks(spark, root), store_path)
-    store = spark.read.parquet(store_path)
     cases = Ledger.of(spark, root).table("retrieval_cases")
-    return search_store(store, cases, k, approximate=approximate, n_probe=n_probe)
+    return search_store(spark, store_path, cases, k, approximate=approximate, n_probe=n_probe)
 
 
 def retrieval_evaluation(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
