@@ -9,8 +9,7 @@ reference check, as it does in SQL.
 
 Row-level rules (not-null, domain, range) run as a single pass per table
 with no shuffle: the failing columns of a row are gathered into an array
-and exploded. Reference rules are anti-joins against the parent's distinct
-keys.
+and exploded. References are checked by one shuffle of all keys and references.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.currency import currency_of
 from paylake.operators.ledger_math import intent_outcome
+from paylake.session import new_run_folder
 from paylake.sources.ledger import Ledger
 from paylake.sources.schemas import LEDGER_SCHEMAS, NULLABLE_COLUMNS, PRIMARY_KEYS
 
@@ -146,18 +146,49 @@ def check_range(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
+def _references(df: DataFrame, table: str) -> DataFrame:
+    """One row per raw row and non-NULL reference: column_name, parent, ref, key_value."""
+    fields = [F.struct(F.lit(col).alias("column_name"), F.lit(parent).alias("parent"), F.col(col).alias("ref"))
+              for child, col, parent, _ in FOREIGN_KEYS if child == table]
+    ex = df.select(F.col(PRIMARY_KEYS[table]).alias("key_value"), F.explode(F.array(*fields)).alias("f"))
+    return ex.select("f.*", "key_value").filter(F.col("ref").isNotNull())
+
+
+def missing_parents(lg: Ledger) -> DataFrame:
+    """References (parent, ref) that no row of the parent table has as its key.
+
+    Every table is read once, and gives the keys it has together with those it refers to.
+    Equal keys are combined before the shuffle, so a merchant with many rows costs no
+    more than any other.
+    """
+    children = {child for child, *_ in FOREIGN_KEYS}
+    keys = {parent: pkey for _, _, parent, pkey in FOREIGN_KEYS}
+    frames = []
+    for table in sorted(children | set(keys)):
+        entries = [(parent, col, False) for child, col, parent, _ in FOREIGN_KEYS if child == table]
+        entries += [(table, keys[table], True)] if table in keys else []
+        tagged = F.array(*[F.struct(F.lit(parent).alias("parent"), F.col(col).alias("ref"), F.lit(own).alias("there"))
+                           for parent, col, own in entries])
+        frames.append(lg.table(table).select(F.explode(tagged).alias("f")).select("f.*"))
+    return (_union(frames).filter(F.col("ref").isNotNull()).groupBy("parent", "ref")
+            .agg(F.bool_or("there").alias("there")).filter(~F.col("there")).select("parent", "ref"))
+
+
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
-    """Raw child rows whose non-NULL reference matches no parent row."""
+    """Raw child rows whose non-NULL reference matches no parent row.
+
+    The missing keys, few in most ledgers, are found and stored first. Their size then
+    tells whether they can go to every task, which spares the child rows a shuffle.
+    """
     lg = Ledger.of(spark, root)
+    path = new_run_folder(spark, "missing_parents")
+    missing_parents(lg).write.parquet(path)
+    missing = spark.read.schema("parent string, ref string").parquet(path)
     frames = []
-    for child, col, parent, pkey in FOREIGN_KEYS:
-        keys = lg.table(parent).select(F.col(pkey).alias("_ref"))
-        rows = lg.table(child).select(F.col(PRIMARY_KEYS[child]).alias("key_value"),
-                                      F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull())
-        missing = rows.join(keys, "_ref", "left_anti")
-        frames.append(missing.select(F.lit(child).alias("table_name"),
-                                     F.lit(col).alias("column_name"), "key_value",
-                                     F.col("_ref").alias("missing_value")))
+    for table in sorted({child for child, *_ in FOREIGN_KEYS}):
+        found = _references(lg.table(table), table).join(missing, ["parent", "ref"])
+        frames.append(found.select(F.lit(table).alias("table_name"), "column_name", "key_value",
+                                   F.col("ref").alias("missing_value")))
     return _union(frames)
 
 
