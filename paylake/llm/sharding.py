@@ -35,9 +35,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 29,
 
     filled = scattered.groupBy("bucket").agg(F.collect_list("row").alias("rows"))
 
-    # Number of rows in all buckets before each one: one row per bucket, no documents.
-    count = F.size("rows").cast("long")
-    starts = (filled.select("bucket", count.alias("count"))
+    # Number of rows in all buckets before each one, counted without reading the documents' columns.
+    starts = (scattered.groupBy("bucket").agg(F.count("*").alias("count"))
               .select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("start")))
     dealt = (filled.join(starts, "bucket")
              .select("start", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("place", "row")))
