@@ -91,44 +91,57 @@ def source_cuts(keyed: DataFrame, weights: tuple[float, ...], share: float, max_
     return broadcast_if_small(cuts, BROADCAST_SOURCES)
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
-                max_epochs: float = 2.0, seed: int = 17, id_column: str = "doc_id",
-                source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """How many words the mix takes of every document.
-
-    Sources in order of code point, null last, get ``weights`` in turn. Returns
-    one row per row of ``docs``: its id, ``size``, ``source_size``, ``target``
-    and ``taken``. ``taken`` exceeds ``size`` where the budget goes round a source
-    again; the document at the cut gives only a part. Null texts have no words and
-    give none. Equal rows have one place in the order and share alike what is
-    taken there. An empty table gives an empty result.
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its word number ``count``; all white space before that stays."""
+    ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+    return F.array_join(F.slice(F.split(text, ends), F.lit(1), count.cast("int")), "")
+
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float, seed: int,
+           id_column: str, source_column: str, text_column: str) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with ``texts``, what the mix takes of it, one for each time that it is taken.
+
+    Only one row per source meets the texts, so they are not shuffled.
     """
-    keyed = docs.select(F.col(id_column).alias("id"), *_keyed(docs, seed, id_column, source_column, text_column),
-                        word_count(F.col(text_column)).alias("size")).checkpoint()
-    cuts = source_cuts(keyed, weights, share, max_epochs)
+    text, size = F.col(text_column), word_count(F.col(text_column)).alias("size")
+    place = _keyed(docs, seed, id_column, source_column, text_column)
+    cuts = source_cuts(docs.select(*place, size).checkpoint(), weights, share, max_epochs)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text.alias("text"), *place, size)
     part = (F.when(F.col("key") < F.col("cut_key"), F.col("size"))
             .when(F.col("key") == F.col("cut_key"), F.floor(F.col("size") * F.col("cut_rest") / F.col("cut_words")))
             .otherwise(0))
-    taken = (F.col("rounds") * F.col("size") + part).cast("long")
-    return (keyed.join(cuts, F.col("source").eqNullSafe(F.col("of")))
-            .select(F.col("id").alias(id_column), "size", "source_size", "target", taken.alias("taken")))
+    whole = (F.col("rounds") + F.coalesce(part == F.col("size"), F.lit(False)).cast("int")).cast("int")
+    cut = F.when((part > 0) & (part < F.col("size")), F.array(first_words(F.col("text"), part))).otherwise(F.array())
+    texts = F.when(F.col("size") > 0, F.concat(F.array_repeat("text", whole), cut)).otherwise(F.array())
+    return (rows.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+            .select("row", "size", "source_size", "target", texts.alias("texts")))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
+                max_epochs: float = 2.0, seed: int = 17, id_column: str = "doc_id",
+                source_column: str = "source", text_column: str = "text") -> DataFrame:
+    """How many words of every document the mix of ``take_mix`` holds.
+
+    Returns one row per row of ``docs``: its id, ``size``, ``source_size``, ``target``
+    (its source's) and ``taken``, the words counted in the mix, where it may stand
+    several times. Null texts have no words and give none. An empty table gives an
+    empty result.
+    """
+    mixed = _mixed(docs, weights, share, max_epochs, seed, id_column, source_column, text_column)
+    taken = F.aggregate("texts", F.lit(0).cast("long"), lambda n, text: n + word_count(text))
+    return mixed.select(F.col("row")[id_column].alias(id_column), "size", "source_size", "target", taken.alias("taken"))
 
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
              max_epochs: float = 2.0, seed: int = 17, id_column: str = "doc_id",
              source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """The mixed documents themselves: every row whole, as often as the mix takes it.
+    """The mixed documents: the rows of ``docs``, each as often as the mix takes it.
 
-    As ``mix_sources``, but the document at the cut stays whole and is taken if at
-    least half of it fits. Only one row per source meets the texts, so they are not
-    shuffled. Documents without words say nothing and are not part of a mix.
+    Sources in order of code point, null last, get ``weights`` in turn. Where a
+    source's budget ends inside a document, only its first words are taken, so every
+    source meets its target but for a few words. Equal rows have one place in the order
+    and share alike what is taken there. Documents without words are not part of a mix.
     """
-    place = _keyed(docs, seed, id_column, source_column, text_column)
-    size = word_count(F.col(text_column)).alias("size")
-    cuts = source_cuts(docs.select(*place, size).checkpoint(), weights, share, max_epochs)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *place, size)
-    last = (F.col("key") < F.col("cut_key")) | (
-        (F.col("key") == F.col("cut_key")) & (2 * F.col("cut_rest") >= F.col("cut_words")))
-    times = (F.col("rounds") + F.coalesce(last, F.lit(False)).cast("int")).cast("int")
-    return (rows.join(cuts, F.col("source").eqNullSafe(F.col("of"))).where((F.col("size") > 0) & (times > 0))
-            .select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*"))
+    mixed = _mixed(docs, weights, share, max_epochs, seed, id_column, source_column, text_column)
+    columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
+    return mixed.select("row", F.explode("texts").alias("text")).select(*columns)

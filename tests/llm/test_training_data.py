@@ -150,6 +150,34 @@ def test_mix_meets_its_targets_and_repeats(docs):
     assert sum(t for _, t in taken.index) == pytest.approx(1.5 * found["size"].sum())
 
 
+def test_the_mix_holds_what_every_source_may_give(spark):
+    """Targets by plain Python, and the words that the mixed rows hold, one very long document included."""
+    sizes = {"a": [10, 20, 3000], "b": [5] * 40, "c": [0, 7], None: [100, 50]}
+    rows = [(i, s, " \n".join(f"w{i}x{k}" for k in range(n)) + " ", "x") for i, (s, n) in
+            enumerate((s, n) for s, numbers in sizes.items() for n in numbers)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size string").repartition(3)
+    total, weights = {s: sum(n) for s, n in sizes.items()}, dict(zip(["a", "b", "c", None], [5, 2, 1, 5]))
+    target, open_ = {}, set(sizes)
+    while True:
+        level = (1.5 * sum(total.values()) - sum(target.values())) / (sum(weights[s] for s in open_) or 1)
+        if not (full := {s for s in open_ if level * weights[s] > 2 * total[s]}):
+            break
+        target |= {s: 2 * total[s] for s in full}
+        open_ -= full
+    target |= {s: level * weights[s] for s in open_}
+    mixed, whole = mixing.take_mix(docs).collect(), {r[0]: r[2] for r in rows}
+    words = Counter()
+    for r in mixed:
+        assert r.text and whole[r.doc_id].startswith(r.text) and r.size == "x"
+        words[r.doc_id] += len(r.text.split())
+    reported = mixing.mix_sources(docs).collect()
+    assert {r.doc_id: r.taken for r in reported if r.taken} == words
+    for source in sizes:
+        ids = {r[0] for r in rows if r[1] == source}
+        assert target[source] - 1 - len(ids) <= sum(words[i] for i in ids) <= target[source] + 1e-6
+        assert {round(r.target, 6) for r in reported if r.doc_id in ids} == {round(target[source], 6)}
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = sharding.shuffle_into_shards(docs, shards=4, bucket_bytes=200).collect()
     assert sorted((r.slot, r.shard) for r in rows) == [(i // 4, i % 4) for i in range(docs.count())]
@@ -217,6 +245,18 @@ def test_revisits_find_the_latest_earlier_response(spark):
     assert {h.name: h.value for h in found["r2"].headers} == {"ETag": "2", "Content-Length": "3"}
 
 
+def test_repeated_records_give_one_row_each(spark):
+    headers = [("ETag", "1")]
+    rows = [("a", "http://x.org", 1, 200, headers, "old")] * 3 + [("r", "http://x.org", 2, 304, headers, None)] * 2
+    rows += [(None, "http://x.org", 3, 304, headers, None)] * 2
+    table = spark.createDataFrame([(*r, 0, "x") for r in rows], f"record_id string, url string, at int, status int, "
+                                                              f"headers {revisits.HEADERS}, body string, row int, page string")
+    table = table.withColumn("captured_at", F.timestamp_seconds("at"))
+    found = revisits.resolve_revisits(table)
+    assert Counter((r.record_id, r.original_id, r.body) for r in found.collect()) == {("r", "a", "old"): 2, (None, "a", "old"): 2}
+    assert revisits.resolve_revisits(table.limit(0)).count() == 0
+
+
 def test_token_counts_equal_the_tokenizer():
     from tokenizers import Tokenizer, models
 
