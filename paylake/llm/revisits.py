@@ -78,16 +78,20 @@ def resolve_revisits(records: DataFrame, block: str = "day") -> DataFrame:
     on both sides), ``changed`` (they differ: the stored body is not the page's, so
     headers stay as received and the body is null) and ``missing`` (no earlier
     response, or no address or time). A response at the very same time is not
-    earlier; of several at one time, the greatest id counts. Other columns are ignored.
+    earlier; of several at one time, the greatest id counts. A record that is stored
+    several times gives as many equal rows; of full responses that share an id, the one
+    with the smallest headers and body counts, and those without an id are never used.
+    Other columns are ignored.
     """
     revisit, full = F.col("status") == 304, F.col("status") == 200
-    known = records.select("record_id", canonical_url(F.col("url")).alias("page"), "captured_at",
+    known = records.select(F.monotonically_increasing_id().alias("row"), "record_id", canonical_url(F.col("url")).alias("page"), "captured_at",
                            F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"), "headers",
-                           F.coalesce(revisit, F.lit(False)).alias("revisit"), F.coalesce(full, F.lit(False)).alias("full"))
+                           F.coalesce(revisit, F.lit(False)).alias("revisit"), F.coalesce(full, F.lit(False)).alias("full")).checkpoint()
     placed = known.where("page is not null and at is not null and (revisit or full)")
-    found = _latest_before(placed.drop("headers"), block).select("record_id", "original").where("original is not null")
-    asked = known.where("revisit").join(found, "record_id", "left")
-    stored = records.where(full).select(F.col("record_id").alias("original"), F.col("headers").alias("stored"), "body")
+    found = _latest_before(placed.drop("headers"), block).select("row", "original").where("original is not null")
+    asked = known.where("revisit").join(found, "row", "left")
+    response = F.min(F.struct(F.col("headers").alias("stored"), "body")).alias("response")
+    stored = records.where(full).groupBy(F.col("record_id").alias("original")).agg(response).select("original", "response.*")
     joined = asked.join(stored, "original", "left")
 
     tag = lambda c: F.regexp_replace(header(F.col(c), "etag"), "^W/", "")
