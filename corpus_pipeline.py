@@ -30,8 +30,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of each source as often as its weight asks for."""
-    return mixing.take_mix(docs)
+    """Documents of each source as often as its weight asks for; the last one of a source may be cut short."""
+    return mixing.take_mix(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
