@@ -13,6 +13,7 @@ name the columns they need so nothing else crosses the shuffle.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,13 @@ class Ledger:
         self.curated_root = curated_root.rstrip("/") if curated_root else None
         self.curated_database = curated_database
         self.curated_facts = curated_facts
+        self.given: dict[str, DataFrame] = {}
+
+    def with_tables(self, tables: dict[str, DataFrame]) -> "Ledger":
+        """The same ledger, with other rows for some of its raw tables."""
+        view = copy.copy(self)
+        view.given = {**self.given, **tables}
+        return view
 
     def with_stored(self, database: str, facts: Sequence[str]) -> "Ledger":
         """The same ledger, reading ``facts`` from the catalog of a curated refresh."""
@@ -106,6 +114,8 @@ class Ledger:
 
     def table(self, name: str) -> DataFrame:
         """The raw table as stored, read with its declared schema."""
+        if name in self.given:
+            return self.given[name]
         reader = self.spark.read.format(self.fmt)
         schema = ALL_SCHEMAS.get(name)
         if schema is not None:
