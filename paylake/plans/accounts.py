@@ -150,3 +150,45 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return grid.join(returning, ["cohort_month", "month"], "left").select(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
         "cohort_size", count.alias("active_customers"), pct(count, F.col("cohort_size")).alias("retention_pct"))
+
+
+def settlement_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Payments never settled or settled twice, lines that contradict their payment, and settlements unlike their lines.
+
+    One row per finding. Checks that meet a missing row or value find nothing.
+    """
+    lg = Ledger.of(spark, root)
+    lines = (lg.table("settlement_transactions").select("settlement_id", "transaction_id", "gross_amount")
+             .dropDuplicates(["transaction_id", "settlement_id"]))
+    tx = lg.transactions(["transaction_status", "merchant_id", "completed_at", "amount"]).withColumn("tx_known", F.lit(True))
+    periods = lg.settlements().select("settlement_id", F.col("merchant_id").alias("settled_merchant"),
+                                      "settlement_period_start", "settlement_period_end", F.lit(True).alias("known"))
+    # Lines and payments meet once; a payment without a line keeps its row.
+    again = F.count("*").over(Window.partitionBy("transaction_id")) > 1
+    met = (lines.select("*", again.alias("again"), F.lit(True).alias("line")).join(tx, "transaction_id", "full_outer")
+           .join(periods, "settlement_id", "left"))
+
+    line, day = F.col("line").isNotNull(), F.to_date("completed_at")
+    nothing = F.lit(None).cast("decimal(23,2)")
+    rules = {
+        "unknown_settlement": line & F.col("known").isNull(),
+        "unknown_transaction": line & F.col("tx_known").isNull(),
+        "not_successful": line & ~ok(),
+        "other_merchant": line & (F.col("merchant_id") != F.col("settled_merchant")),
+        "outside_period": line & ((day < F.col("settlement_period_start")) | (day > F.col("settlement_period_end"))),
+        "amount_differs": line & (F.col("gross_amount") != F.col("amount")),
+        "settled_twice": line & F.col("again"),
+        "unsettled": ~line & ok() & F.col("completed_at").isNotNull(),
+    }
+    excess = (F.col("gross_amount") - F.col("amount")).cast("decimal(23,2)")
+    found = F.array(*[F.when(rule, F.struct(F.lit(name).alias("finding"),
+                                            (excess if name == "amount_differs" else nothing).alias("difference")))
+                      for name, rule in rules.items()])
+    by_line = met.select("settlement_id", "transaction_id", F.explode(F.filter(found, lambda f: f.isNotNull())).alias("f"))
+
+    totals = lines.groupBy("settlement_id").agg(F.sum("gross_amount").alias("total"))
+    missing = F.col("gross_payment_amount") - F.coalesce("total", F.lit(0))
+    by_settlement = (lg.settlements().join(totals, "settlement_id", "left").filter(missing != 0)
+                     .select(F.lit("gross_differs").alias("finding"), "settlement_id", F.lit(None).cast("string").alias("transaction_id"),
+                             missing.cast("decimal(23,2)").alias("difference")))
+    return by_line.select("f.finding", "settlement_id", "transaction_id", "f.difference").unionByName(by_settlement)

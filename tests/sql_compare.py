@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 LEDGER = ["payment_methods", "banks", "failure_codes", "merchants", "customers", "payment_intents",
-          "payment_transactions", "payment_attempts", "refunds", "settlements", "semantic_docs",
+          "payment_transactions", "payment_attempts", "refunds", "settlements", "settlement_transactions", "semantic_docs",
           "retrieval_cases", "embeddings"]
 
 
