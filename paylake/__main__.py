@@ -3,7 +3,7 @@
     python -m paylake QUERY ROOT [--out PATH] [--show N] [--master URL]
 
 QUERY is the name of a function of (spark, root) in the metric, report,
-check, refresh, retrieval or streaming modules; ROOT is the folder holding
+check, account, refresh, retrieval or streaming modules; ROOT is the folder holding
 the ledger tables. The result is shown, or written as Parquet to PATH.
 """
 
@@ -15,18 +15,20 @@ import inspect
 import sys
 
 MODULES = ["paylake.plans.metrics", "paylake.plans.reports", "paylake.plans.checks",
-           "paylake.plans.refresh", "paylake.plans.retrieval", "paylake.streaming.jobs"]
+           "paylake.plans.accounts", "paylake.plans.refresh", "paylake.plans.increments", "paylake.plans.summaries",
+           "paylake.plans.retrieval", "paylake.streaming.jobs"]
 
 
 def available_queries() -> dict:
-    """Every public function whose first two parameters are (spark, root)."""
+    """Every public function that needs (spark, root) and nothing else."""
     out = {}
     for name in MODULES:
         mod = importlib.import_module(name)
         for attr, fn in vars(mod).items():
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != name:
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+            if needed == ["spark", "root"]:
                 out[attr] = fn
     return out
 

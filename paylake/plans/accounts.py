@@ -30,7 +30,7 @@ def merchant_statement(spark: SparkSession, root: str) -> DataFrame:
                         amount.cast("decimal(14,2)").alias("amount"))
 
     tx = lg.transactions(["merchant_id", "currency", "transaction_status", "amount", "completed_at"])
-    payments = tx.filter(ok() & F.col("completed_at").isNotNull()).select(
+    paid = tx.filter(ok() & F.col("completed_at").isNotNull()).select(
         "merchant_id", "currency",
         entry("PAYMENT", "transaction_id", F.col("completed_at"), F.col("amount")).alias("e"))
     refunds = lg.refunds().filter((F.col("refund_status") == "PROCESSED") & F.col("processed_at").isNotNull()) \
@@ -44,7 +44,7 @@ def merchant_statement(spark: SparkSession, root: str) -> DataFrame:
                .join(currencies, "merchant_id", "left")
                .select("merchant_id", "currency", F.explode(F.array(*[
                    entry(kind, "settlement_id", paid_at, -F.col(c)) for kind, c in parts.items()])).alias("e")))
-    entries = payments.unionByName(refunds).unionByName(payouts) \
+    entries = paid.unionByName(refunds).unionByName(payouts) \
         .select("merchant_id", "currency", "e.*").filter("amount <> 0")
     return running_sum(entries, ["merchant_id", "currency"], ["entry_at", "entry_type", "reference_id"],
                        F.to_date("entry_at"), F.col("amount"), "balance") \
