@@ -3,7 +3,8 @@
 An Aho-Corasick automaton lists every vocabulary piece inside a word in one pass.
 Dynamic programming keeps, for each place, only the best score and its number of
 pieces. No piece reaches from one word into the blank before the next, so words
-are cut on their own, and frequent ones are remembered.
+are cut on their own, and frequent ones are remembered. Texts are normalised first, by
+the rules in the vocabulary's own file.
 """
 
 from __future__ import annotations
@@ -32,10 +33,14 @@ _SEGMENT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 @dataclass
 class Vocabulary:
-    """Pieces with their scores; ``bytes_known`` if an unknown character is spelled out in bytes."""
+    """Pieces with their scores; ``bytes_known`` if an unknown character is spelled out in bytes.
+
+    ``model`` is the file with the rules for normalising; without it, only blanks are marked.
+    """
 
     scores: dict[str, float]
     bytes_known: bool
+    model: bytes = b""
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -43,7 +48,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    return Vocabulary({model.id_to_piece(i): model.get_score(i) for i in plain}, any(map(model.is_byte, ids)))
+    return Vocabulary({model.id_to_piece(i): model.get_score(i) for i in plain}, any(map(model.is_byte, ids)),
+                      model.serialized_model_proto())
 
 
 class Counter:
@@ -57,14 +63,19 @@ class Counter:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.seen: dict[str, int] = {}
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model) if vocabulary.model else None
         # Words are cut on their own, which such a piece would make wrong.
         if any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.scores):
             raise ValueError("the vocabulary has pieces that reach across words")
 
     def _segment(self, text: str) -> int:
-        """Pieces of one word. Of equally good ways, that with the longest last piece wins."""
+        """Pieces of one word. Of equally good ways, that with the longest last piece wins.
+
+        Neighbouring unknown characters are one piece, unless they are spelled out in bytes.
+        """
         n = len(text)
         best, count = [0.0] + [float("-inf")] * n, [0] * (n + 1)
+        after_unknown = [False] * (n + 1)
         settled = 0
 
         def settle(upto: int) -> None:
@@ -73,7 +84,8 @@ class Counter:
                 letter = text[end - 1]
                 if letter not in self.scores and best[end - 1] + self.unknown > best[end]:
                     best[end] = best[end - 1] + self.unknown
-                    count[end] = count[end - 1] + (len(letter.encode("utf-8", "replace")) if self.bytes_known else 1)
+                    more = len(letter.encode("utf-8", "replace")) if self.bytes_known else not after_unknown[end - 1]
+                    count[end], after_unknown[end] = count[end - 1] + more, True
 
         for last, (length, score) in self.automaton.iter(text):
             if last > settled:
@@ -81,16 +93,20 @@ class Counter:
                 settled = last
             end, start = last + 1, last + 1 - length
             if best[start] + score > best[end]:
-                best[end], count[end] = best[start] + score, count[start] + 1
+                best[end], count[end], after_unknown[end] = best[start] + score, count[start] + 1, False
         settle(n)
         return count[n]
 
     def count(self, text: str) -> int:
-        """Pieces of a whole text, which is read as if a blank stood before it."""
+        """Pieces of a whole text; by default it is read as if a blank stood before it."""
         if not text:
             return 0
+        text = self.model.normalize(text) if self.model else BLANK + text.replace(" ", BLANK)
+        if BLANK not in self.scores and not self.bytes_known:
+            # An unknown blank can belong to the same piece as the letter before it.
+            return self._segment(text)
         total, seen = 0, self.seen
-        for word in _SEGMENT.findall(BLANK + text.replace(" ", BLANK)):
+        for word in _SEGMENT.findall(text):
             known = seen.get(word)
             if known is None:
                 if len(seen) >= REMEMBERED:

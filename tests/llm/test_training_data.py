@@ -270,6 +270,40 @@ def test_token_counts_equal_the_tokenizer():
     assert counter.count("") == 0
 
 
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
+@pytest.mark.parametrize("kind", ["bytes", "unknown", "no blank"])
+def test_token_counts_follow_the_rules_of_the_model_file(spark, tmp_path, kind, rules):
+    """A vocabulary written down for the test, with and without bytes for unknown characters."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as format_
+
+    chance, model = random.Random(6), format_.ModelProto()
+    model.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
+    model.normalizer_spec.remove_extra_whitespaces = rules != "identity"
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, kind == "bytes"
+    model.trainer_spec.unk_id, model.trainer_spec.bos_id, model.trainer_spec.eos_id = 0, 1, 2
+    del model.pieces[:]
+    for piece, type_ in (("<unk>", 2), ("<s>", 3), ("</s>", 3)):
+        model.pieces.add(piece=piece, score=0.0, type=type_)
+    for i in range(256 if kind == "bytes" else 0):
+        model.pieces.add(piece=f"<0x{i:02X}>", score=0.0, type=6)
+    known = {"".join(chance.choices("abcé", k=n)) for n in (1, 2, 2, 3, 3, 4) for _ in range(9)} | {"a", "b"}
+    for piece in sorted(known | {f"▁{p}" for p in known if len(p) < 3} | ({"▁"} if kind != "no blank" else set())):
+        model.pieces.add(piece=piece, score=-chance.uniform(2, 9), type=1)
+    path = tmp_path / "pieces.model"
+    path.write_bytes(model.SerializeToString())
+
+    texts = ["".join(chance.choices("aaabbbccé  中国人ｂﬁ\n", k=chance.randint(1, 40))) for _ in range(300)]
+    texts += ["", " ", "a中国人b", "中 国", None, texts[0]]
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, n_chars string")
+    found = token_counts.count_tokens(rows, str(path)).collect()
+    assert {r.doc_id: (r.n_chars, r.n_tokens) for r in found} == {
+        i: (len(t or ""), len(tokenizer.encode(t or ""))) for i, t in enumerate(texts)}
+    assert token_counts.count_tokens(rows.limit(0), str(path)).count() == 0
+
+
 def test_katz_shares_add_up_to_one(spark):
     texts = ["a b a b a c", "a b b", "c a b", "d e f g"]
     model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
