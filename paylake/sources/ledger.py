@@ -87,7 +87,8 @@ class Ledger:
 
     def with_stored(self, database: str, facts: Sequence[str]) -> "Ledger":
         """The same ledger, reading ``facts`` from the catalog of a curated refresh."""
-        return Ledger(self.spark, self.root, self.path_format, self.fmt, curated_database=database, curated_facts=facts)
+        stored = Ledger(self.spark, self.root, self.path_format, self.fmt, curated_database=database, curated_facts=facts)
+        return stored.with_tables(self.given)
 
     def _fact(self, name: str) -> DataFrame | None:
         if name not in self.curated_facts:
