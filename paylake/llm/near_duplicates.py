@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
@@ -27,8 +27,6 @@ SIMILARITY = 0.8
 #: 24 bands of 5 slots miss a pair at the limit once in 14,000 times.
 BANDS, SLOTS_PER_BAND = 24, 5
 SLOTS = BANDS * SLOTS_PER_BAND
-#: Members of a bucket that are paired in one place; larger buckets are dealt into blocks of this size.
-BLOCK = 1000
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -148,24 +146,59 @@ def _with_leaders(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
 
 
-def _between_classes(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs (a, b) of texts that share a bucket but no class yet, and are close enough in length to be similar.
+def _open_texts(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """(row, runs, label) of the texts that share a bucket with a text of another class.
 
-    Large buckets are dealt into blocks, and every two blocks meet in a place of their own,
-    so that no task has to pair a whole bucket.
+    In buckets of up to three members, all have met.
     """
     members = buckets.where("size > 3").join(labels.withColumnRenamed("node", "row"), "row", "left").select(
         "row", "runs", "band", F.coalesce("label", "row").alias("label"))
-    mixed = (members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
-             .where("low <> high").select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")))
-    dealt = members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
-    one = dealt.select("band", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"),
-                       "row", "runs", "label")
-    other = dealt.select("band", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"), F.col("block").alias("j"),
-                         F.col("row").alias("row2"), F.col("runs").alias("runs2"), F.col("label").alias("label2"))
-    # Bags share at most the weight of the lighter one.
-    near = F.least("runs", "runs2") >= SIMILARITY * F.greatest("runs", "runs2") - 1e-9
-    return (one.join(other, ["band", "i", "j"]).where(F.expr("label <> label2 and (i < j or row < row2)") & near)
+    mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return members.join(mixed, "band", "left_semi").select("row", "runs", "label").distinct()
+
+
+def _with_elements(texts: DataFrame) -> DataFrame:
+    """(row, runs, label, elements) of texts (row, runs, label, text).
+
+    A run of words that occurs three times in a text gives three elements, so that the
+    weight two bags share is the number of elements that their texts share.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in pieces(batches, "text"):
+            owner, gram, weight = _bags(split_words(part.column(3), ALNUM, lower=True))
+            time = np.arange(int(weight.sum())) - np.repeat(np.cumsum(weight) - weight, weight)
+            elements = mix(np.repeat(gram, weight) + time.astype(np.uint64) * _STEP)
+            order = np.argsort(np.repeat(owner, weight), kind="stable")
+            places = np.concatenate([[0], np.cumsum(np.bincount(owner, weight, part.num_rows))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:3], pa.ListArray.from_arrays(pa.array(places), pa.array(elements[order].view(np.int64)))],
+                ["row", "runs", "label", "elements"])
+
+    return texts.select("row", "runs", "label", "text").mapInArrow(run, "row long, runs long, label long, elements array<long>")
+
+
+def _between_classes(bags: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts of different classes that may be similar; no similar pair is missing.
+
+    Each text's elements are put in order, the rarest first. Two similar texts share an
+    element early in both orders, as what follows their first shared element bounds what
+    they share. So texts meet only by their early elements, of which most occur nowhere else.
+    """
+    spread = bags.select("row", "runs", "label", F.explode("elements").alias("element"))
+    shared = spread.groupBy("element").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("row")
+    # Elements of no other text come first; only their number matters.
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("texts", "element")) + 1
+    early = (spread.join(shared, "element").withColumn("left", left)
+             .where(F.col("left") >= SIMILARITY * F.col("runs") - 1e-9).drop("texts").checkpoint())
+    # The largest class of an element is only met by others, so its members need not meet each other.
+    largest = (early.groupBy("element", "label").agg(F.count("*").alias("texts"))
+               .groupBy("element").agg(F.max_by("label", F.struct("texts", "label")).alias("largest"), F.count("*").alias("classes"))
+               .where("classes > 1").drop("classes"))
+    early = early.join(largest, "element")
+    other = early.where("label <> largest").drop("largest").toDF("element", "row2", "runs2", "label2", "left2")
+    enough = F.least("left", "left2") * (1 + SIMILARITY) >= SIMILARITY * (F.col("runs") + F.col("runs2")) - 1e-9
+    return (early.join(other, "element").where(F.expr("label <> label2 and (label = largest or row < row2)") & enough)
             .select(F.least("row", "row2").alias("a"), F.greatest("row", "row2").alias("b")).distinct())
 
 
@@ -200,12 +233,15 @@ def _all_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
     """Links between similar texts, and the class label of every text that has one.
 
     Members of a bucket first meet its leaders, which joins most classes at a cost that
-    grows with the members. Then all that are still in different classes meet each other.
+    grows with the members. Texts that still share a bucket with another class then meet
+    where they share rare runs of words.
     """
     buckets = _buckets(texts).checkpoint()
     links = _linked(docs, _with_leaders(buckets).checkpoint())
     labels = connected_components(links)
-    pairs = _between_classes(buckets, labels).checkpoint()
+    open_texts = _open_texts(buckets, labels).checkpoint()
+    bags = _with_elements(docs.select("row", "text").join(broadcast_if_small(open_texts), "row")).checkpoint()
+    pairs = _between_classes(bags).checkpoint()
     if pairs.isEmpty():
         return links, labels
     found = _linked(docs, pairs)

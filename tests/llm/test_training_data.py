@@ -105,6 +105,19 @@ def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(spark):
     assert [r.class_id for r in found.orderBy("doc_id").collect()] == label
 
 
+def test_only_likely_pairs_of_a_bucket_meet(spark):
+    """Invented variants of one text share most words, but only two of them enough to be near duplicates."""
+    texts = []
+    for i in range(80):
+        words = prose(8, 300).split()
+        words[i % 20:300:24] = [f"w{i}x{k}" for k in range(len(words[i % 20:300:24]))]
+        texts.append(" ".join(words))
+    texts.append(texts[7] + " end")
+    rows = [(i, len(t.split()) - 4, i, t) for i, t in enumerate(texts)]
+    bags = near_duplicates._with_elements(spark.createDataFrame(rows, "row long, runs long, label long, text string"))
+    assert [tuple(r) for r in near_duplicates._between_classes(bags).collect()] == [(7, 80)]
+
+
 def test_signatures_estimate_weighted_overlap():
     runs, slots = np.arange(1, 301, dtype=np.uint64), []
     weights = np.array([np.where(np.arange(300) < 200, 4, 1), np.where(np.arange(300) < 200, 2, 3)])
