@@ -6,25 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Label every node that has a link with the smallest node it can reach.
 
     ``links`` has two columns of comparable ids, each pair once in either order.
-    Returns (node, label). Labels spread along the links and jump to the label of
-    their label, so the number of rounds grows with the logarithm of a chain's
-    length. Every round is written to the checkpoint folder.
+    ``known`` holds the labels (node, label) that earlier links gave; the result
+    then covers both. Returns (node, label).
+
+    Every label that has lower neighbours takes the lowest of them, and all nodes jump
+    to the label of their label. Links are then drawn between labels, and those within
+    one label go, so that few are left after the first rounds. The number of rounds
+    grows with the logarithm of a chain's length. Every round is written to the
+    checkpoint folder.
     """
-    a, b = links.columns
-    both = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
-    both = both.union(both.select("other", "node")).checkpoint()
-    labels = both.groupBy("node").agg(F.min("other").alias("label")).select(
-        "node", F.least("node", "label").alias("label")).checkpoint()
+    links = links.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
+    if known is not None:
+        labels = labels.join(known.toDF("node", "known"), "node", "full").select("node", F.coalesce("known", "label").alias("label"))
+    labels = labels.checkpoint()
+    if known is not None:
+        links = _between_labels(links, labels)
     while True:
-        near = (both.join(labels.select(F.col("node").alias("other"), F.col("label").alias("near")), "other")
-                .groupBy("node").agg(F.min("near").alias("near")))
-        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("far"))
-        moved = lower.join(jump, "label").select("node", "old", F.least("label", "far").alias("label")).checkpoint()
+        lowest = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("low"))
+        # Only a node that is its own label may move; any other would lose touch with its label.
+        free = F.when(F.col("node") == F.col("label"), F.col("low"))
+        hooked = labels.join(lowest, "node", "left").select(
+            "node", F.col("label").alias("old"), F.coalesce(free, "label").alias("label"))
+        moved = hooked.join(labels.toDF("label", "far"), "label").select("node", "old", F.col("far").alias("label")).checkpoint()
         labels = moved.select("node", "label")
         if moved.where("label <> old").isEmpty():
             return labels
+        links = _between_labels(links, labels)
+
+
+def _between_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links (a, b) drawn between the labels of their ends, the lower one first."""
+    return (links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b").where("label_a <> label_b")
+            .select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b")).distinct().checkpoint())

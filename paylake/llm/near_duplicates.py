@@ -247,8 +247,7 @@ def _all_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
     found = _linked(docs, pairs)
     if found.isEmpty():
         return links, labels
-    links = links.union(found)
-    return links, connected_components(links)
+    return links.union(found), connected_components(found, labels)
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm import (chat, decontamination, katz, mixing, near_duplicates, quality, queries, repeats, revisits,
                          sharding, token_counts)
+from paylake.llm.components import connected_components
 from paylake.llm.suffixes import suffix_array
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -105,6 +106,21 @@ def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(spark):
     assert [r.class_id for r in found.orderBy("doc_id").collect()] == label
 
 
+def test_components_of_chains_stars_and_random_links(spark):
+    chance = random.Random(4)
+    links = [(i, i + 1) for i in range(40)] + [(99, i) for i in range(50, 60)]
+    links += [tuple(chance.sample(range(100, 160), 2)) for _ in range(35)]
+    label = {n: n for link in links for n in link}
+    for a, b in links:
+        low, high = sorted((label[a], label[b]))
+        label = {n: low if x == high else x for n, x in label.items()}
+    table = spark.createDataFrame(links, "x long, y long").coalesce(1)
+    at_once = connected_components(table)
+    assert {r.node: r.label for r in at_once.collect()} == label
+    first, second = (spark.createDataFrame(links[k::2], "x long, y long").coalesce(1) for k in (0, 1))
+    assert {r.node: r.label for r in connected_components(second, connected_components(first)).collect()} == label
+
+
 def test_only_likely_pairs_of_a_bucket_meet(spark):
     """Invented variants of one text share most words, but only two of them enough to be near duplicates."""
     texts = []
