@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from paylake.plans import metrics, reports
+from paylake.plans import checks, metrics, reports
 from tests.ledger_builder import T0, att, tx, write_ledger
 
 
@@ -152,3 +152,26 @@ def test_currency_split_by_default_and_added_on_request(spark, tmp_root):
                         settlements=[st("SET_1", "MER_1", "2.00"), st("SET_2", "MER_2", "3.00")])
     assert metrics.platform_revenue(spark, root).count() == 2
     assert one(metrics.platform_revenue(spark, root, by_currency=False))[1] == Decimal("5.00")
+
+
+def test_missing_values_are_listed_by_row_and_column(spark, tmp_root):
+    root = write_ledger(spark, tmp_root,
+                        payment_transactions=[tx("TXN_1", "PI_1", "SUCCESS", customer=None, bank=None),
+                                              tx("TXN_2", None, None), tx("TXN_3", "PI_3", "FAILED")],
+                        payment_attempts=[att("ATT_1", None, "SUCCESS", latency=None)])
+    found = sorted((r.table_name, r.key_value, r.column_name) for r in checks.check_not_null(spark, root).collect())
+    # A bank and a latency may be missing.
+    assert found == [("payment_attempts", "ATT_1", "transaction_id"),
+                     ("payment_transactions", "TXN_1", "customer_id"),
+                     ("payment_transactions", "TXN_2", "payment_intent_id"),
+                     ("payment_transactions", "TXN_2", "transaction_status")]
+
+
+def test_gateways_are_ranked_by_their_slow_attempts(spark, tmp_root):
+    attempts = [att(f"ATT_{i}", "TXN_1", "SUCCESS", gateway="gw_a", latency=i) for i in range(1, 101)]
+    attempts += [att("ATT_B1", "TXN_1", "SUCCESS", gateway="gw_b", latency=500),
+                 att("ATT_B2", "TXN_1", "SUCCESS", gateway="gw_b", latency=None),
+                 att("ATT_C", "TXN_1", "FAILED", gateway="gw_c", latency=None)]
+    root = write_ledger(spark, tmp_root, payment_attempts=attempts)
+    assert [tuple(r) for r in metrics.gateway_latency_ranking(spark, root).collect()] == [
+        ("gw_b", 2, 500, 500.0, 500.0, 500.0), ("gw_a", 100, 51, 50.0, 95.0, 99.0), ("gw_c", 1, None, None, None, None)]
