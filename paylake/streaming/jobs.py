@@ -58,13 +58,14 @@ def _run_name(checkpoint: str) -> str:
 class VersionedMergeSink:
     """A ``foreachBatch`` sink keeping a keyed current-state table, merged on read.
 
-    Each batch writes only its own latest row per key; every ``compact_every``
-    batches these deltas are folded into a new base. A commit log
-    ``<target>/_commits`` numbers each step after its data is written. Readers take
-    the latest base plus the deltas after it and keep the greatest ``order`` per
-    key, so a batch costs work in proportion to its own size. Folders are named for
-    the checkpoint and batch: a replayed batch rewrites its own, and a new
-    checkpoint on an existing target adds to what is there.
+    Each batch writes only its own latest row per key. Every ``compact_every`` (at
+    least two) of these layers are folded into one of the next level, as many of those
+    into one of the level above, and so on: a change is rewritten once per level,
+    however large the table grows. A commit log ``<target>/_commits`` numbers each step
+    after its data is written. Readers take the layers that no later one has folded and
+    keep the greatest ``order`` per key. Folders are named for the checkpoint and batch:
+    a replayed batch rewrites its own, and a new checkpoint on an existing target adds
+    to what is there.
     """
 
     def __init__(self, target: str, keys: Sequence[str], order: Sequence[str],
@@ -72,38 +73,49 @@ class VersionedMergeSink:
         self.target = target.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
-        self.compact_every = max(1, compact_every)
+        self.compact_every = max(2, compact_every)
         self.run = _run_name(checkpoint)
 
     def _log(self, spark: SparkSession) -> DataFrame:
-        return _stored(spark, f"{self.target}/_commits", "seq bigint, name string, kind string")
+        """All steps. A base holds the steps from ``since`` up to its own; without one, all before it."""
+        return _stored(spark, f"{self.target}/_commits", "seq bigint, name string, kind string, level int, since bigint")
 
     def _steps(self, spark: SparkSession) -> list:
-        """The latest base and the deltas after it, at most ``compact_every`` of them."""
+        """The layers that make up the table, at most ``compact_every`` of each level."""
         log = self._log(spark)
-        base = log.where("kind = 'base'").agg(F.max("seq")).first()[0]
-        return log.where(F.col("seq") >= (0 if base is None else base)).orderBy("seq").collect()
+        folded = log.where("kind = 'base'").select(F.coalesce("since", F.lit(0)).alias("from"), F.col("seq").alias("to"))
+        level = F.coalesce("level", (F.col("kind") == "base").cast("int"))
+        return (log.join(F.broadcast(folded), (F.col("seq") >= F.col("from")) & (F.col("seq") < F.col("to")), "left_anti")
+                .withColumn("level", level).orderBy("seq").collect())
+
+    def _merged(self, spark: SparkSession, steps: list) -> DataFrame:
+        layers = [f"{self.target}/{s.kind}/{s.name}" for s in steps]
+        return latest_by(spark.read.parquet(*layers), self.keys, self.order)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The latest committed state, or None before the first commit."""
-        layers = [f"{self.target}/{s.kind}/{s.name}" for s in self._steps(spark)]
-        return latest_by(spark.read.parquet(*layers), self.keys, self.order) if layers else None
+        steps = self._steps(spark)
+        return self._merged(spark, steps) if steps else None
 
-    def _write(self, rows: DataFrame, name: str, kind: str) -> None:
+    def _write(self, rows: DataFrame, name: str, kind: str, level: int = 0, since: int | None = None) -> None:
         spark = rows.sparkSession
         rows.write.mode("overwrite").parquet(f"{self.target}/{kind}/{name}")
         log = self._log(spark)
         if log.where((F.col("name") == name) & (F.col("kind") == kind)).isEmpty():
             last = log.agg(F.max("seq")).first()[0]
-            spark.createDataFrame([(0 if last is None else last + 1, name, kind)], log.schema).write \
+            spark.createDataFrame([(0 if last is None else last + 1, name, kind, level, since)], log.schema).write \
                 .mode("append").parquet(f"{self.target}/_commits")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        name = f"{self.run}-{batch_id}"
+        spark, name = batch.sparkSession, f"{self.run}-{batch_id}"
         self._write(latest_by(batch, self.keys, self.order), name, "delta")
-        deltas = [s for s in self._steps(batch.sparkSession) if s.kind == "delta"]
-        if len(deltas) >= self.compact_every:
-            self._write(self.current(batch.sparkSession), name, "base")
+        while True:
+            steps = self._steps(spark)
+            level = steps[-1].level
+            equal = [s for s in steps if s.level == level]
+            if len(equal) < self.compact_every:
+                return
+            self._write(self._merged(spark, equal), f"{name}-{level + 1}", "base", level + 1, equal[0].seq)
 
 
 def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -256,6 +256,17 @@ def test_merge_sink_compacts_and_replays_idempotently(spark, tmp_root):
     assert [s.kind for s in sink._steps(spark)] == ["base"]
 
 
+def test_merge_sink_rewrites_a_change_once_per_level(spark, tmp_root):
+    sink = jobs.VersionedMergeSink(f"{tmp_root}/state", ["k"], ["v"], compact_every=2)
+    for i in range(9):
+        sink(spark.createDataFrame([(f"k{i}", i), ("all", i)], "k string, v long"), i)
+    assert [s.level for s in sink._steps(spark)] == [3, 0]
+    assert {tuple(r) for r in sink.current(spark).collect()} == {("all", 8), *((f"k{i}", i) for i in range(9))}
+    # Four pairs, two fours and one eight; folding all that came before each time would write more.
+    own = spark.read.parquet(f"{tmp_root}/state/base/*").where("k != 'all'")
+    assert own.count() == 8 * 3
+
+
 def test_refresh_lake_runs_every_step_from_the_raw_zone(spark, tmp_root):
     root = str(data_dir() / "odd")
     out = refresh.refresh_lake(spark, root, f"{tmp_root}/lake", database="curated_lake").collect()
