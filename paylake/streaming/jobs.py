@@ -129,9 +129,8 @@ def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int =
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _start(query_builder, checkpoint: str):
+    return query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def transaction_upsert(spark: SparkSession, root: str, target: str | None = None,
@@ -147,40 +146,64 @@ def transaction_upsert(spark: SparkSession, root: str, target: str | None = None
     schema = LEDGER_SCHEMAS["payment_transactions"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_transactions"), schema, files_per_batch)
     sink = VersionedMergeSink(target, ["transaction_id"], ["updated_at"], compact_every, checkpoint)
-    _run(src.writeStream.foreachBatch(sink), checkpoint)
+    _start(src.writeStream.foreachBatch(sink), checkpoint).awaitTermination()
     out = sink.current(spark)
     if out is None:
         return spark.createDataFrame([], schema)
     return out.select(*schema.fieldNames())
 
 
+#: Keys seen are kept on disk with a bounded share of memory, and a batch saves only those that it adds.
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+}
+
+
 class FirstDeliverySink:
-    """Appends the rows of each batch whose key was never stored before.
+    """Stores the first delivery of every key of a stream, each batch in a folder of its own.
 
-    Copies of a row have the same event time, so a batch is compared only with the
-    stored rows of its own days, however late it comes. Each batch has a folder named
-    for its checkpoint and number: a replayed batch replaces its own rows, and a new
-    checkpoint on an old table adds to it. ``summarise`` may turn the new rows into
-    a small table, which is stored beside them.
+    The stream's own state tells which keys came before, so a batch costs work in
+    proportion to its size. Folders are named for the checkpoint and batch: a replayed
+    batch replaces its own rows. A new checkpoint on an old table adds to it; only then
+    are batches compared with stored rows, those of the other checkpoints. ``summarise``
+    may turn the new rows into a small table, which is stored beside them.
     """
 
-    def __init__(self, target: str, checkpoint: str, schema, key: str, event_time: str, summarise=None):
+    def __init__(self, target: str, checkpoint: str, schema, key: str, summarise=None):
         self.rows, self.summaries = f"{target.rstrip('/')}/rows", f"{target.rstrip('/')}/summaries"
-        self.run = _run_name(checkpoint)
-        self.schema, self.key, self.event_time, self.summarise = schema, key, event_time, summarise
+        self.checkpoint, self.run = checkpoint, _run_name(checkpoint)
+        self.schema, self.key, self.summarise = schema, key, summarise
+        self.others: DataFrame | None = None
+
+    def ingest(self, stream: DataFrame) -> None:
+        """Store what the stream has to offer now."""
+        spark = stream.sparkSession
+        others = _stored(spark, self.rows, f"{self.key} string, batch string").where(~F.col("batch").startswith(self.run))
+        self.others = None if others.isEmpty() else others.select(self.key)
+        before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
+        try:
+            for name, value in _STATE_ON_DISK.items():
+                spark.conf.set(name, value)
+            # The query keeps the settings that it starts with.
+            query = _start(stream.dropDuplicates([self.key]).writeStream.foreachBatch(self), self.checkpoint)
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        query.awaitTermination()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, own = batch.sparkSession, f"{self.run}-{batch_id}"
-        day = F.to_date(self.event_time)
-        rows = batch.dropDuplicates([self.key]).withColumn("event_day", day)
-        days = [r[0] for r in rows.select("event_day").distinct().collect()]
-        layout = "event_day date, batch string"
-        stored = _stored(spark, self.rows, f"{self.key} string, {layout}").where(
-            F.col("event_day").isin(days) & (F.col("batch") != own))
-        path = f"{self.rows}/batch={own}"
-        rows.join(stored, self.key, "left_anti").write.mode("overwrite").partitionBy("event_day").parquet(path)
+        spark, own = batch.sparkSession, f"batch={self.run}-{batch_id}"
+        # One file per core rather than one per partition of the state.
+        rows = batch.coalesce(spark.sparkContext.defaultParallelism)
+        if self.others is not None:
+            rows = rows.join(self.others, self.key, "left_anti")
+        rows.write.mode("overwrite").parquet(f"{self.rows}/{own}")
         if self.summarise:
-            self.summarise(_stored(spark, path, self.schema)).write.mode("overwrite").parquet(f"{self.summaries}/batch={own}")
+            new = _stored(spark, f"{self.rows}/{own}", self.schema)
+            self.summarise(new).coalesce(1).write.mode("overwrite").parquet(f"{self.summaries}/{own}")
 
 
 def attempt_stream_ingest(spark: SparkSession, root: str, target: str | None = None,
@@ -194,8 +217,8 @@ def attempt_stream_ingest(spark: SparkSession, root: str, target: str | None = N
     checkpoint = checkpoint or f"{target}/checkpoint"
     schema = LEDGER_SCHEMAS["payment_attempts"]
     src = stream_table(spark, Ledger.of(spark, root).path("payment_attempts"), schema, files_per_batch)
-    sink = FirstDeliverySink(target, checkpoint, schema, "attempt_id", "attempted_at")
-    _run(src.writeStream.foreachBatch(sink), checkpoint)
+    sink = FirstDeliverySink(target, checkpoint, schema, "attempt_id")
+    sink.ingest(src)
     return _stored(spark, sink.rows, schema).select(*schema.fieldNames())
 
 
@@ -219,8 +242,8 @@ def gateway_health_stream(spark: SparkSession, root: str, target: str | None = N
             F.count("*").alias("attempts"), F.count_if(F.col("attempt_status") == "SUCCESS").alias("successes"),
             F.count_if(F.col("attempt_status") == "TIMEOUT").alias("timeouts"))
 
-    sink = FirstDeliverySink(target, checkpoint, schema, "attempt_id", "attempted_at", hourly)
-    _run(src.writeStream.foreachBatch(sink), checkpoint)
+    sink = FirstDeliverySink(target, checkpoint, schema, "attempt_id", hourly)
+    sink.ingest(src)
     counts = ["attempts", "successes", "timeouts"]
     parts = _stored(spark, sink.summaries, "gateway_provider string, window_start timestamp_ntz, attempts bigint, "
                                            "successes bigint, timeouts bigint")
