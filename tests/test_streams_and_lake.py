@@ -93,6 +93,18 @@ def test_attempts_in_stored_order_all_count_once(spark, tmp_root):
     assert health.agg(F.sum("attempts")).first()[0] == wanted
 
 
+def test_attempts_of_many_days_are_stored_in_few_files(spark, tmp_root):
+    feed, schema = f"{tmp_root}/ledger/payment_attempts.parquet", LEDGER_SCHEMAS["payment_attempts"]
+    rows_ = [att(f"ATT_{i}", f"TXN_{i}", "SUCCESS", at=T0 + dt.timedelta(days=i)) for i in range(90)]
+    for a in (0, 30):
+        spark.createDataFrame(rows_[a:a + 60], schema).coalesce(1).write.mode("append").parquet(feed)
+    out = jobs.attempt_stream_ingest(spark, f"{tmp_root}/ledger", f"{tmp_root}/a")
+    assert rows(out) == rows(spark.createDataFrame(rows_, schema))
+    assert len(out.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    # A new checkpoint on the same table is offered all rows again.
+    assert jobs.attempt_stream_ingest(spark, f"{tmp_root}/ledger", f"{tmp_root}/a", f"{tmp_root}/again").count() == 90
+
+
 def test_upsert_keeps_changes_under_a_new_checkpoint(spark, tmp_root):
     schema = LEDGER_SCHEMAS["payment_transactions"]
     for n, change in enumerate([tx("TXN_1", "PI_1", "PENDING"), tx("TXN_2", "PI_2", "FAILED")]):
