@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.lookups import broadcast_if_small
+from paylake.llm.lookups import BROADCAST_ROWS
 from paylake.llm.suffixes import repeated_starts
 from paylake.llm.words import mix, pieces, sliding, text_bytes
 from paylake.session import new_run_folder
@@ -140,7 +140,9 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = left.groupBy("row").agg(F.collect_list(F.struct("at", "width", "anchor", "kinds")).alias("parts")).checkpoint()
     cut = F.substring(F.col("text").cast("binary"), (F.col("part.at") + 1).cast("int"),
                       (F.col("part.width") + LENGTH - 1).cast("int"))
-    parts = (docs.join(broadcast_if_small(wanted), "row").select("row", "text", F.explode("parts").alias("part"))
+    # What is sent to every task grows with the stretches, however few texts hold them.
+    wanted = F.broadcast(wanted) if left.count() <= BROADCAST_ROWS else wanted.hint("merge")
+    parts = (docs.join(wanted, "row").select("row", "text", F.explode("parts").alias("part"))
              .select("row", "part.at", "part.anchor", "part.kinds", cut.alias("bytes"))).checkpoint()
     few = F.col("kinds") <= SHARD_STRETCHES
     size = parts.where(few).agg(F.sum(F.length("bytes"))).first()[0] or 0

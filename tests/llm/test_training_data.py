@@ -169,6 +169,12 @@ def test_repeats_equal_a_search_of_every_string(docs, monkeypatch, stretches):
     assert Counter((r.n_bytes, r.kept_sha256) for r in repeats.remove_repeats(docs).collect()) == wanted
 
 
+def test_repeats_are_found_when_their_places_are_too_many_to_broadcast(docs, monkeypatch):
+    found = Counter((r.n_bytes, r.kept_sha256) for r in repeats.remove_repeats(docs).collect())
+    monkeypatch.setattr(repeats, "BROADCAST_ROWS", 1)
+    assert Counter((r.n_bytes, r.kept_sha256) for r in repeats.remove_repeats(docs).collect()) == found
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     found = mixing.mix_sources(docs).toPandas()
     again = mixing.mix_sources(docs.repartition(5)).toPandas()
