@@ -3,6 +3,10 @@
 Vectors of hashed word counts are mostly zeros. Every text is stored as one row per
 bucket that it fills, and the cosine of two texts is a sum over the buckets they share.
 
+Pairs of a question and a text outnumber both tables by far. They are made, summed and
+ranked in the task that holds the text, and only its best ``k`` per question leave it.
+
+Where the questions are too many to be sent to every task, pairs have to be shuffled.
 Common buckets hold most rows and tell least. A question's rare buckets alone already
 give ``k`` texts of a certain similarity. Where all its most common buckets together
 cannot lift a text above that, they need not be searched: they are looked up afterwards,
@@ -20,6 +24,10 @@ from paylake.functions.text import hashed_terms
 RARE_ROWS = 20_000
 #: Up to so many pairs of a question and a posting, no bucket is worth skipping.
 FEW_PAIRS = 100_000_000
+#: Pairs of a question and a posting that one task may meet.
+TASK_PAIRS = 100_000_000
+#: Buckets of all questions together that may go to every task.
+BROADCAST_TERMS = 1_000_000
 #: Products of weights are summed as whole numbers of this unit, so that the order of summing
 #: does not matter and copies of a text tie exactly. The sum stays near one at most.
 UNIT = 2.0 ** -60
@@ -86,6 +94,15 @@ def _able_products(terms: DataFrame, postings: DataFrame, k: int, rare_rows: int
     return able.select("qid", "tie1", "tie2", "norm", "dot").union(_products(asked, postings, ["bucket", "tie1", "tie2"]))
 
 
+def _best_in_place(terms: DataFrame, postings: DataFrame, k: int, tasks: int) -> DataFrame:
+    """For each question and task, the summed products of the best ``k`` texts that the task holds."""
+    whole = postings.repartition(tasks, "tie1", "tie2")
+    order = Window.partitionBy("qid").orderBy(F.desc("score"), "tie1", "tie2")
+    return (_summed(_products(F.broadcast(terms), whole, ["bucket"])).withColumn("score", _score(F.col("dot")))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+            .select("qid", "tie1", "tie2", "norm", "dot"))
+
+
 def search_postings(questions: DataFrame, postings: DataFrame, k: int, dim: int, rare_rows: int = RARE_ROWS,
                     few_pairs: int = FEW_PAIRS) -> DataFrame:
     """The ``k`` texts most similar to each question by cosine.
@@ -98,8 +115,14 @@ def search_postings(questions: DataFrame, postings: DataFrame, k: int, dim: int,
     """
     terms = text_postings(questions.select("qid", "text"), "text", dim).select(
         "qid", "bucket", F.col("weight").alias("asked"), F.col("norm").alias("length"))
-    few = postings.count() * questions.count() <= few_pairs
-    products = _products(terms, postings, ["bucket"]) if few else _able_products(terms, postings, k, rare_rows)
+    pairs = postings.count() * questions.count()
+    if pairs <= few_pairs:
+        products = _products(terms, postings, ["bucket"])
+    elif terms.count() <= BROADCAST_TERMS:
+        cores = postings.sparkSession.sparkContext.defaultParallelism
+        products = _best_in_place(terms, postings, k, max(cores, pairs // TASK_PAIRS))
+    else:
+        products = _able_products(terms, postings, k, rare_rows)
 
     # The first texts of all, for questions that share a bucket with fewer than k.
     first = postings.select("tie1", "tie2", "norm").orderBy("tie1", "tie2").limit(2 * k * dim).distinct()
