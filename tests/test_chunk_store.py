@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake.functions.text import hash_embed, make_hash_encoder
+from paylake.operators import postings
 from paylake.operators.postings import search_postings, text_postings
 from paylake.operators.vectors import exact_top_k
 from paylake.plans import retrieval
@@ -58,6 +59,25 @@ def test_posting_lists_find_what_a_comparison_of_all_vectors_finds(invented, rar
     assert len({(r.qid, r.tie2) for r in got.values()}) == len(got)
 
 
+@pytest.mark.parametrize("rare_rows", [1, 300])
+def test_many_questions_find_the_same_texts(invented, monkeypatch, rare_rows):
+    texts, questions = invented
+    stored = text_postings(texts, "body", 64)
+    in_place = {tuple(r) for r in search_postings(questions, stored, 5, 64, rare_rows, 0).collect()}
+    monkeypatch.setattr(postings, "BROADCAST_TERMS", 0)
+    assert {tuple(r) for r in search_postings(questions, stored, 5, 64, rare_rows, 0).collect()} == in_place
+
+
+def test_pairs_of_questions_and_texts_are_summed_where_the_text_is(invented):
+    texts, questions = invented
+    terms = text_postings(questions, "text", 64).withColumnRenamed("weight", "asked").drop("norm")
+    best = postings._best_in_place(terms, text_postings(texts, "body", 64), 5, 3)
+    assert best.count() <= 63 * 5
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    # One shuffle deals the postings, the other brings the best texts of each question together.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Partial" in plan
+
+
 def test_questions_get_five_texts_even_if_they_share_words_with_fewer(spark):
     texts = spark.createDataFrame([("a", i, t) for i, t in enumerate(["x y", "z", "x", "q", "r s", "...", "z z"])],
                                   "tie1 string, tie2 long, body string")
