@@ -10,8 +10,9 @@ second shuffle, where a window picks the final ranks.
 
 Approximate search is an inverted file: some items, drawn by hash, act as cell
 centres for all others; each query meets only the members of its nearest cells
-and ranks them with the same exact kernel. Members and queries of a cell are
-split into blocks, so neither a dominant cell nor a popular one lands in one task.
+and ranks them with the same exact kernel. Cells travel in packs, so that a query is
+sent once per pack and not once per cell; packs and queries are split into blocks, so
+neither a dominant cell nor a popular one lands in one task.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Rows per block and side in one similarity group.
+#: Rows per block and side in one similarity group, at least. Large tables have larger
+#: blocks, as every vector is sent once per block of the other side.
 BLOCK_ROWS = 2048
+#: Bytes of vectors in a block, at most.
+BLOCK_BYTES = 8 << 20
 #: Share of all items that each query meets by default. Vectors without cluster
 #: structure need three quarters for 0.9 recall at k = 5; clustered embeddings
 #: reach it with far fewer, so callers pass ``n_probe``.
@@ -59,47 +63,66 @@ def _local_top_k(k: int, exclude_self: bool):
                              "tie2": np.array([], dtype=np.int64),
                              "similarity": np.array([], dtype=np.float64)})
 
+    def units(vectors: pd.Series) -> np.ndarray:
+        m = np.vstack(vectors.to_numpy()).astype(np.float64)
+        return m / np.linalg.norm(m, axis=1, keepdims=True)
+
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == 0]
-        it = pdf[pdf["role"] == 1]
-        out = []
-        if len(q) == 0 or len(it) == 0:
-            return _no_candidates()
-        for dim, qg in q.groupby("dim"):
-            ig = it[it["dim"] == dim]
-            if len(ig) == 0:
+        every, out = pdf[pdf["role"] == 1], []
+        for dim, asked in pdf[pdf["role"] == 0].groupby("dim"):
+            items = every[every["dim"] == dim]
+            if len(items) == 0:
                 continue
-            qm = np.vstack(qg["vec"].to_numpy()).astype(np.float64)
-            im = np.vstack(ig["vec"].to_numpy()).astype(np.float64)
-            qm /= np.linalg.norm(qm, axis=1, keepdims=True)
-            im /= np.linalg.norm(im, axis=1, keepdims=True)
-            # Copies share one column, so that rounding can't rank one above another.
-            distinct, copy_of = np.unique(im, axis=0, return_inverse=True)
-            sims = (qm @ distinct.T)[:, copy_of.reshape(-1)]
-            tie1 = ig["tie1"].to_numpy(dtype=object)
-            tie2 = ig["tie2"].to_numpy()
-            qids = qg["qid"].to_numpy()
-            if exclude_self:
-                sims[qids[:, None] == tie2[None, :]] = -np.inf
-            # Items in tie order once, so a stable sort on similarity keeps ties in order.
-            order = np.lexsort((tie2, tie1.astype(str)))
-            sims, tie1, tie2, im = sims[:, order], tie1[order], tie2[order], im[order]
-            kk = min(k, sims.shape[1])
-            top = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
-            picked = np.take_along_axis(sims, top, axis=1)
-            keep = np.isfinite(picked)
-            rows = np.repeat(np.arange(len(qids)), kk).reshape(-1, kk)[keep]
-            cols = top[keep]
-            # Summed in one order whatever the block, so that copies tie across blocks too.
-            exact = (qm[rows] * im[cols]).sum(axis=1)
-            out.append(pd.DataFrame({"qid": qids[rows], "tie1": tie1[cols], "tie2": tie2[cols],
-                                     "similarity": exact}))
-        if not out:
-            return _no_candidates()
-        return pd.concat(out, ignore_index=True)
+            items = items.iloc[np.lexsort((items["tie2"], items["tie1"].to_numpy(dtype=object).astype(str)))]
+            im = units(items["vec"])
+            # Of equal vectors only the first can be among the best, and one more if a query skips itself.
+            copies = pd.DataFrame({"copy": np.unique(im, axis=0, return_inverse=True)[1].reshape(-1),
+                                   "cell": items["cell"].to_numpy(np.int64), "id": items["tie2"].to_numpy()})
+            seen = (~copies.duplicated()).groupby([copies["copy"], copies["cell"]]).cumsum().to_numpy()
+            items, im = items[seen <= k + 1], im[seen <= k + 1]
+            cell, tie1, tie2 = items["cell"].to_numpy(np.int64), items["tie1"].to_numpy(), items["tie2"].to_numpy()
+            members = [(c, np.flatnonzero(cell == c)) for c in np.unique(cell)]
+            for start in range(0, len(asked), 1024):
+                part = asked.iloc[start:start + 1024]
+                qm, qids = units(part["vec"]), part["qid"].to_numpy()
+                wanted = np.unpackbits(np.vstack([np.frombuffer(x, np.uint8) for x in part["cells"]]), axis=1)
+                least, pairs = np.full(len(part), -np.inf), []
+                for tile in ((c, at[a:a + 4096]) for c, at in members for a in range(0, len(at), 4096)):
+                    rows, cols = np.flatnonzero(wanted[:, tile[0]]), tile[1]
+                    sims = qm[rows] @ im[cols].T
+                    fresh = np.isneginf(least[rows])
+                    if fresh.any() and len(cols) >= k:
+                        known = sims[fresh]
+                        if exclude_self:
+                            known[qids[rows[fresh]][:, None] == tie2[cols]] = -np.inf
+                        # A little less than the k-th best so far, as rounding differs from block to block.
+                        least[rows[fresh]] = np.partition(known, -k, axis=1)[:, -k] - 1e-9
+                    r, c = np.nonzero(sims >= least[rows][:, None])
+                    pairs.append((rows[r], cols[c]))
+                rows, cols = (np.concatenate(x) for x in zip(*pairs))
+                if exclude_self:
+                    other = qids[rows] != tie2[cols]
+                    rows, cols = rows[other], cols[other]
+                # Summed in one order whatever the block, so that copies tie everywhere.
+                exact = (qm[rows] * im[cols]).sum(axis=1)
+                order = np.lexsort((cols, -exact, rows))
+                rows, cols, exact = rows[order], cols[order], exact[order]
+                best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+                out.append(pd.DataFrame({"qid": qids[rows[best]], "tie1": tie1[cols[best]], "tie2": tie2[cols[best]],
+                                         "similarity": exact[best]}))
+        return pd.concat(out, ignore_index=True) if out else _no_candidates()
     return kernel
 
 
+def _blocks(vectors: DataFrame, block_rows: int | None) -> int:
+    """Into how many blocks to deal the vectors: few, but enough to keep all cores busy."""
+    rows, dim = vectors.agg(F.count("*"), F.max("dim")).first()
+    if block_rows or not rows:
+        return max(1, math.ceil(rows / (block_rows or 1)))
+    busy = math.ceil(math.sqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism))
+    return max(math.ceil(rows / max(1, BLOCK_BYTES // (4 * dim))), min(math.ceil(rows / BLOCK_ROWS), busy))
+
+
 def _affinity(vectors: pd.Series, centers: np.ndarray) -> np.ndarray:
     """Dot product of every vector's direction with every centre."""
     m = np.vstack(vectors.to_numpy()).astype(np.float64)
@@ -136,8 +159,12 @@ def _assign(centers: dict[int, np.ndarray]):
     return run
 
 
-def _probe(centers: dict[int, np.ndarray], sizes: dict[int, np.ndarray], n_probe: int | None, k: int):
-    """Each query with its nearest cells: ``n_probe`` or a share of all items, and always over ``k`` items."""
+def _probe(centers: dict[int, np.ndarray], sizes: dict[int, np.ndarray], packs: dict[int, list[int]],
+           n_probe: int | None, k: int):
+    """Each query with its nearest cells: ``n_probe`` or a share of all items, and always over ``k`` items.
+
+    One row per pack of cells that it meets; ``cells`` has a bit for each cell of the pack.
+    """
     def run(batches):
         for pdf in batches:
             for dim, part in pdf[pdf["dim"].isin(list(centers))].groupby("dim"):
@@ -145,7 +172,11 @@ def _probe(centers: dict[int, np.ndarray], sizes: dict[int, np.ndarray], n_probe
                 met = np.cumsum(sizes[dim][near], axis=1)
                 wanted = k + 1 if n_probe else max(k + 1, PROBE_SHARE * sizes[dim].sum())
                 count = np.maximum((met < wanted).sum(axis=1) + 1, n_probe or 1)
-                yield part.assign(cells=[row[:c].astype(np.int32) for row, c in zip(near, count)])
+                chosen = np.zeros(near.shape, bool)
+                np.put_along_axis(chosen, near, np.arange(near.shape[1]) < count[:, None], axis=1)
+                for pack, (a, b) in enumerate(zip(packs[dim], packs[dim][1:])):
+                    some = chosen[:, a:b].any(axis=1)
+                    yield part[some].assign(pack=pack, cells=[x.tobytes() for x in np.packbits(chosen[some, a:b], axis=1)])
     return run
 
 
@@ -155,7 +186,7 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
 
 
 def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
-                exclude_self: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                exclude_self: bool = False, block_rows: int | None = None) -> DataFrame:
     """Exact cosine top-k of every query among items.
 
     ``queries``: ``qid`` bigint, ``vec`` array. ``items``: ``tie1`` string,
@@ -166,16 +197,17 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
     """
     q = usable_vectors(queries, "vec")
     it = usable_vectors(items, "vec")
-    nq = max(1, math.ceil(q.count() / block_rows))
-    ni = max(1, math.ceil(it.count() / block_rows))
+    nq, ni = _blocks(q, block_rows), _blocks(it, block_rows)
     qs = q.select(F.lit(0).alias("role"), F.col("qid").cast("long"),
                   F.lit(None).cast("string").alias("tie1"), F.lit(None).cast("long").alias("tie2"),
                   F.col("vec").cast("array<float>").alias("vec"), "dim",
+                  F.lit(None).cast("int").alias("cell"), F.lit(b"\x80").alias("cells"),
                   F.pmod(F.xxhash64("qid"), F.lit(nq)).alias("qb"),
                   F.explode(F.sequence(F.lit(0), F.lit(ni - 1))).alias("ib"))
     its = it.select(F.lit(1).alias("role"), F.lit(None).cast("long").alias("qid"),
                     F.col("tie1").cast("string"), F.col("tie2").cast("long"),
                     F.col("vec").cast("array<float>").alias("vec"), "dim",
+                    F.lit(0).alias("cell"), F.lit(None).cast("binary").alias("cells"),
                     F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"),
                     F.pmod(F.xxhash64("tie1", "tie2"), F.lit(ni)).alias("ib"))
     cands = (qs.unionByName(its).groupBy("qb", "ib")
@@ -184,7 +216,7 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int,
 
 
 def ivf_top_k(vectors: DataFrame, k: int, n_cells: int | None = None, n_probe: int | None = None,
-              block_rows: int = BLOCK_ROWS) -> DataFrame:
+              block_rows: int | None = None) -> DataFrame:
     """Approximate cosine top-k of every vector among the others (inverted file).
 
     ``vectors``: ``qid`` bigint and ``vec``. Returns ``qid, tie1, tie2`` (the
@@ -196,7 +228,7 @@ def ivf_top_k(vectors: DataFrame, k: int, n_cells: int | None = None, n_probe: i
 
 def ivf_search(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool = False,
                n_cells: int | None = None, n_probe: int | None = None,
-               block_rows: int = BLOCK_ROWS) -> DataFrame:
+               block_rows: int | None = None) -> DataFrame:
     """Approximate cosine top-k of every query among items, without comparing every pair.
 
     Inputs and output are those of :func:`exact_top_k`. Each dimension has its
@@ -221,24 +253,28 @@ def ivf_search(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool
         sizes[r["dim"]][r["cell"]] = r["size"]
         mean = r["middle"].toArray()
         middles[r["dim"]][r["cell"]] = mean / (np.linalg.norm(mean) or 1.0)
-    probes = q.mapInPandas(_probe(middles, sizes, n_probe, k), "qid long, vec array<float>, dim int, cells array<int>")
-    # Every group holds one block of a cell's members and one of all queries.
-    query_blocks = max(1, math.ceil(q.count() / block_rows))
-    blocks = {(dim, cell): math.ceil(n / block_rows) for dim, s in sizes.items()
-              for cell, n in enumerate(s.tolist()) if n > block_rows}
-    split = F.lit(1)
-    if blocks:
-        known = F.create_map(*[F.lit(x) for (dim, cell), n in blocks.items() for x in (f"{dim}/{cell}", n)])
-        split = F.coalesce(F.try_element_at(known, F.concat_ws("/", "dim", "cell")), F.lit(1))
-    members = assigned.select(
-        F.lit(1).alias("role"), F.lit(None).cast("long").alias("qid"), "tie1", "tie2", "vec", "dim", "cell",
-        F.pmod(F.xxhash64("tie1", "tie2"), split).cast("int").alias("ib"),
+    # Neighbouring cells that hold about one block of items together make a pack; a large cell has several blocks.
+    query_blocks, item_blocks = _blocks(q, block_rows), _blocks(it, block_rows)
+    rows = max(1, math.ceil(sum(s.sum() for s in sizes.values()) / item_blocks))
+    packs, place = {}, []
+    for dim, s in sizes.items():
+        pack_of = np.unique((np.cumsum(s) - s) // rows, return_inverse=True)[1]
+        packs[dim] = [*np.searchsorted(pack_of, np.arange(pack_of[-1] + 1)).tolist(), len(s)]
+        for pack, (a, b) in enumerate(zip(packs[dim], packs[dim][1:])):
+            split = max(1, round(s[a:b].sum() / rows))
+            place += [(dim, cell, pack, cell - a, split) for cell in range(a, b)]
+    places = F.broadcast(it.sparkSession.createDataFrame(place, "dim int, at int, pack int, cell int, split int"))
+    members = assigned.withColumnRenamed("cell", "at").join(places, ["dim", "at"]).select(
+        F.lit(1).alias("role"), F.lit(None).cast("long").alias("qid"), "tie1", "tie2", "vec", "dim", "pack", "cell",
+        F.lit(None).cast("binary").alias("cells"), F.pmod(F.xxhash64("tie1", "tie2"), "split").cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"))
-    qs = probes.select("qid", "vec", "dim", F.explode("cells").alias("cell")).select(
+    probes = q.mapInPandas(_probe(middles, sizes, packs, n_probe, k),
+                           "qid long, vec array<float>, dim int, pack int, cells binary")
+    qs = probes.join(F.broadcast(places.select("dim", "pack", "split").distinct()), ["dim", "pack"]).select(
         F.lit(0).alias("role"), "qid", F.lit(None).cast("string").alias("tie1"),
-        F.lit(None).cast("long").alias("tie2"), "vec", "dim", "cell",
-        F.explode(F.sequence(F.lit(0), split - 1)).alias("ib"),
+        F.lit(None).cast("long").alias("tie2"), "vec", "dim", "pack", F.lit(None).cast("int").alias("cell"), "cells",
+        F.explode(F.sequence(F.lit(0), F.col("split") - 1)).alias("ib"),
         F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).cast("int").alias("qb"))
-    cands = (qs.unionByName(members).groupBy("dim", "cell", "ib", "qb")
+    cands = (qs.unionByName(members).groupBy("dim", "pack", "ib", "qb")
              .applyInPandas(_local_top_k(k, exclude_self), _CAND_SCHEMA))
     return _rank(cands, k)
