@@ -3,8 +3,9 @@
 Vectors of hashed word counts are mostly zeros. Every text is stored as one row per
 bucket that it fills, and the cosine of two texts is a sum over the buckets they share.
 
-Pairs of a question and a text outnumber both tables by far. They are made, summed and
-ranked in the task that holds the text, and only its best ``k`` per question leave it.
+Pairs of a question and a text outnumber both tables by far. They never become rows: the
+task that holds the texts multiplies blocks of them with blocks of questions, and only
+what can be among the best ``k`` of a question leaves it.
 
 Where the questions are too many to be sent to every task, pairs have to be shuffled.
 Common buckets hold most rows and tell least. A question's rare buckets alone already
@@ -15,6 +16,13 @@ only for the texts found by the others. The result is the same as with all bucke
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +32,10 @@ from paylake.functions.text import hashed_terms
 RARE_ROWS = 20_000
 #: Up to so many pairs of a question and a posting, no bucket is worth skipping.
 FEW_PAIRS = 100_000_000
-#: Pairs of a question and a posting that one task may meet.
-TASK_PAIRS = 100_000_000
+#: Postings that one task holds, about.
+TASK_POSTINGS = 1_000_000
+#: Numbers in a block of texts or questions, at most.
+BLOCK_CELLS = 1 << 23
 #: Buckets of all questions together that may go to every task.
 BROADCAST_TERMS = 1_000_000
 #: Products of weights are summed as whole numbers of this unit, so that the order of summing
@@ -94,12 +104,66 @@ def _able_products(terms: DataFrame, postings: DataFrame, k: int, rare_rows: int
     return able.select("qid", "tie1", "tie2", "norm", "dot").union(_products(asked, postings, ["bucket", "tie1", "tie2"]))
 
 
+def _matches(asked: Broadcast, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For texts (tie1, tie2, norm, terms), the summed products of all that can be among the best ``k`` of a question.
+
+    Texts and questions meet block by block as matrices over the buckets that are asked for.
+    Of a question's pairs only those leave a block that reach its ``k``-th best score so far.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        qids, owner, bucket, weight = asked.value
+        used, place = np.unique(bucket, return_inverse=True)
+        if not len(used):
+            return
+        rows, most = max(1, BLOCK_CELLS // len(used)), max(1, min(512, BLOCK_CELLS // len(used)))
+        least = np.zeros(len(qids))
+        for part in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
+            part = part.take(pc.sort_indices(part, sort_keys=[("tie1", "ascending"), ("tie2", "ascending")], null_placement="at_start"))
+            terms = part.column("terms")
+            text = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy(zero_copy_only=False))
+            found, value = (c.to_numpy(zero_copy_only=False) for c in terms.flatten().flatten())
+            at = np.minimum(np.searchsorted(used, found), len(used) - 1)
+            hit = used[at] == found
+            held = np.zeros((len(terms), len(used)))
+            np.add.at(held, (text[hit], at[hit]), value[hit])
+            # Equal texts have equal scores, so only the first k of them can be among the best.
+            copies = pd.DataFrame({"row": [x.tobytes() for x in held], "norm": part.column("norm").to_numpy()})
+            first = np.flatnonzero(copies.groupby(["row", "norm"]).cumcount() < k)
+            part, held = part.take(pa.array(first)), held[first]
+            norm = part.column("norm").to_numpy()
+            for start in range(0, len(qids), most):
+                a, b = np.searchsorted(owner, [start, start + most])
+                wanted = np.zeros((min(most, len(qids) - start), len(used)))
+                np.add.at(wanted, (owner[a:b] - start, place[a:b]), weight[a:b])
+                scores = wanted @ held.T / norm
+                limit = least[start:start + most]
+                if len(norm) >= k:
+                    # A little less than the k-th best, as these sums are rounded.
+                    np.maximum(limit, np.partition(scores, -k, axis=1)[:, -k] * (1 - 1e-9), out=limit)
+                q, t = np.nonzero((scores >= limit[:, None]) & (scores > 0))
+                step = max(1, BLOCK_CELLS // 4 // len(used))
+                dots = [(wanted[q[i:i + step]] * held[t[i:i + step]] / UNIT).astype(np.int64).sum(axis=1) for i in range(0, len(q), step)]
+                texts = part.take(pa.array(t))
+                yield pa.RecordBatch.from_arrays(
+                    [qids.take(pa.array(q + start)), *(texts.column(c) for c in ("tie1", "tie2", "norm")),
+                     pa.array(np.concatenate([np.zeros(0, np.int64), *dots]))], ["qid", "tie1", "tie2", "norm", "dot"])
+    return run
+
+
 def _best_in_place(terms: DataFrame, postings: DataFrame, k: int, tasks: int) -> DataFrame:
-    """For each question and task, the summed products of the best ``k`` texts that the task holds."""
-    whole = postings.repartition(tasks, "tie1", "tie2")
+    """For each question, the summed products of its best ``k`` texts, found in the tasks that hold the texts."""
+    questions = terms.where("qid is not null").select("qid", "bucket", "asked").toArrow().combine_chunks()
+    qids = pc.unique(questions.column("qid"))
+    owner = pc.index_in(questions.column("qid"), qids).to_numpy()
+    order = np.argsort(owner, kind="stable")
+    columns = (questions.column(c).to_numpy()[order] for c in ("bucket", "asked"))
+    asked = postings.sparkSession.sparkContext.broadcast((qids, owner[order], *columns))
+    kinds = {f.name: f.dataType.simpleString() for f in [*terms.schema, *postings.schema]}
+    texts = (postings.repartition(tasks, "tie1", "tie2").groupBy("tie1", "tie2", "norm")
+             .agg(F.collect_list(F.struct("bucket", "weight")).alias("terms")))
     order = Window.partitionBy("qid").orderBy(F.desc("score"), "tie1", "tie2")
-    return (_summed(_products(F.broadcast(terms), whole, ["bucket"])).withColumn("score", _score(F.col("dot")))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return (texts.mapInArrow(_matches(asked, k), ", ".join(f"{c} {kinds[c]}" for c in ("qid", "tie1", "tie2", "norm")) + ", dot long")
+            .withColumn("score", _score(F.col("dot"))).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
             .select("qid", "tie1", "tie2", "norm", "dot"))
 
 
@@ -115,12 +179,13 @@ def search_postings(questions: DataFrame, postings: DataFrame, k: int, dim: int,
     """
     terms = text_postings(questions.select("qid", "text"), "text", dim).select(
         "qid", "bucket", F.col("weight").alias("asked"), F.col("norm").alias("length"))
-    pairs = postings.count() * questions.count()
+    rows = postings.count()
+    pairs = rows * questions.count()
     if pairs <= few_pairs:
         products = _products(terms, postings, ["bucket"])
     elif terms.count() <= BROADCAST_TERMS:
         cores = postings.sparkSession.sparkContext.defaultParallelism
-        products = _best_in_place(terms, postings, k, max(cores, pairs // TASK_PAIRS))
+        products = _best_in_place(terms, postings, k, max(cores, rows // TASK_POSTINGS))
     else:
         products = _able_products(terms, postings, k, rare_rows)
 

@@ -78,6 +78,18 @@ def test_pairs_of_questions_and_texts_are_summed_where_the_text_is(invented):
     assert plan.count("Exchange hashpartitioning") == 2 and "Partial" in plan
 
 
+def test_pairs_of_questions_and_texts_never_become_rows(invented, monkeypatch):
+    texts, questions = invented
+    terms = text_postings(questions, "text", 64).withColumnRenamed("weight", "asked").drop("norm")
+    stored = text_postings(texts, "body", 64)
+    best = postings._best_in_place(terms, stored, 5, 3)
+    assert "Join" not in best._jdf.queryExecution().executedPlan().toString()
+    # Blocks of a few texts and questions give the same as one block.
+    monkeypatch.setattr(postings, "BLOCK_CELLS", 700)
+    small = postings._best_in_place(terms, stored, 5, 3)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, best.collect()))
+
+
 def test_questions_get_five_texts_even_if_they_share_words_with_fewer(spark):
     texts = spark.createDataFrame([("a", i, t) for i, t in enumerate(["x y", "z", "x", "q", "r s", "...", "z z"])],
                                   "tie1 string, tie2 long, body string")
