@@ -183,9 +183,12 @@ class FirstDeliverySink:
         spark = stream.sparkSession
         others = _stored(spark, self.rows, f"{self.key} string, batch string").where(~F.col("batch").startswith(self.run))
         self.others = None if others.isEmpty() else others.select(self.key)
-        before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
+        # Every task reports on every part of the state after each batch. So the state has as many
+        # parts as can be worked on at once, however many other shuffles have.
+        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
-            for name, value in _STATE_ON_DISK.items():
+            for name, value in settings.items():
                 spark.conf.set(name, value)
             # The query keeps the settings that it starts with.
             query = _start(stream.dropDuplicates([self.key]).writeStream.foreachBatch(self), self.checkpoint)

@@ -326,3 +326,15 @@ def test_catalog_jobs_use_the_registered_tables(spark, tmp_root):
     assert spark.table("curated.fact_transactions").inputFiles() == built
     other = write_ledger(spark, f"{tmp_root}/other")
     assert refresh.sql_over_star(spark, other).count() == 0
+
+
+def test_state_of_seen_attempts_has_a_part_per_core_whatever_other_shuffles_have(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        jobs.attempt_stream_ingest(spark, str(data_dir() / "sf0.001"), str(tmp_path / "t"), str(tmp_path / "c")).count()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "c/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
