@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 #: Rows per block and side in one similarity group, at least. Large tables have larger
 #: blocks, as every vector is sent once per block of the other side.
 BLOCK_ROWS = 2048
-#: Bytes of vectors in a block, at most.
-BLOCK_BYTES = 8 << 20
+#: Bytes of vectors in a block, at most. While the blocks that keep all cores busy hold the table, the
+#: bytes shuffled grow as it does; beyond, with its square. A task with full blocks takes some 550 MB.
+BLOCK_BYTES = 32 << 20
 #: Share of all items that each query meets by default. Vectors without cluster
 #: structure need three quarters for 0.9 recall at k = 5; clustered embeddings
 #: reach it with far fewer, so callers pass ``n_probe``.
@@ -65,7 +66,8 @@ def _local_top_k(k: int, exclude_self: bool):
 
     def units(vectors: pd.Series) -> np.ndarray:
         m = np.vstack(vectors.to_numpy()).astype(np.float64)
-        return m / np.linalg.norm(m, axis=1, keepdims=True)
+        m /= np.linalg.norm(m, axis=1, keepdims=True)
+        return m
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         every, out = pdf[pdf["role"] == 1], []
