@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +40,15 @@ def may_contain(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys the table behind the bitmap may have; all others it lacks."""
     slot = keys >> np.uint64(64 - 6 - int(len(bitmap)).bit_length() + 1)
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def keep_likely(table: DataFrame, column: str, bitmap: np.ndarray) -> DataFrame:
+    """The rows of ``table`` whose hashed key in ``column`` the table behind the bitmap may have."""
+    shared = table.sparkSession.sparkContext.broadcast(bitmap)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(batch.schema.get_field_index(column)).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_contain(shared.value, keys)))
+
+    return table.mapInArrow(run, table.schema)

@@ -175,6 +175,16 @@ def test_repeats_are_found_when_their_places_are_too_many_to_broadcast(docs, mon
     assert Counter((r.n_bytes, r.kept_sha256) for r in repeats.remove_repeats(docs).collect()) == found
 
 
+def test_texts_are_not_shuffled_for_few_repeats(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     found = mixing.mix_sources(docs).toPandas()
     again = mixing.mix_sources(docs.repartition(5)).toPandas()
