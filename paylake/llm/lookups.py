@@ -14,7 +14,7 @@ BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a checkpointed table for broadcast if it has at most ``rows`` rows.
+    """Mark a stored table for broadcast if it has at most ``rows`` rows.
 
     The other side of the join is then not shuffled. Beyond the limit, Spark joins
     by sorting and splits skewed partitions.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from paylake.llm.components import connected_components
 from paylake.llm.lookups import broadcast_if_small
 from paylake.llm.words import ALNUM, Words, mix, pieces, split_words
+from paylake.session import stored
 
 SHINGLE = 5
 #: Links join bags whose shared weight is at least this share of their joint weight.
@@ -189,8 +190,8 @@ def _between_classes(bags: DataFrame) -> DataFrame:
     own = Window.partitionBy("row")
     # Elements of no other text come first; only their number matters.
     left = F.count("*").over(own) - F.row_number().over(own.orderBy("texts", "element")) + 1
-    early = (spread.join(shared, "element").withColumn("left", left)
-             .where(F.col("left") >= SIMILARITY * F.col("runs") - 1e-9).drop("texts").checkpoint())
+    early = stored(spread.join(shared, "element").withColumn("left", left)
+                   .where(F.col("left") >= SIMILARITY * F.col("runs") - 1e-9).drop("texts"))
     # The largest class of an element is only met by others, so its members need not meet each other.
     largest = (early.groupBy("element", "label").agg(F.count("*").alias("texts"))
                .groupBy("element").agg(F.max_by("label", F.struct("texts", "label")).alias("largest"), F.count("*").alias("classes"))
@@ -222,11 +223,11 @@ def _similar(pairs: DataFrame) -> DataFrame:
 
 
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Of the checkpointed pairs (a, b) of rows, those whose texts are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().checkpoint()
-    bodies = docs.select("row", "text").join(broadcast_if_small(wanted), "row").checkpoint()
-    return _similar(pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-                    .select("a", "b", "text_a", "text_b")).checkpoint()
+    """Of the stored pairs (a, b) of rows, those whose texts are similar."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
+    bodies = stored(docs.select("row", "text").join(broadcast_if_small(wanted), "row"))
+    return stored(_similar(pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+                           .select("a", "b", "text_a", "text_b")))
 
 
 def _all_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -236,12 +237,12 @@ def _all_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
     grows with the members. Texts that still share a bucket with another class then meet
     where they share rare runs of words.
     """
-    buckets = _buckets(texts).checkpoint()
-    links = _linked(docs, _with_leaders(buckets).checkpoint())
+    buckets = stored(_buckets(texts))
+    links = _linked(docs, stored(_with_leaders(buckets)))
     labels = connected_components(links)
-    open_texts = _open_texts(buckets, labels).checkpoint()
-    bags = _with_elements(docs.select("row", "text").join(broadcast_if_small(open_texts), "row")).checkpoint()
-    pairs = _between_classes(bags).checkpoint()
+    open_texts = stored(_open_texts(buckets, labels))
+    bags = stored(_with_elements(docs.select("row", "text").join(broadcast_if_small(open_texts), "row")))
+    pairs = stored(_between_classes(bags))
     if pairs.isEmpty():
         return links, labels
     found = _linked(docs, pairs)
@@ -252,10 +253,10 @@ def _all_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Signed documents, and for every distinct text (key) its class: smallest id and row, size, links of the text."""
-    signed = _sign(docs).checkpoint()
+    signed = stored(_sign(docs))
     texts = signed.groupBy("key").agg(F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("runs").alias("runs"),
                                       F.min(F.struct("id", "row")).alias("best"), F.count("*").alias("copies"))
-    texts = texts.checkpoint()
+    texts = stored(texts)
     links, labels = _all_links(docs, texts)
     degree = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg(F.count("*").alias("n_links"))
     grouped = (texts.drop("bands", "runs").join(labels.withColumnRenamed("node", "row"), "row", "left")
@@ -287,7 +288,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of every class, that with the smallest id, with all its columns."""
     signed, classes = _classes(_rows(docs, id_column, text_column))
-    extra = (signed.select("row", "key").join(classes, "key").where("row <> best.row").select("row").checkpoint())
+    extra = stored(signed.select("row", "key").join(classes, "key").where("row <> best.row").select("row"))
     row = F.monotonically_increasing_id().alias("row")
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row)
     return whole.join(broadcast_if_small(extra), "row", "left_anti").select("doc.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: UTC wall clock, adaptive execution with
 #: partition coalescing and skew-join splitting, and a 10 MiB size limit for
@@ -46,3 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/paylake/{job}/{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """``table``, written to a fresh folder under the checkpoint root and read back from there.
+
+    Unlike a checkpoint, which keeps every partition, a small table comes back in few
+    parts, and with its true size, by which Spark decides to broadcast it.
+    """
+    path = new_run_folder(table.sparkSession, "tables")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -121,6 +121,20 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert {r.node: r.label for r in connected_components(second, connected_components(first)).collect()} == label
 
 
+def test_small_tables_of_components_stay_in_few_parts(spark):
+    """However many parts shuffles have, as the tasks of every round take the driver's memory."""
+    changed = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    former = {k: spark.conf.get(k) for k in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(0, 600, 2)], "x long, y long"))
+        assert found.count() == 600 and found.rdd.getNumPartitions() <= 16
+    finally:
+        for key, value in former.items():
+            spark.conf.set(key, value)
+
+
 def test_only_likely_pairs_of_a_bucket_meet(spark):
     """Invented variants of one text share most words, but only two of them enough to be near duplicates."""
     texts = []
