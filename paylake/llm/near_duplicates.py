@@ -131,14 +131,18 @@ def _sign(docs: DataFrame) -> DataFrame:
 def _buckets(texts: DataFrame) -> DataFrame:
     """(row, runs, band, size, leaders) for every text in a bucket of two or more.
 
-    The leaders are the first and the last member by a hash that changes from bucket to bucket.
+    The leader is the member that meets the most texts over all its buckets. Of many variants
+    of one text, that is one in their midst: it leads most of their buckets and is similar to most of
+    them, so each variant has few leaders to meet. Buckets of up to three also have a second leader.
     """
     members = texts.select("row", "runs", F.explode("bands").alias("band"))
-    place = F.struct(F.xxhash64("row", F.pmod("band", F.lit(4))).alias("order"), "row")
-    leaders = (members.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("size"))
-               .where("first.row <> last.row")
-               .select("band", "size", F.array("first.row", "last.row").alias("leaders")))
-    return members.join(leaders, "band").select("row", "runs", "band", "size", "leaders")
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "band"))
+    members = members.join(members.groupBy("row").agg(F.sum("size").alias("met")), "row")
+    place = F.struct("met", "row")
+    ends = members.groupBy("band").agg(F.max(place).alias("first"), F.min(place).alias("last"))
+    leaders = F.when(F.col("size") > 3, F.array("first.row")).otherwise(F.array("first.row", "last.row"))
+    return members.join(ends, "band").select("row", "runs", "band", "size", leaders.alias("leaders"))
 
 
 def _with_leaders(buckets: DataFrame) -> DataFrame:

@@ -148,6 +148,20 @@ def test_only_likely_pairs_of_a_bucket_meet(spark):
     assert [tuple(r) for r in near_duplicates._between_classes(bags).collect()] == [(7, 80)]
 
 
+def test_variants_of_one_text_meet_few_others(spark):
+    """However many invented variants there are, each meets a few texts in their midst, not two others in every bucket."""
+    chance, base, texts = random.Random(5), prose(5, 300).split(), []
+    for i in range(240):
+        words = list(base)
+        for place in chance.sample(range(300), 1 + i % 6):
+            words[place] = f"w{i}x{place}"
+        texts.append(" ".join(words))
+    docs = near_duplicates._rows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), "doc_id", "text")
+    buckets = near_duplicates._buckets(near_duplicates._sign(docs))
+    assert buckets.select("row").distinct().count() == 240
+    assert near_duplicates._with_leaders(buckets).count() <= 5 * 240
+
+
 def test_signatures_estimate_weighted_overlap():
     runs, slots = np.arange(1, 301, dtype=np.uint64), []
     weights = np.array([np.where(np.arange(300) < 200, 4, 1), np.where(np.arange(300) < 200, 2, 3)])
